@@ -18,6 +18,15 @@ CRIME_COLUMNS = (
     "CRM_CD_1", "LOCATION", "CROSS_STREET", "LAT", "LON",
 )
 
+# Declared schema of an extract, for readers that must not infer (file streams, CSV).
+CRIME_SCHEMA = (
+    "DR_NO BIGINT, DATE_RPTD STRING, DATE_OCC STRING, TIME_OCC INT, AREA INT, AREA_NAME STRING, "
+    "RPT_DIST_NO INT, PART_1_2 INT, CRM_CD INT, CRM_CD_DESC STRING, MOCODES STRING, VICT_AGE INT, "
+    "VICT_SEX STRING, VICT_DESCENT STRING, PREMIS_CD INT, PREMIS_DESC STRING, WEAPON_USED_CD INT, "
+    "WEAPON_DESC STRING, STATUS STRING, STATUS_DESC STRING, CRM_CD_1 INT, LOCATION STRING, "
+    "CROSS_STREET STRING, LAT DOUBLE, LON DOUBLE"
+)
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"

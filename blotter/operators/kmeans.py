@@ -1,7 +1,7 @@
 """Lloyd's k-means over planar points, started from given centres.
 
 Every round is one distributed pass: each point is assigned to its nearest centre (the
-centres travel as one broadcast array row) and a hash aggregate with map-side partial sums
+centres, k of them, are literals of the expression) and a hash aggregate with map-side partial sums
 yields each centre's point count and coordinate sums. Only those k rows return to the
 driver, which moves the centres and tests convergence. The projected points are persisted
 (memory, spilling to disk) because every round reads them again; a lost executor only
@@ -15,27 +15,15 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from blotter.functions.geo import planar_distance
+from blotter.operators.nearest import least_of, literal_candidates_sql
 
-CENTRE_SCHEMA = T.StructType(
-    [
-        T.StructField("label", T.StringType()),
-        T.StructField("cx", T.DoubleType()),
-        T.StructField("cy", T.DoubleType()),
-    ]
-)
-
-
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    array_row = centres.select(F.collect_list(F.struct("cx", "cy", "label")).alias("_c"))
-    px, py = F.col("x"), F.col("y")
-    nearest = F.array_min(
-        F.transform(F.col("_c"), lambda c: F.struct(planar_distance(px, py, c["cx"], c["cy"]).alias("d"), c["label"].alias("label")))
-    )
-    # One broadcast row holding every centre: a map-side lookup for each point.
-    return points.crossJoin(F.broadcast(array_row)).select(nearest["label"].alias("label"), px, py)
+def _assign(points: DataFrame, centres: dict[str, tuple[float, float]]) -> DataFrame:
+    """Label every point with its nearest centre; the centres are literals of the expression
+    (least over struct(distance, label)), so the assignment stays in generated code."""
+    sites = [(cx, cy, label) for label, (cx, cy) in sorted(centres.items())]
+    nearest = least_of(literal_candidates_sql(sites, "x", "y", [("label", 2)]))
+    return points.select(nearest["label"].alias("label"), "x", "y")
 
 
 def kmeans_from(
@@ -53,16 +41,20 @@ def kmeans_from(
     ``max_rounds``. Returns (label, x, y, points, rounds): final centres, the point counts of
     the final assignment, and the rounds performed.
     """
-    pts = points.select(F.col("x").cast("double"), F.col("y").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(F.col("x").cast("double"), F.col("y").cast("double"))
+    parallelism = spark.sparkContext.defaultParallelism
+    if pts.rdd.getNumPartitions() < parallelism:
+        # Few input files: spread the points once so every round uses every core.
+        pts = pts.repartition(parallelism)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     current = {label: (x, y) for label, x, y in centres}
     counts: dict[str, int] = {}
     rounds = 0
     try:
         for _ in range(max_rounds):
             rounds += 1
-            centre_df = spark.createDataFrame([(k, v[0], v[1]) for k, v in sorted(current.items())], CENTRE_SCHEMA)
             stats = (
-                _assign(pts, centre_df)
+                _assign(pts, current)
                 .groupBy("label")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"))
                 .collect()

@@ -1,9 +1,15 @@
 """Nearest site for every point, on planar coordinates in metres.
 
-Sites are usually few (police stations). Up to ``MAX_ARRAY_SITES`` of them travel to every task
-as one broadcast row holding an array, and each point takes the minimum of
-``struct(distance, label, ...)`` over that array: no shuffle of the points and no pair rows.
-Equal distances go to the smaller label because the struct compares field by field.
+Sites are usually few (police stations), and the operator picks its form from a checked
+site count:
+
+* up to ``MAX_LITERAL_SITES`` the sites are read once and written into the expression itself,
+  ``least(struct(distance_1, label_1, ...), ...)``, which stays inside generated code;
+* up to ``MAX_ARRAY_SITES`` they travel to every task as one broadcast row holding an array,
+  and each point takes ``array_min`` of ``struct(distance, label, ...)`` over it.
+
+Either way the points are neither shuffled nor paired into rows. Equal distances go to the
+smaller label because structs compare field by field.
 
 Beyond that size the exact grid join below is used instead: sites are copied into the 3x3
 block of grid cells around their own, points meet them by an equi-join on the cell, and a
@@ -22,6 +28,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import planar_distance
 from blotter.operators.joins import has_at_most
 
+MAX_LITERAL_SITES = 256
 MAX_ARRAY_SITES = 4096
 GRID_CELL_M = 2000.0
 GRID_LEVELS = 6
@@ -37,6 +44,47 @@ def _pick(dist: Column, site: Column, extra: Sequence[str]) -> Column:
     return F.struct(dist.alias("distance"), site["label"].alias("label"), *[site[c].alias(c) for c in extra])
 
 
+def _small_site_list(sites: DataFrame, sx: str, sy: str, label: str, extra: Sequence[str]):
+    """The sites as Python rows when there are at most MAX_LITERAL_SITES of them, else None."""
+    rows = sites.select(sx, sy, label, *extra).limit(MAX_LITERAL_SITES + 1).collect()
+    return rows if len(rows) <= MAX_LITERAL_SITES else None
+
+
+def sql_literal(value) -> str:
+    """A Python value as Spark SQL literal text (doubles exact via their shortest repr)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def literal_candidates_sql(sites, px: str, py: str, fields: Sequence[tuple[str, str]]) -> list[str]:
+    """``struct(distance, <fields>)`` SQL text per site; ``sites`` are (x, y, values...) rows
+    and ``fields`` names (alias, position in the row) of the values to carry."""
+    out = []
+    for r in sites:
+        dist = f"sqrt(pow(`{px}` - {sql_literal(r[0])}, 2) + pow(`{py}` - {sql_literal(r[1])}, 2))"
+        parts = [f"{dist} AS distance"] + [f"{sql_literal(r[i])} AS `{name}`" for name, i in fields]
+        out.append(f"struct({', '.join(parts)})")
+    return out
+
+
+def least_of(candidates: Sequence[str]) -> Column:
+    """The smallest candidate struct (one SQL expression, evaluated in generated code)."""
+    return F.expr(candidates[0] if len(candidates) == 1 else f"least({', '.join(candidates)})")
+
+
+def _literal_candidates(rows, px: str, py: str, sx: str, sy: str, label: str, extra: Sequence[str]) -> list[str]:
+    fields = [("label", 2)] + [(c, 3 + i) for i, c in enumerate(extra)]
+    return literal_candidates_sql([(r[sx], r[sy], r[label], *[r[c] for c in extra]) for r in rows], px, py, fields)
+
+
 def nearest_site_per_row(
     points: DataFrame,
     sites: DataFrame,
@@ -53,12 +101,18 @@ def nearest_site_per_row(
     Rows get null when there are no sites. Requires at most ``MAX_ARRAY_SITES`` sites; use
     :func:`nearest_site_per_key` for the general case.
     """
+    px_c, py_c = F.col(px), F.col(py)
+    small = _small_site_list(sites, sx, sy, label, site_extra)
+    if small is not None:
+        cands = _literal_candidates(small, px, py, sx, sy, label, site_extra)
+        if not cands:
+            return points.withColumn(out, F.lit(None).cast("struct<distance:double,label:string>"))
+        return points.withColumn(out, least_of(cands))
     site_array = sites.select(
         F.collect_list(_site_structs(sites, sx, sy, label, site_extra)).alias("_sites")
     )
     # One broadcast row carrying all sites: a map-side lookup, not a pairing of rows.
     with_sites = points.crossJoin(F.broadcast(site_array))
-    px_c, py_c = F.col(px), F.col(py)
     candidates = F.transform(
         F.col("_sites"), lambda s: _pick(planar_distance(px_c, py_c, s["sx"], s["sy"]), s, site_extra)
     )
@@ -166,8 +220,19 @@ def site_distances(
     """
     if not has_at_most(sites, max_sites):
         raise ValueError(f"more than {max_sites} sites: the pair table would be too large to produce")
-    site_array = sites.select(F.collect_list(_site_structs(sites, sx, sy, label, ())).alias("_sites"))
     px_c, py_c = F.col(px), F.col(py)
+    small = _small_site_list(sites, sx, sy, label, ())
+    if small is not None:
+        cands = _literal_candidates(small, px, py, sx, sy, label, ())
+        if not cands:
+            return points.withColumn("distance", F.lit(None).cast("double")).withColumn(label, F.lit(None).cast("string")).limit(0)
+        return (
+            points.select("*", F.explode(F.expr(f"array({', '.join(cands)})")).alias("_s"))
+            .withColumn("distance", F.col("_s.distance"))
+            .withColumn(label, F.col("_s.label"))
+            .drop("_s")
+        )
+    site_array = sites.select(F.collect_list(_site_structs(sites, sx, sy, label, ())).alias("_sites"))
     return (
         points.crossJoin(F.broadcast(site_array))
         .select("*", F.explode("_sites").alias("_s"))

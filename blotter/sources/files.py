@@ -80,7 +80,8 @@ def read_geojson_features(
     cols = [F.col(f"feature.properties.{name}").alias(name) for name in properties]
     if with_geometry:
         cols.append(F.col("feature.geometry").alias("geometry"))
-    return features.select(*cols).repartition()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return features.select(*cols).repartition(parts)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -127,7 +127,9 @@ def quality_report(spark: SparkSession, extracts: Mapping[str, DataFrame]) -> Da
     row_checks = tagged.groupBy("extract").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(report_timestamp("DATE_OCC").isNull()).alias("bad_date_occ"),
-        F.count_if(~valid_hhmm("TIME_OCC")).alias("bad_time_occ"),
+        F.count_if(F.col("TIME_OCC").isNull() | (F.col("TIME_OCC") > 2359) | (F.col("TIME_OCC") % 100 > 59)).alias(
+            "bad_time_occ"
+        ),
         F.count_if(~usable_point("LAT", "LON")).alias("bad_point"),
         F.count_if(F.col("VICT_AGE").isNull() | (F.col("VICT_AGE") <= 0)).alias("unknown_age"),
     )
@@ -238,3 +240,29 @@ SELECT DR_NO, occ AS date_occ, CAST(try_strptime(DATE_RPTD, '%Y %b %d %I:%M:%S %
        CASE WHEN ok THEN LAT END AS lat, CASE WHEN ok THEN LON END AS lon
 FROM d WHERE occ IS NOT NULL
 """
+
+_EXTRACTS = (
+    "SELECT 'crimes_2010_2019' AS extract, * FROM crimes_2010_2019 "
+    "UNION ALL SELECT 'crimes_2020_2025' AS extract, * FROM crimes_2020_2025"
+)
+
+CRIME_QUALITY_REPORT_SQL = f"""
+WITH e AS ({_EXTRACTS}),
+r AS (SELECT extract, count(*) AS n_rows,
+             count(*) FILTER (WHERE try_strptime(DATE_OCC, '%Y %b %d %I:%M:%S %p') IS NULL) AS n_date,
+             count(*) FILTER (WHERE TIME_OCC IS NULL OR TIME_OCC > 2359 OR TIME_OCC % 100 > 59) AS n_time,
+             count(*) FILTER (WHERE LAT IS NULL OR LON IS NULL OR isnan(LAT) OR isnan(LON) OR LAT = 0 OR LON = 0) AS n_point,
+             count(*) FILTER (WHERE VICT_AGE IS NULL OR VICT_AGE <= 0) AS n_age
+      FROM e GROUP BY 1),
+d AS (SELECT DISTINCT * FROM e),
+v AS (SELECT extract, count(*) AS n_distinct FROM d GROUP BY 1),
+k AS (SELECT extract, count(*) AS n_numbers FROM (SELECT extract, DR_NO FROM d GROUP BY 1, 2 HAVING count(*) >= 2) t GROUP BY 1),
+x AS (SELECT r.*, v.n_distinct, coalesce(k.n_numbers, 0) AS n_numbers FROM r JOIN v USING (extract) LEFT JOIN k USING (extract))
+SELECT extract, 'rows' AS "check", CAST(n_rows AS BIGINT) AS rows FROM x
+UNION ALL SELECT extract, 'repeated_rows', n_rows - n_distinct FROM x
+UNION ALL SELECT extract, 'repeated_dr_no', n_numbers FROM x
+UNION ALL SELECT extract, 'bad_date_occ', n_date FROM x
+UNION ALL SELECT extract, 'bad_time_occ', n_time FROM x
+UNION ALL SELECT extract, 'bad_point', n_point FROM x
+UNION ALL SELECT extract, 'unknown_age', n_age FROM x
+"""

@@ -30,9 +30,3 @@ def rank_within(
     """Rank every row within its group; ties share a rank and the next rank skips."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(rank_name, F.rank().over(w))
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first in ``order_by`` (row_number, ties broken by order)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

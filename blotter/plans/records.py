@@ -30,12 +30,13 @@ def latest_versions(crimes: DataFrame, key: str = "DR_NO") -> DataFrame:
     """One row per report number: the one with the latest DATE_RPTD (unreadable or null dates
     count as earliest).
 
-    The maximum is taken over struct(date, row) so it is an aggregate with a map-side partial
-    step: a report number repeated on very many rows is reduced on every task before the
-    shuffle instead of being sorted whole on one task.
+    ``max_by`` keeps the row with the largest (date is readable, date) key. It is an aggregate
+    with a map-side partial step, so a report number repeated on very many rows is reduced on
+    every task before the shuffle instead of being sorted whole on one task.
     """
     others = [c for c in crimes.columns if c != key]
-    newest = F.max(F.struct(report_timestamp("DATE_RPTD").alias("_rptd"), *[F.col(c) for c in others]))
+    rptd = report_timestamp("DATE_RPTD")
+    newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(rptd.isNotNull(), rptd))
     return crimes.groupBy(key).agg(newest.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from blotter.operators.ranking import top_n_per_group
+from blotter.operators.ranking import positions_by_sort, rank_from_counts, top_n_per_group
 from blotter.plans.sqlparts import round_half_up
 from blotter.session import new_work_dir
 from blotter.sources.files import read_csv_typed, write_single_csv
@@ -43,16 +42,14 @@ def department_summary(employees: DataFrame) -> DataFrame:
 
 
 def salary_ranks(employees: DataFrame) -> DataFrame:
-    """Rank (ties share, next skips; null salaries last) and unique position per department."""
-    by_salary = Window.partitionBy("dep_id").orderBy(F.desc_nulls_last("salary"))
-    by_position = Window.partitionBy("dep_id").orderBy(F.desc_nulls_last("salary"), F.asc("id"))
-    return employees.select(
-        "id",
-        "dep_id",
-        "salary",
-        F.rank().over(by_salary).alias("salary_rank"),
-        F.row_number().over(by_position).alias("position"),
-    )
+    """Rank (ties share, next skips; null salaries last) and unique position per department.
+
+    Departments are very uneven, so neither figure sorts a department on one task: ranks
+    come from head counts per (department, salary), positions from a distributed sort.
+    """
+    ranked = rank_from_counts(employees, ["dep_id"], "salary", rank_name="salary_rank")
+    placed = positions_by_sort(ranked, ["dep_id"], [F.desc_nulls_last("salary"), F.asc("id")])
+    return placed.select("id", "dep_id", "salary", "salary_rank", "position")
 
 
 def load_employees_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -113,7 +113,9 @@ def repeated_numbers(crimes: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").alias("rows"),
             F.count(F.lit(1)).alias("versions"),
-            F.count_distinct("STATUS").alias("statuses"),
+            # The statuses of one report form a tiny set, so a set union per report is
+            # cheaper than a distinct count (no expand, no extra shuffle).
+            F.size(F.collect_set("STATUS")).cast("long").alias("statuses"),
         )
         .filter(F.col("rows") >= 2)
     )

@@ -15,6 +15,10 @@ from blotter.sources.tables import CRIME_SCHEMA
 
 STREET = "STREET"
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def crime_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New extract files in ``folder`` as a stream, read with the declared extract schema."""
@@ -121,6 +125,10 @@ def start_distinct_ingest(
     de-duplication state lives in the checkpoint, and the file sink commits each batch in
     its own log, so a restart after any failure neither loses nor repeats a row.
     """
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, "", DEFAULT_STATE_STORE):
+        # The de-duplication state holds every distinct row seen: keep it in RocksDB on the
+        # executors' disks (checkpointed incrementally) rather than in executor memory.
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     crimes = crime_file_stream(spark, source, max_files_per_trigger)
     distinct = crimes.dropDuplicates()
     writer = (

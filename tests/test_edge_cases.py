@@ -204,3 +204,21 @@ def test_typed_rows_and_quarantine(spark, folder):
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert sorted(r["DR_NO"] for r in quarantined.collect()) == [1, 2]
     assert quarantined.filter(F.col("DR_NO") == 1).first()["DATE_OCC"] == "2013 Feb 30 12:00:00 AM"
+
+
+def test_salary_ranks_on_a_hot_department(spark):
+    # Made-up staff: department 1 holds most rows, with many tied salaries and null salaries.
+    import random
+
+    from pyspark.sql import Window
+
+    rnd = random.Random(3)
+    staff = [(i, f"n{i}", rnd.choice([None, 100, 200, 200, 300]), 1 if i % 3 else rnd.choice([2, 3, None]))
+             for i in range(1, 3001)]
+    df = spark.createDataFrame(staff, EMPLOYEE_SCHEMA).repartition(7)
+    got = sorted(map(tuple, employees.salary_ranks(df).collect()))
+    by_salary = Window.partitionBy("dep_id").orderBy(F.desc_nulls_last("salary"))
+    by_pos = Window.partitionBy("dep_id").orderBy(F.desc_nulls_last("salary"), "id")
+    plain = df.select("id", "dep_id", "salary", F.rank().over(by_salary).alias("r"),
+                      F.row_number().over(by_pos).alias("p"))
+    assert got == sorted(map(tuple, plain.collect()))

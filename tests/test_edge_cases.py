@@ -222,3 +222,24 @@ def test_salary_ranks_on_a_hot_department(spark):
     plain = df.select("id", "dep_id", "salary", F.rank().over(by_salary).alias("r"),
                       F.row_number().over(by_pos).alias("p"))
     assert got == sorted(map(tuple, plain.collect()))
+
+
+def test_csv_conversion_round_trip(spark, folder):
+    # Made-up rows: text with commas, doubled quotes and edge spaces, and empty fields.
+    raw = os.path.join(folder, "raw")
+    os.makedirs(os.path.join(raw, "sub"))
+    with open(os.path.join(raw, "sub", "people.csv"), "w") as f:
+        f.write('id,name,score\n1,"Doe, Jane",3.5\n2,"Say ""hi""",\n3, edge ,7\n')
+    with open(os.path.join(raw, "money.csv"), "w") as f:
+        f.write("ZIP_CODE;ESTIMATED_MEDIAN_INCOME\n90001;$1,234.50\n90002;\n")
+    out = os.path.join(folder, "parquet")
+    files = {"people": ("sub/people.csv", ","), "money": ("money.csv", ";")}
+    counts = dict(map(tuple, records.convert_csv_tables(spark, raw, files, out).collect()))
+    assert counts == {"people": 3, "money": 2}
+    people = sorted(map(tuple, spark.read.parquet(os.path.join(out, "sub", "people.parquet")).collect()))
+    assert people == [(1, "Doe, Jane", 3.5), (2, 'Say "hi"', None), (3, " edge ", 7.0)]
+    money = sorted(map(tuple, spark.read.parquet(os.path.join(out, "money.parquet")).collect()))
+    assert money == [(90001, "$1,234.50"), (90002, None)]
+    # Re-running replaces the earlier output instead of adding to it.
+    records.convert_csv_tables(spark, raw, files, out)
+    assert spark.read.parquet(os.path.join(out, "money.parquet")).count() == 2

@@ -34,7 +34,7 @@ GRID_CELL_M = 2000.0
 GRID_LEVELS = 6
 
 
-def _site_structs(sites: DataFrame, x: str, y: str, label: str, extra: Sequence[str]) -> Column:
+def _site_structs(x: str, y: str, label: str, extra: Sequence[str]) -> Column:
     return F.struct(
         F.col(x).alias("sx"), F.col(y).alias("sy"), F.col(label).alias("label"), *[F.col(c) for c in extra]
     )
@@ -44,10 +44,16 @@ def _pick(dist: Column, site: Column, extra: Sequence[str]) -> Column:
     return F.struct(dist.alias("distance"), site["label"].alias("label"), *[site[c].alias(c) for c in extra])
 
 
-def _small_site_list(sites: DataFrame, sx: str, sy: str, label: str, extra: Sequence[str]):
-    """The sites as Python rows when there are at most MAX_LITERAL_SITES of them, else None."""
-    rows = sites.select(sx, sy, label, *extra).limit(MAX_LITERAL_SITES + 1).collect()
-    return rows if len(rows) <= MAX_LITERAL_SITES else None
+def _choose_form(sites: DataFrame, sx: str, sy: str, label: str, extra: Sequence[str], max_array_sites: int):
+    """("literal", rows), ("array", None) or ("grid", None) from bounded reads of ``sites``:
+    at most MAX_LITERAL_SITES + 1 rows come to the driver, and only when they fit."""
+    limit = min(MAX_LITERAL_SITES, max_array_sites)
+    rows = sites.select(sx, sy, label, *extra).limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return "literal", rows
+    if has_at_most(sites, max_array_sites):
+        return "array", None
+    return "grid", None
 
 
 def sql_literal(value) -> str:
@@ -64,9 +70,9 @@ def sql_literal(value) -> str:
     return f"'{text}'"
 
 
-def literal_candidates_sql(sites, px: str, py: str, fields: Sequence[tuple[str, str]]) -> list[str]:
+def literal_candidates_sql(sites, px: str, py: str, fields: Sequence[tuple[str, int]]) -> list[str]:
     """``struct(distance, <fields>)`` SQL text per site; ``sites`` are (x, y, values...) rows
-    and ``fields`` names (alias, position in the row) of the values to carry."""
+    and ``fields`` give (alias, position in the row) of the values to carry."""
     out = []
     for r in sites:
         dist = f"sqrt(pow(`{px}` - {sql_literal(r[0])}, 2) + pow(`{py}` - {sql_literal(r[1])}, 2))"
@@ -85,6 +91,21 @@ def _literal_candidates(rows, px: str, py: str, sx: str, sy: str, label: str, ex
     return literal_candidates_sql([(r[sx], r[sy], r[label], *[r[c] for c in extra]) for r in rows], px, py, fields)
 
 
+def _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, out):
+    if form == "literal":
+        if not rows:
+            return points.withColumn(out, F.lit(None).cast("struct<distance:double,label:string>"))
+        return points.withColumn(out, least_of(_literal_candidates(rows, px, py, sx, sy, label, site_extra)))
+    site_array = sites.select(F.collect_list(_site_structs(sx, sy, label, site_extra)).alias("_sites"))
+    # One broadcast row carrying all sites: a map-side lookup, not a pairing of rows.
+    with_sites = points.crossJoin(F.broadcast(site_array))
+    px_c, py_c = F.col(px), F.col(py)
+    candidates = F.transform(
+        F.col("_sites"), lambda s: _pick(planar_distance(px_c, py_c, s["sx"], s["sy"]), s, site_extra)
+    )
+    return with_sites.withColumn(out, F.array_min(candidates)).drop("_sites")
+
+
 def nearest_site_per_row(
     points: DataFrame,
     sites: DataFrame,
@@ -101,22 +122,10 @@ def nearest_site_per_row(
     Rows get null when there are no sites. Requires at most ``MAX_ARRAY_SITES`` sites; use
     :func:`nearest_site_per_key` for the general case.
     """
-    px_c, py_c = F.col(px), F.col(py)
-    small = _small_site_list(sites, sx, sy, label, site_extra)
-    if small is not None:
-        cands = _literal_candidates(small, px, py, sx, sy, label, site_extra)
-        if not cands:
-            return points.withColumn(out, F.lit(None).cast("struct<distance:double,label:string>"))
-        return points.withColumn(out, least_of(cands))
-    site_array = sites.select(
-        F.collect_list(_site_structs(sites, sx, sy, label, site_extra)).alias("_sites")
-    )
-    # One broadcast row carrying all sites: a map-side lookup, not a pairing of rows.
-    with_sites = points.crossJoin(F.broadcast(site_array))
-    candidates = F.transform(
-        F.col("_sites"), lambda s: _pick(planar_distance(px_c, py_c, s["sx"], s["sy"]), s, site_extra)
-    )
-    return with_sites.withColumn(out, F.array_min(candidates)).drop("_sites")
+    form, rows = _choose_form(sites, sx, sy, label, site_extra, MAX_ARRAY_SITES)
+    if form == "grid":
+        raise ValueError(f"more than {MAX_ARRAY_SITES} sites: use nearest_site_per_key")
+    return _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, out)
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -162,8 +171,9 @@ def nearest_site_per_key(
     per key is an aggregate with a map-side partial step, so a key repeated on many rows is
     combined before the shuffle.
     """
-    if has_at_most(sites, max_array_sites):
-        per_row = nearest_site_per_row(points, sites, px, py, sx, sy, label, site_extra, "_n")
+    form, rows = _choose_form(sites, sx, sy, label, site_extra, max_array_sites)
+    if form != "grid":
+        per_row = _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, "_n")
         best = F.struct(
             F.col("_n.distance").alias("distance"),
             F.col("_n.label").alias("label"),
@@ -218,26 +228,27 @@ def site_distances(
     The sites travel as one broadcast array row (size checked) and each point row expands into
     one row per site, so the points are never shuffled.
     """
-    if not has_at_most(sites, max_sites):
+    form, rows = _choose_form(sites, sx, sy, label, (), max_sites)
+    if form == "grid":
         raise ValueError(f"more than {max_sites} sites: the pair table would be too large to produce")
-    px_c, py_c = F.col(px), F.col(py)
-    small = _small_site_list(sites, sx, sy, label, ())
-    if small is not None:
-        cands = _literal_candidates(small, px, py, sx, sy, label, ())
-        if not cands:
-            return points.withColumn("distance", F.lit(None).cast("double")).withColumn(label, F.lit(None).cast("string")).limit(0)
+    if form == "literal":
+        if not rows:
+            return points.withColumn("distance", F.lit(None).cast("double")).withColumn(
+                label, F.lit(None).cast("string")
+            ).limit(0)
+        cands = _literal_candidates(rows, px, py, sx, sy, label, ())
         return (
             points.select("*", F.explode(F.expr(f"array({', '.join(cands)})")).alias("_s"))
             .withColumn("distance", F.col("_s.distance"))
             .withColumn(label, F.col("_s.label"))
             .drop("_s")
         )
-    site_array = sites.select(F.collect_list(_site_structs(sites, sx, sy, label, ())).alias("_sites"))
+    site_array = sites.select(F.collect_list(_site_structs(sx, sy, label, ())).alias("_sites"))
     return (
         points.crossJoin(F.broadcast(site_array))
         .select("*", F.explode("_sites").alias("_s"))
         .drop("_sites")
-        .withColumn("distance", planar_distance(px_c, py_c, F.col("_s.sx"), F.col("_s.sy")))
+        .withColumn("distance", planar_distance(F.col(px), F.col(py), F.col("_s.sx"), F.col("_s.sy")))
         .withColumn(label, F.col("_s.label"))
         .drop("_s")
     )

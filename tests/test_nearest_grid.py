@@ -29,3 +29,17 @@ def test_far_points_are_resolved(spark):
     pts = [(1, 0.0, 0.0, 0), (2, 5.0e6, 5.0e6, 0), (3, 1500.0, 0.0, 0)]
     sites = [(1.0e7, 1.0e7, "FAR"), (1000.0, 0.0, "NEAR"), (2000.0, 0.0, "ALSO")]
     assert _run(spark, pts, sites, 0) == _run(spark, pts, sites, 4096)
+
+
+def test_literal_array_and_grid_forms_agree(spark, monkeypatch):
+    import random
+
+    rnd = random.Random(11)
+    pts = [(rnd.randint(0, 200), rnd.uniform(-5e4, 5e4), rnd.uniform(-5e4, 5e4), rnd.randint(0, 3)) for _ in range(500)]
+    sites = [(rnd.uniform(-5e4, 5e4), rnd.uniform(-5e4, 5e4), f"S{i:02d}") for i in range(40)]
+    sites.append(sites[3][:2] + ("S99",))  # a twin site: ties go to the smaller label
+    literal = _run(spark, pts, sites, 4096)
+    grid = _run(spark, pts, sites, 0)
+    monkeypatch.setattr(nearest, "MAX_LITERAL_SITES", 0)
+    array = _run(spark, pts, sites, 4096)
+    assert literal == array == grid

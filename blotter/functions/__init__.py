@@ -5,7 +5,7 @@ from blotter.functions.daypart import DAY_PARTS, DEFAULT_DAY_PART, day_part, day
 from blotter.functions.dates import REPORT_DATE_FORMAT, report_date, report_timestamp, valid_hhmm
 from blotter.functions.geo import (
     EARTH_RADIUS_M,
-    REFERENCE_LATITUDE,
+    PROJECTION_LATITUDE,
     planar_distance,
     project_x,
     project_y,
@@ -19,7 +19,7 @@ __all__ = [
     "DEFAULT_DAY_PART",
     "EARTH_RADIUS_M",
     "MONEY_TEXT_PATTERN",
-    "REFERENCE_LATITUDE",
+    "PROJECTION_LATITUDE",
     "REPORT_DATE_FORMAT",
     "day_part",
     "day_part_udf",

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 # Mean Earth radius in metres and the latitude (degrees) where the projection is true to scale.
 EARTH_RADIUS_M = 6371000.0
-REFERENCE_LATITUDE = 34.05
+PROJECTION_LATITUDE = 34.05
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project_x(lon: Column | str, lat0: float = REFERENCE_LATITUDE, radius: float = EARTH_RADIUS_M) -> Column:
+def project_x(lon: Column | str, lat0: float = PROJECTION_LATITUDE, radius: float = EARTH_RADIUS_M) -> Column:
     """x = R * rad(lon) * cos(rad(lat0)), in metres."""
     return F.lit(radius) * F.radians(_col(lon)) * F.lit(math.cos(math.radians(lat0)))
 

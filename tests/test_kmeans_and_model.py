@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from blotter.functions.geo import EARTH_RADIUS_M, REFERENCE_LATITUDE
+from blotter.functions.geo import EARTH_RADIUS_M, PROJECTION_LATITUDE
 from blotter.plans import model, stations
 from tests.builders import crime_rows
 from tests.conftest import data
@@ -13,7 +13,7 @@ from blotter.sources.tables import CRIME_SCHEMA
 
 
 def _project(lon, lat):
-    x = EARTH_RADIUS_M * np.radians(lon) * math.cos(math.radians(REFERENCE_LATITUDE))
+    x = EARTH_RADIUS_M * np.radians(lon) * math.cos(math.radians(PROJECTION_LATITUDE))
     return x, EARTH_RADIUS_M * np.radians(lat)
 
 

@@ -92,6 +92,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write a table as CSV part files, one per task, replacing the folder. Text with commas
+    or quotes is quoted and edge spaces are kept, so values survive a round trip."""
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_single_csv(df: DataFrame, path: str, header: bool, sort_cols: Sequence = ()) -> None:
     """Write a table as exactly one CSV file (plus Spark's marker files), replacing the folder.
 

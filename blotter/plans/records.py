@@ -17,9 +17,9 @@ from blotter.sources.files import read_csv_inferred, write_parquet, write_single
 from blotter.sources.tables import CRIME_EXTRACTS, crime_reports, read_table, union_by_header
 
 # Hash buckets of the stored report table; an upsert rewrites only the buckets it touches.
+# Choose about one bucket per gigabyte of stored reports (for example 100,000 for 100 TB).
 REPORT_BUCKETS = 64
 
-
 def distinct_rows(crimes: DataFrame) -> DataFrame:
     """Each distinct row once (nulls equal nulls, NaN equals NaN). Partial aggregation on
     every task drops most repeats before the shuffle."""
@@ -40,42 +40,48 @@ def latest_versions(crimes: DataFrame, key: str = "DR_NO") -> DataFrame:
     return crimes.groupBy(key).agg(newest.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(REPORT_BUCKETS)).cast("int").alias("bucket")
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
+
 
+def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
+    # All rows of a bucket go to one task, so each write leaves one file per bucket.
+    writer = df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
-def create_report_table(df: DataFrame, path: str, key: str = "DR_NO") -> None:
+
+def create_report_table(df: DataFrame, path: str, key: str = "DR_NO", buckets: int = REPORT_BUCKETS) -> None:
     """Store one row per report number, partitioned by a hash bucket of the number."""
-    latest_versions(df, key).withColumn("bucket", _bucket(key)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _write_buckets(latest_versions(df, key).withColumn("bucket", _bucket(key, buckets)), path, dynamic=False)
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("bucket")
 
 
-def upsert_reports(spark: SparkSession, path: str, changes: DataFrame, key: str = "DR_NO") -> None:
+def upsert_reports(
+    spark: SparkSession, path: str, changes: DataFrame, key: str = "DR_NO", buckets: int = REPORT_BUCKETS
+) -> None:
     """Merge ``changes`` into the stored table at ``path`` in place.
 
     The change set is reduced to its latest version per report number. Stored rows whose
-    number is in the change set are replaced, new numbers are added, and only the hash
-    buckets the change set touches are read and rewritten. The merged buckets are
-    checkpointed to the shared folder before the overwrite, so the write never reads the
-    files it replaces. Running the same merge again leaves the table unchanged.
+    number is in the change set are replaced, new numbers are added, and only the buckets the
+    change set touches are read (their folders are pruned when the table is listed) and
+    rewritten (dynamic partition overwrite). The merged buckets are checkpointed to the shared folder
+    before the overwrite, so the write never reads the files it replaces. Running the same
+    merge again leaves the table unchanged. ``buckets`` must match the table's.
     """
-    change = latest_versions(changes, key).withColumn("bucket", _bucket(key))
-    # At most REPORT_BUCKETS small integers.
+    change = latest_versions(changes, key).withColumn("bucket", _bucket(key, buckets))
+    # At most ``buckets`` small integers; listing them prunes the stored table's folders.
     touched = [r["bucket"] for r in change.select("bucket").distinct().collect()]
     if not touched:
         return
     stored = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
     kept = stored.join(change.select(key), key, "left_anti")
     merged = kept.unionByName(change).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    _write_buckets(merged, path, dynamic=True)
 
 
 def typed_reports(crimes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -33,10 +33,10 @@ def _ordered(shares: DataFrame) -> DataFrame:
 def street_day_part_share(crimes: DataFrame, premise: str = STREET) -> DataFrame:
     """(Day_Part, Crime_Count, Percentage) of the crimes at ``premise``, largest first.
 
-    The total is taken from the four aggregated rows, so the table is scanned once.
+    The total is taken from the (at most four) aggregated rows, so the table is scanned once.
     """
     labelled = _street(crimes, premise).select(day_part("TIME_OCC").alias("Day_Part"))
-    shares = count_with_share(labelled, ["Day_Part"], count_name="Crime_Count")
+    shares = count_with_share(labelled, ["Day_Part"], count_name="Crime_Count", fixed_groups=True)
     return _ordered(shares)
 
 
@@ -44,7 +44,7 @@ def street_day_part_share_udf(crimes: DataFrame, premise: str = STREET) -> DataF
     """The same result with the labelling done by a Python function (Arrow-batched UDF)."""
     classify = day_part_udf()
     labelled = _street(crimes, premise).select(classify(F.col("TIME_OCC")).alias("Day_Part"))
-    shares = count_with_share(labelled, ["Day_Part"], count_name="Crime_Count")
+    shares = count_with_share(labelled, ["Day_Part"], count_name="Crime_Count", fixed_groups=True)
     return _ordered(shares)
 
 
@@ -52,7 +52,7 @@ def street_day_part_share_pairs(crimes: DataFrame, premise: str = STREET) -> Dat
     """The same result as (label, 1) pairs added per label, with partial sums on every task."""
     pairs = _street(crimes, premise).select(day_part("TIME_OCC").alias("Day_Part"), F.lit(1).alias("one"))
     counted = pairs.groupBy("Day_Part").agg(F.sum("one").cast("long").alias("Crime_Count"))
-    return _ordered(share_of_total(counted, "Crime_Count"))
+    return _ordered(share_of_total(counted, "Crime_Count", fixed_groups=True))
 
 
 VARIANTS = {

@@ -75,7 +75,7 @@ def start_day_part_counts(
 def day_part_share_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The shares from the maintained counts, largest first."""
     counts = spark.read.parquet(result_path)
-    return share_of_total(counts, "Crime_Count").orderBy(F.desc("Crime_Count"), "Day_Part")
+    return share_of_total(counts, "Crime_Count", fixed_groups=True).orderBy(F.desc("Crime_Count"), "Day_Part")
 
 
 def start_monthly_counts(

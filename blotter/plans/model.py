@@ -42,13 +42,16 @@ def arrest_features(crimes: DataFrame) -> DataFrame:
 
 
 def arrest_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One multi-column indexer: every category list is gathered in a single pass.
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["age", "age_unknown"], outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def evaluate_arrest_model(crimes: DataFrame, seed: int = 42, train_share: float = 0.8) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Small tables built by the tests, written as Parquet under the names the jobs read."""
+"""Small tables built by the tests, written as Parquet under the names the jobs read.
+
+All values here are made up for the tests (addresses, names, codes, coordinates)."""
 
 from __future__ import annotations
 

@@ -95,6 +95,7 @@ def test_income_join_strategies_agree(spark, folder, strategy):
 
 
 def test_money_text_parsing(spark, folder):
+    # Made-up income texts, including malformed ones.
     write_table(spark, folder, "income_by_zip",
                 [(1, "x", "$16,777,217"), (2, "x", "1.2.3"), (3, "x", "$ 5"), (4, "x", None)], INCOME_SCHEMA)
     got = {r[0]: (r[2], r[3]) for r in rows(income.income_text_parse(spark, folder))}
@@ -156,6 +157,7 @@ def test_headers_must_match(spark, folder):
     b = spark.createDataFrame([(1, 2)], "b int, a int")
     with pytest.raises(ValueError):
         union_by_header([a, b])
+    # Made-up files whose headers name the same columns in a different order.
     pa, pb = os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")
     with open(pa, "w") as f:
         f.write("a,b\n1,2\n")
@@ -166,6 +168,7 @@ def test_headers_must_match(spark, folder):
 
 
 def test_truncated_geojson_fails(spark, folder):
+    # A document cut off on purpose, made up for the test.
     path = os.path.join(folder, "cut.geojson")
     with open(path, "w") as f:
         f.write('{"type": "FeatureCollection", "features": [\n{"type": "Feature", "properties": {"ZCTA20": "9')
@@ -174,6 +177,7 @@ def test_truncated_geojson_fails(spark, folder):
 
 
 def test_geojson_missing_fields_give_nulls(spark, folder):
+    # Made-up features: one complete, one without population, one without properties.
     path = os.path.join(folder, "ok.geojson")
     with open(path, "w") as f:
         f.write('{"type": "FeatureCollection", "features": [\n'

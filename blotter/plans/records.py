@@ -20,6 +20,7 @@ from blotter.sources.tables import CRIME_EXTRACTS, crime_reports, read_table, un
 # Choose about one bucket per gigabyte of stored reports (for example 100,000 for 100 TB).
 REPORT_BUCKETS = 64
 
+
 def distinct_rows(crimes: DataFrame) -> DataFrame:
     """Each distinct row once (nulls equal nulls, NaN equals NaN). Partial aggregation on
     every task drops most repeats before the shuffle."""
@@ -45,8 +46,9 @@ def _bucket(key: str, buckets: int) -> Column:
 
 
 def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
-    # All rows of a bucket go to one task, so each write leaves one file per bucket.
-    writer = df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    # Rows are grouped by bucket before writing, and adaptive execution splits oversized
+    # groups and merges small ones, so each bucket gets few files of sensible size.
+    writer = df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -69,9 +71,10 @@ def upsert_reports(
     The change set is reduced to its latest version per report number. Stored rows whose
     number is in the change set are replaced, new numbers are added, and only the buckets the
     change set touches are read (their folders are pruned when the table is listed) and
-    rewritten (dynamic partition overwrite). The merged buckets are checkpointed to the shared folder
-    before the overwrite, so the write never reads the files it replaces. Running the same
-    merge again leaves the table unchanged. ``buckets`` must match the table's.
+    rewritten (dynamic partition overwrite). The merged buckets are checkpointed to the
+    shared folder before the overwrite, so the write never reads the files it replaces.
+    Running the same merge again leaves the table unchanged. ``buckets`` must match the
+    table's.
     """
     change = latest_versions(changes, key).withColumn("bucket", _bucket(key, buckets))
     # At most ``buckets`` small integers; listing them prunes the stored table's folders.

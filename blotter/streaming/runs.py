@@ -51,6 +51,7 @@ def start_day_part_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Maintain street-crime counts per day part in ``result_path``.
 
@@ -68,7 +69,7 @@ def start_day_part_counts(
         .foreachBatch(_snapshot_writer(result_path))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return _run(writer.start(), wait and available_now)
 
 
@@ -86,6 +87,7 @@ def start_monthly_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Maintain crime counts per year and month of occurrence in ``result_path``.
 
@@ -102,7 +104,7 @@ def start_monthly_counts(
         .foreachBatch(_snapshot_writer(result_path))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return _run(writer.start(), wait and available_now)
 
 
@@ -118,6 +120,7 @@ def start_distinct_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Append each distinct input row exactly once to the Parquet table at ``table_path``.
 
@@ -137,7 +140,7 @@ def start_distinct_ingest(
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return _run(writer.start(), wait and available_now)
 
 

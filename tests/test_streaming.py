@@ -45,3 +45,24 @@ def test_ingest_writes_each_distinct_row_once(spark, folder):
     expected = records.crime_reports_distinct(spark, src)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_ingest_stopped_mid_run_resumes_exactly(spark, folder):
+    import time
+
+    landing, ckpt, out = (os.path.join(folder, d) for d in ("landing", "ckpt", "out"))
+    src = data("sf0.001")
+    for name in CRIME_EXTRACTS:
+        read_table(spark, src, name).repartition(4).write.parquet(os.path.join(landing, name))
+    query = runs.start_distinct_ingest(
+        spark, f"{landing}/*", ckpt, out, available_now=False, max_files_per_trigger=1, wait=False, interval="1 second"
+    )
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()  # stopped with files still waiting
+    runs.start_distinct_ingest(spark, f"{landing}/*", ckpt, out)
+    got = runs.ingested_table(spark, out)
+    expected = records.crime_reports_distinct(spark, src)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

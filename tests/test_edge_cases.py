@@ -247,3 +247,20 @@ def test_csv_conversion_round_trip(spark, folder):
     # Re-running replaces the earlier output instead of adding to it.
     records.convert_csv_tables(spark, raw, files, out)
     assert spark.read.parquet(os.path.join(out, "money.parquet")).count() == 2
+
+
+def test_geojson_folder_of_documents(spark, folder):
+    # Made-up documents: a large block file arrives as several FeatureCollections.
+    docs = os.path.join(folder, "blocks")
+    os.makedirs(docs)
+    for i in range(3):
+        with open(os.path.join(docs, f"part{i}.geojson"), "w") as f:
+            f.write('{"type": "FeatureCollection", "features": [\n')
+            f.write(",\n".join(
+                f'{{"type": "Feature", "properties": {{"ZCTA20": "9000{i}", "POP20": {j}}}, "geometry": null}}'
+                for j in range(4)
+            ))
+            f.write("\n]}\n")
+    got = income.flatten_census_geojson(spark, docs)
+    assert got.count() == 12
+    assert sorted(r[0] for r in got.select("ZCTA20").distinct().collect()) == ["90000", "90001", "90002"]

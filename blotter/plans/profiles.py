@@ -77,20 +77,17 @@ def approx_median_age_by_type(crimes: DataFrame) -> DataFrame:
 def mocode_counts(crimes: DataFrame) -> DataFrame:
     """Reports mentioning each method-of-operation code, and all its mentions.
 
-    Each row's codes are reduced to (code, times listed) before the explode, so one aggregate
-    gives both counts.
+    Each row's code list is exploded with positions; an occurrence counts towards ``reports``
+    only at the first position where its code appears in that row, so one aggregate gives both
+    counts, and everything stays in built-in (generated) expressions.
     """
-    codes = F.filter(F.split(F.trim(F.col("MOCODES")), r"\s+"), lambda c: c != "")
-    per_row = F.transform(
-        F.array_distinct(F.col("codes")),
-        lambda c: F.struct(c.alias("mocode"), F.size(F.filter(F.col("codes"), lambda x: x == c)).alias("times")),
-    )
+    codes = F.split(F.trim(F.col("MOCODES")), r"\s+")
+    exploded = crimes.select(codes.alias("codes")).select("codes", F.posexplode("codes").alias("pos", "mocode"))
+    first_in_row = F.array_position(F.col("codes"), F.col("mocode")) == F.col("pos") + 1
     return (
-        crimes.select(codes.alias("codes"))
-        .filter(F.col("codes").isNotNull())
-        .select(F.explode(per_row).alias("m"))
-        .groupBy(F.col("m.mocode").alias("mocode"))
-        .agg(F.count(F.lit(1)).alias("reports"), F.sum("m.times").cast("long").alias("mentions"))
+        exploded.filter(F.col("mocode") != "")
+        .groupBy("mocode")
+        .agg(F.count_if(first_in_row).alias("reports"), F.count(F.lit(1)).alias("mentions"))
     )
 
 

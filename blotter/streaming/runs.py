@@ -37,6 +37,25 @@ def _snapshot_writer(result_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions`` the query's state is split that many ways.
+
+    The count is recorded in the checkpoint at the first start and reused on restarts. The
+    session setting is changed only while the query starts (the query keeps its own copy).
+    """
+    if state_partitions is None:
+        return writer.start()
+    old = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
+    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_KEY, old)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -52,11 +71,13 @@ def start_day_part_counts(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
     interval: str = "30 seconds",
+    state_partitions: int | None = 4,
 ) -> StreamingQuery:
     """Maintain street-crime counts per day part in ``result_path``.
 
     The state is one counter per day part, whatever the input size; every row counts however
-    old its dates, so no watermark drops anything.
+    old its dates, so no watermark drops anything. Counts are combined on every task before
+    the state shuffle, so a few state partitions serve any input size.
     """
     crimes = crime_file_stream(spark, source, max_files_per_trigger)
     counts = (
@@ -70,7 +91,7 @@ def start_day_part_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return _run(writer.start(), wait and available_now)
+    return _run(_start(spark, writer, state_partitions), wait and available_now)
 
 
 def day_part_share_result(spark: SparkSession, result_path: str) -> DataFrame:
@@ -88,6 +109,7 @@ def start_monthly_counts(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
     interval: str = "30 seconds",
+    state_partitions: int | None = 8,
 ) -> StreamingQuery:
     """Maintain crime counts per year and month of occurrence in ``result_path``.
 
@@ -105,7 +127,7 @@ def start_monthly_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return _run(writer.start(), wait and available_now)
+    return _run(_start(spark, writer, state_partitions), wait and available_now)
 
 
 def monthly_counts_result(spark: SparkSession, result_path: str) -> DataFrame:
@@ -121,12 +143,14 @@ def start_distinct_ingest(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
     interval: str = "30 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct input row exactly once to the Parquet table at ``table_path``.
 
     Rows are the same when every column is equal (nulls and NaN equal themselves). The
     de-duplication state lives in the checkpoint, and the file sink commits each batch in
-    its own log, so a restart after any failure neither loses nor repeats a row.
+    its own log, so a restart after any failure neither loses nor repeats a row. The state
+    grows with the data, so by default it is split as many ways as the session's shuffles.
     """
     if spark.conf.get(STATE_STORE_KEY, None) in (None, "", DEFAULT_STATE_STORE):
         # The de-duplication state holds every distinct row seen: keep it in RocksDB on the
@@ -141,7 +165,7 @@ def start_distinct_ingest(
         .option("path", table_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return _run(writer.start(), wait and available_now)
+    return _run(_start(spark, writer, state_partitions), wait and available_now)
 
 
 def ingested_table(spark: SparkSession, table_path: str) -> DataFrame:

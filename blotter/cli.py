@@ -4,8 +4,9 @@
     spark-submit blotter/cli.py day_part_share_csv --input hdfs:///raw/crimes.csv
 
 Table jobs read the Parquet tables under ``--base``; file jobs read the raw file or folder
-named by ``--input``. Results are written to ``--output`` (Parquet, or CSV with
-``--format csv``) or, without it, the first rows are shown.
+named by ``--input``. Results are written to a new folder ``--output`` (Parquet, or CSV
+with ``--format csv``; an existing folder is refused) or, without it, the first rows are
+shown.
 """
 
 from __future__ import annotations
@@ -115,7 +116,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} needs --base")
         result = TABLE_JOBS[args.job](spark, args.base)
     if args.output:
-        (write_csv if args.format == "csv" else write_parquet)(result, args.output)
+        # A new folder only: an existing output is refused rather than replaced.
+        (write_csv if args.format == "csv" else write_parquet)(result, args.output, mode="errorifexists")
     else:
         result.show(args.rows, truncate=False)
 

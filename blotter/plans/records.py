@@ -108,9 +108,11 @@ def typed_reports(crimes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_typed_reports(spark: SparkSession, crimes: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
+    """Write the quarantine and the typed table (new folders: existing ones are refused) and
+    return the typed table as stored."""
     typed, quarantine = typed_reports(crimes)
-    write_parquet(quarantine, quarantine_path)
-    write_parquet(typed, typed_path)
+    write_parquet(quarantine, quarantine_path, mode="errorifexists")
+    write_parquet(typed, typed_path, mode="errorifexists")
     return spark.read.parquet(typed_path)
 
 

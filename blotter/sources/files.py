@@ -84,19 +84,21 @@ def read_geojson_features(
     return features.select(*cols).repartition(parts)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table as Parquet, replacing what the folder held."""
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write a table as Parquet. ``mode="overwrite"`` replaces what the folder held (for jobs
+    whose output is meant to be replaced); ``"errorifexists"`` refuses an existing folder."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write a table as CSV part files, one per task, replacing the folder. Text with commas
-    or quotes is quoted and edge spaces are kept, so values survive a round trip."""
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+    """Write a table as CSV part files, one per task (``mode`` as for :func:`write_parquet`).
+    Text with commas or quotes is quoted and edge spaces are kept, so values survive a round
+    trip."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", header)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

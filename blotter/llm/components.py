@@ -1,0 +1,47 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _to_smallest(edges: DataFrame, upward: bool) -> DataFrame:
+    """Tie the neighbours of every node to the smallest of them (and the node itself).
+
+    ``upward`` sees all neighbours and moves the larger ones; otherwise only the smaller ones are seen,
+    and the node moves with them. A node with very many neighbours is aggregated before the shuffle, and
+    the join on nodes can be split where it is skewed.
+    """
+    if upward:
+        seen = edges.union(edges.select("b", "a"))
+    else:
+        seen = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    smallest = seen.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).withColumnRenamed("a", "node")
+    joined = seen.join(smallest, seen["a"] == smallest["node"])
+    if upward:
+        moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    return moved.filter("a != b").distinct()
+
+
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """(node, component) for every node of the links (a, b), the component named by its smallest node.
+
+    Alternates the two steps above until no link changes; the number of passes grows with the logarithm
+    of the longest chain. Each pass is stored under ``folder`` (new, on shared storage). Links with a null
+    end and links of a node to itself are ignored; nodes without other links do not appear.
+    """
+    spark = edges.sparkSession
+    current = edges.select("a", "b").filter("a != b")
+    before, turn = None, 0
+    while True:
+        _to_smallest(_to_smallest(current, upward=True), upward=False).write.parquet(f"{folder}/pass-{turn}")
+        current = spark.read.parquet(f"{folder}/pass-{turn}")
+        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                current.select("b", "b").distinct()
+            )
+        before, turn = now, turn + 1

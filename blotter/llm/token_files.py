@@ -1,10 +1,10 @@
 """Token ids of documents as length-delimited binary records, with an offset index beside them.
 
-Each document is one record: length (8 bytes), masked checksum of the length (4), the ids as
-little-endian unsigned 32-bit integers, masked checksum of the ids (4). Lengths and checksums are
-little-endian; the checksum is CRC-32, rotated and offset so that a record may itself hold records.
-The index, a Parquet table, gives each record's file and offset, so that a training job can read
-documents in any shuffled order.
+Each document is one record: length (8 bytes), masked checksum of the length (4), the ids, masked
+checksum of the ids (4). Ids take two bytes if the vocabulary fits, else four. All numbers are unsigned
+and little-endian; the checksum is CRC-32, rotated and offset so that a record may itself hold records.
+The index, a Parquet table, gives each record's file, offset and bytes per id, so that a training job can
+read documents in any shuffled order.
 
 Files are in document order. A task writes a file of its own for each attempt, and the index rows
 are committed by Spark: files of failed or repeated attempts are never referred to.
@@ -16,6 +16,8 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.words import blocks
+from blotter.llm.words import KEEP, LOWER, Words, blocks, words_of
 
-INDEX_SCHEMA = "doc_id bigint, shard int, file string, offset bigint, n_bytes bigint, first_token bigint"
+INDEX_SCHEMA = "doc_id bigint, shard int, file string, offset bigint, n_bytes bigint, first_token bigint, id_bytes int"
 RECORD_SCHEMA = "doc_id bigint, shard int, first_token bigint, tokens binary"
 READ_BYTES = 8 << 20
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
+
+# Every tokenizer that splits at punctuation parts a letter from one of these marks behind it.
+_MARK = np.isin(np.arange(256), list(b".,!?;:#$%&*|"))
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_ACCENTED = np.array([0x80 <= b < 0xC0 and b not in (0x97, 0xB7) for b in range(256)])  # behind a byte 0xC3
 
-# Letters followed by common punctuation: two pieces for every tokenizer that splits at punctuation.
-_WORD_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:#$%&*|]+)")
 _ENCODERS: dict[tuple, "Encoder"] = {}
 
 
@@ -66,11 +71,22 @@ def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
 
 
+def _part_marks(words: Words) -> Words:
+    """The same words, with the marks behind a word as words of their own, so that fewer are distinct."""
+    data = words.data
+    letter = _LETTER[data]
+    letter[1:] |= _ACCENTED[data[1:]] & (data[:-1] == 0xC3)
+    cuts = np.flatnonzero(letter[:-1] & _MARK[data[1:]]) + 1
+    starts, ends = np.sort(np.concatenate((words.starts, cuts))), np.sort(np.concatenate((words.ends, cuts)))
+    return replace(words, starts=starts, ends=ends, text=np.searchsorted(words.text_starts, starts, side="right") - 1)
+
+
 class Encoder:
     """Texts to little-endian ids, with the ``tokenizers`` library.
 
-    With ``by_word``, which fits tokenizers that drop white space and never join words, each distinct
-    word is encoded once per worker and then looked up.
+    With ``by_word``, which fits tokenizers that lower letters, drop white space and never join words, each
+    distinct word is encoded once per worker. Words are told apart by 64-bit hashes, and texts are put
+    together from the words' ids in numpy.
     """
 
     def __init__(self, path: str, by_word: bool):
@@ -78,28 +94,39 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = by_word
-        self.known: dict[str, bytes] = {}
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[int, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        ids = [x.ids for x in found]
+        flat = np.fromiter(chain.from_iterable(ids), dtype=self.dtype).tobytes()
+        ends = np.cumsum([0, *map(len, ids)]) * self.dtype.itemsize
+        return [flat[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # Python splits at four control characters that are no white space elsewhere, and lowers a
-        # final sigma differently; such texts go to the library whole.
-        if not self.by_word or any(re.search("[\x1c-\x1fΣ]", t) for t in texts):
+        if not self.by_word:
             return self._library(texts)
-        split = [t.lower().split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()  # frequent words are soon known again
-        known = self.known
-        new = {w for words in split for w in words if w not in known}
-        pairs = {w: m.groups() for w in new if (m := _WORD_AND_MARKS.fullmatch(w))}
-        pieces = {x for pair in pairs.values() for x in pair if x not in known} | (new - pairs.keys())
-        pieces = list(pieces)
-        known.update(zip(pieces, self._library(pieces)))
-        known.update((w, known[a] + known[b]) for w, (a, b) in pairs.items())
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        # Texts that may hold a special token, such as <|end|>, are only split at white space.
+        special = any("<|" in t for t in texts)
+        words = words_of(texts, KEEP) if special else _part_marks(words_of(texts, LOWER))
+        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        raw = words.data.tobytes()
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()  # frequent words are soon known again
+        new = [k for k, key in enumerate(keys) if key not in self.words]
+        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+        self.words.update(zip([keys[k] for k in new], self._library([raw[a:b].decode("utf-8", "replace") for a, b in spans])))
+        ids = [self.words[key] for key in keys]
+        flat = np.frombuffer(b"".join(ids), dtype=self.dtype)
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // self.dtype.itemsize
+        begins = np.concatenate(([0], np.cumsum(sizes)))[:-1]
+        counts = sizes[which]
+        stops = np.cumsum(counts)
+        out = flat[np.repeat(begins[which] - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)].tobytes()
+        edges = np.concatenate(([0], stops))[words.first_words()] * self.dtype.itemsize
+        return [out[a:b] for a, b in pairwise(edges.tolist())]
 
 
 def encoder(path: str, by_word: bool) -> Encoder:
@@ -109,12 +136,11 @@ def encoder(path: str, by_word: bool) -> Encoder:
 
 
 def _writer(folder: str, tokenizer: str, end_id: int, by_word: bool) -> Callable:
-    end = struct.pack("<I", end_id)
-
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         shard, name = task.partitionId(), f"records-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
-        encode, store, out = encoder(tokenizer, by_word).encode, open_folder(folder), None
+        ids_of, store, out = encoder(tokenizer, by_word), open_folder(folder), None
+        width, end = ids_of.dtype.itemsize, np.array([end_id], dtype=ids_of.dtype).tobytes()
         offset = first = 0
         try:
             for batch in batches:
@@ -124,18 +150,21 @@ def _writer(folder: str, tokenizer: str, end_id: int, by_word: bool) -> Callable
                     at += len(texts)
                     out = out or store[0].open_output_stream(f"{store[1]}/{name}")
                     offsets, sizes, firsts = [], [], []
-                    for tokens in encode(texts):
+                    for tokens in ids_of.encode(texts):
                         record = frame(tokens + end)
                         out.write(record)
                         offsets.append(offset)
                         sizes.append(len(record))
                         firsts.append(first)
                         offset += len(record)
-                        first += len(tokens) // 4 + 1
+                        first += len(tokens) // width + 1
                     n = len(texts)
                     yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array([shard] * n, pa.int32()), pa.array([name] * n), *map(pa.array, (offsets, sizes, firsts))],
-                        ["doc_id", "shard", "file", "offset", "n_bytes", "first_token"],
+                        [
+                            ids, pa.array([shard] * n, pa.int32()), pa.array([name] * n), *map(pa.array, (offsets, sizes, firsts)),
+                            pa.array([width] * n, pa.int32()),
+                        ],
+                        ["doc_id", "shard", "file", "offset", "n_bytes", "first_token", "id_bytes"],
                     )
         finally:
             if out:
@@ -166,7 +195,7 @@ def _reader(folder: str) -> Callable:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
         for batch in batches:
-            files, offsets, sizes = (batch.column(k).to_pylist() for k in (3, 4, 5))
+            files, offsets, sizes, widths = (batch.column(k).to_pylist() for k in (3, 4, 5, 6))
             begin = 0
             while begin < len(files):  # neighbouring records are read at once
                 end = begin + 1
@@ -177,7 +206,10 @@ def _reader(folder: str) -> Callable:
                     end += 1
                 with store.open_input_file(f"{path}/{files[begin]}") as f:
                     data = f.read_at(offsets[end - 1] + sizes[end - 1] - offsets[begin], offsets[begin])
-                tokens = [unframe(data, offsets[k] - offsets[begin])[0] for k in range(begin, end)]
+                tokens = [
+                    np.frombuffer(unframe(data, offsets[k] - offsets[begin])[0], f"<u{widths[k]}").astype("<u4").tobytes()
+                    for k in range(begin, end)
+                ]
                 part = batch.slice(begin, end - begin)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(tokens, pa.binary())],
@@ -189,8 +221,9 @@ def _reader(folder: str) -> Callable:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder with their document ids, checksums verified. ``tokens`` holds the ids."""
-    index = spark.read.parquet(f"{folder}/index").select("doc_id", "shard", "first_token", "file", "offset", "n_bytes")
+    """The records of a folder with their document ids, checksums verified. ``tokens`` holds the ids as
+    little-endian unsigned 32-bit integers."""
+    index = spark.read.parquet(f"{folder}/index").select("doc_id", "shard", "first_token", "file", "offset", "n_bytes", "id_bytes")
     return index.mapInArrow(_reader(folder), RECORD_SCHEMA)
 
 
@@ -201,9 +234,9 @@ def token_summary(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
-    last = F.max_by(F.struct("first_token", "n_bytes"), "offset")
+    last = F.max_by(F.struct("first_token", "n_bytes", "id_bytes"), "offset")
     shards = spark.read.parquet(f"{folder}/index").groupBy("shard").agg(last.alias("last"))
-    length = F.col("last.first_token") + (F.col("last.n_bytes") - 16) / 4
+    length = F.col("last.first_token") + (F.col("last.n_bytes") - 16) / F.col("last.id_bytes")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     bases = shards.select(
         F.col("shard"), F.coalesce(F.sum(length.cast("bigint")).over(before), F.lit(0)).alias("base")

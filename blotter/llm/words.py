@@ -1,7 +1,7 @@
 """Words of many texts at once as numpy arrays of 64-bit hashes.
 
 Texts of an Arrow column are joined into one byte buffer per block, so that the numpy work runs
-over about a megabyte at a time however long or short the single texts are.
+over about half a megabyte at a time however long or short the single texts are.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _LETTERS = {b: b + 32 for b in range(65, 91)}
 _BLANKS = {0x20, *range(0x09, 0x0E)}

@@ -17,7 +17,7 @@ from blotter.llm.words import KEEP, Words, blocks, shingle_hashes, words_of
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Largest share of a text's characters inside duplicated windows of so many words.
+# Largest share of a text's characters inside windows of so many words that repeat an earlier one.
 MAX_WINDOW_SHARE = {5: 0.15, 7: 0.13, 10: 0.10}
 MAX_LINE_SHARE = 0.20  # and inside lines that repeat an earlier line
 
@@ -30,15 +30,17 @@ MEASURES = (
 )
 
 
-def repeated_words(words: Words, hashes: np.ndarray, n: int) -> np.ndarray:
-    """For each word, whether it lies in a window of ``n`` words that its text holds more than once."""
+def repeated_words(words: Words, hashes: np.ndarray, n: int, first: bool) -> np.ndarray:
+    """For each word, whether it lies in a window of ``n`` words that its text holds more than once.
+    Without ``first``, a window's first occurrence does not count: only what repeats earlier text does."""
     covered = np.zeros(len(hashes) + 1, dtype=np.int64)
     if len(hashes) >= n:
         whole = np.flatnonzero(words.text[: len(hashes) - n + 1] == words.text[n - 1 :])
         keys = shingle_hashes(hashes, n)[whole] + words.text[whole].astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
-        found = whole[order[np.concatenate((same, [False])) | np.concatenate(([False], same))]]
+        repeats = np.concatenate(([False], same))
+        found = whole[order[repeats | np.concatenate((same, [False]))] if first else order[repeats]]
         np.add.at(covered, found, 1)
         np.add.at(covered, found + n, -1)
     return np.cumsum(covered)[:-1] > 0
@@ -66,8 +68,8 @@ def _measure(texts: list[str]) -> pa.StructArray:
     edges = np.minimum(words.text_starts, len(words.data))
     n_words = np.bincount(words.text, minlength=words.count)
     chars = words.per_text(lengths)
-    repeats = words.per_text(repeated_words(words, hashes, 3))
-    shares = np.stack([words.per_text(lengths * repeated_words(words, hashes, n)) for n in MAX_WINDOW_SHARE], axis=1)
+    repeats = words.per_text(repeated_words(words, hashes, 3, first=True))
+    shares = np.stack([words.per_text(lengths * repeated_words(words, hashes, n, first=False)) for n in MAX_WINDOW_SHARE], axis=1)
     shares = shares / np.maximum(chars, 1)[:, None]
     lines = np.array([_lines(t) for t in texts], dtype=np.int64).reshape(-1, 2)
     line_share = lines[:, 1] / np.maximum([len(t) for t in texts], 1)

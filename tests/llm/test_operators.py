@@ -228,3 +228,12 @@ def test_quality_model_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     model = queries.compression_classifier.fit_quality_model(docs, labels)
     assert {r["score"] for r in queries.compression_classifier.quality_scores(docs, model).collect()} == {0.5}
+
+
+def test_one_repeated_line_does_not_reject_prose(spark):
+    """Coverage counts repetitions only, not the text that they repeat."""
+    prose = [" ".join(f"w{k}-{j}" for j in range(12)) for k in range(10)]
+    rows = [(1, "\n".join([*prose, prose[3]])), (2, "\n".join(prose + prose[:4])), (3, "\n".join(prose))]
+    found = by_id(quality_rules.quality_report(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert {d: r["kept"] for d, r in found.items()} == {1: True, 2: False, 3: True}
+    assert found[1]["window_share"] == pytest.approx([1 / 11] * 3, rel=0.1)

@@ -83,6 +83,7 @@ TABLE_JOBS = {
     "crime_reports_upsert": records.crime_reports_upsert,
     "crime_reports_typed": records.crime_reports_typed,
     "repeated_report_numbers": records.repeated_report_numbers,
+    "report_status_history": records.report_status_history,
     "crime_quality_report": records.crime_quality_report,
     "combine_crime_extracts": records.combine_crime_extracts,
     "arrest_outcome_model": model.arrest_outcome_model,

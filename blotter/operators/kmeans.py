@@ -39,8 +39,10 @@ def kmeans_from(
     and moves each centre to the mean of its points; a centre without points stays. The run
     stops after the first round in which no centre moves more than ``tolerance``, or after
     ``max_rounds``. Returns (label, x, y, points, rounds): final centres, the point counts of
-    the final assignment, and the rounds performed.
+    the final assignment, and the rounds performed. Without centres there are no rows.
     """
+    if not centres:
+        return spark.createDataFrame([], "label string, x double, y double, points long, rounds int")
     pts = points.select(F.col("x").cast("double"), F.col("y").cast("double"))
     parallelism = spark.sparkContext.defaultParallelism
     if pts.rdd.getNumPartitions() < parallelism:

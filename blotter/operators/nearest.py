@@ -106,28 +106,6 @@ def _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, out):
     return with_sites.withColumn(out, F.array_min(candidates)).drop("_sites")
 
 
-def nearest_site_per_row(
-    points: DataFrame,
-    sites: DataFrame,
-    px: str = "x",
-    py: str = "y",
-    sx: str = "x",
-    sy: str = "y",
-    label: str = "label",
-    site_extra: Sequence[str] = (),
-    out: str = "nearest",
-) -> DataFrame:
-    """Add ``out`` = struct(distance, label, *site_extra) of the nearest site to every point row.
-
-    Rows get null when there are no sites. Requires at most ``MAX_ARRAY_SITES`` sites; use
-    :func:`nearest_site_per_key` for the general case.
-    """
-    form, rows = _choose_form(sites, sx, sy, label, site_extra, MAX_ARRAY_SITES)
-    if form == "grid":
-        raise ValueError(f"more than {MAX_ARRAY_SITES} sites: use nearest_site_per_key")
-    return _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, out)
-
-
 def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
@@ -214,41 +192,13 @@ def _nearest_by_grid(points, sites, keys, px, py, sx, sy, label, site_extra, poi
 
 
 def site_distances(
-    points: DataFrame,
-    sites: DataFrame,
-    px: str = "x",
-    py: str = "y",
-    sx: str = "x",
-    sy: str = "y",
-    label: str = "label",
-    max_sites: int = MAX_ARRAY_SITES,
+    points: DataFrame, sites: DataFrame, px: str = "x", py: str = "y", sx: str = "x", sy: str = "y", label: str = "label"
 ) -> DataFrame:
     """Every (point row, site row) pair with its distance: points x sites output rows.
 
-    The sites travel as one broadcast array row (size checked) and each point row expands into
-    one row per site, so the points are never shuffled.
+    All pairs are the result itself, so this is a plain cross join for any number of sites. Without a
+    hint, Spark broadcasts the sites while they are small and otherwise pairs partition with partition.
     """
-    form, rows = _choose_form(sites, sx, sy, label, (), max_sites)
-    if form == "grid":
-        raise ValueError(f"more than {max_sites} sites: the pair table would be too large to produce")
-    if form == "literal":
-        if not rows:
-            return points.withColumn("distance", F.lit(None).cast("double")).withColumn(
-                label, F.lit(None).cast("string")
-            ).limit(0)
-        cands = _literal_candidates(rows, px, py, sx, sy, label, ())
-        return (
-            points.select("*", F.explode(F.expr(f"array({', '.join(cands)})")).alias("_s"))
-            .withColumn("distance", F.col("_s.distance"))
-            .withColumn(label, F.col("_s.label"))
-            .drop("_s")
-        )
-    site_array = sites.select(F.collect_list(_site_structs(sx, sy, label, ())).alias("_sites"))
-    return (
-        points.crossJoin(F.broadcast(site_array))
-        .select("*", F.explode("_sites").alias("_s"))
-        .drop("_sites")
-        .withColumn("distance", planar_distance(F.col(px), F.col(py), F.col("_s.sx"), F.col("_s.sy")))
-        .withColumn(label, F.col("_s.label"))
-        .drop("_s")
-    )
+    others = sites.select(F.col(sx).alias("_sx"), F.col(sy).alias("_sy"), F.col(label).alias("_label"))
+    distance = planar_distance(F.col(px), F.col(py), F.col("_sx"), F.col("_sy"))
+    return points.crossJoin(others).select(*points.columns, distance.alias("distance"), F.col("_label").alias(label))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import valid_hhmm
 from blotter.plans.calendar import ARREST_STATUSES
+from blotter.plans.records import latest_versions
 from blotter.sources.tables import crime_reports
 
 CATEGORICAL = ("AREA", "CRM_CD", "PREMIS_CD", "hour", "VICT_SEX", "VICT_DESCENT")
@@ -27,6 +28,7 @@ CATEGORICAL = ("AREA", "CRM_CD", "PREMIS_CD", "hour", "VICT_SEX", "VICT_DESCENT"
 def arrest_features(crimes: DataFrame) -> DataFrame:
     known_age = F.col("VICT_AGE").isNotNull() & (F.col("VICT_AGE") > 0)
     return crimes.select(
+        "DR_NO",
         F.coalesce(F.col("STATUS").isin(*ARREST_STATUSES), F.lit(False)).cast("double").alias("label"),
         F.col("AREA").cast("string").alias("AREA"),
         F.col("CRM_CD").cast("string").alias("CRM_CD"),
@@ -55,10 +57,15 @@ def arrest_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
 
 
 def evaluate_arrest_model(crimes: DataFrame, seed: int = 42, train_share: float = 0.8) -> DataFrame:
-    """Fit on a random ``train_share`` of the rows, evaluate on the rest; one row per metric."""
-    data = arrest_features(crimes).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on ``train_share`` of the reports, evaluate on the rest; one row per metric.
+
+    Only the latest version of a report counts, and a hash of its number decides the side it is on, so
+    no report is both learned and tested.
+    """
+    data = arrest_features(latest_versions(crimes)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = data.randomSplit([train_share, 1.0 - train_share], seed=seed)
+        draw = F.pmod(F.xxhash64(F.lit(seed), "DR_NO"), F.lit(10_000))
+        train, test = data.filter(draw < int(train_share * 10_000)), data.filter(draw >= int(train_share * 10_000))
         model = arrest_pipeline().fit(train)
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import report_date, report_timestamp, valid_hhmm
@@ -16,9 +16,10 @@ from blotter.session import new_work_dir
 from blotter.sources.files import read_csv_inferred, write_parquet, write_single_csv
 from blotter.sources.tables import CRIME_EXTRACTS, crime_reports, read_table, union_by_header
 
-# Hash buckets of the stored report table; an upsert rewrites only the buckets it touches.
+# The stored report table is partitioned by the leading digits of report numbers (report year and
+# area), so that a newer extract mostly adds partitions; an upsert rewrites only those it touches.
 # Choose about one bucket per gigabyte of stored reports (for example 100,000 for 100 TB).
-REPORT_BUCKETS = 64
+SERIALS_PER_BUCKET = 10_000_000
 
 
 def distinct_rows(crimes: DataFrame) -> DataFrame:
@@ -29,20 +30,46 @@ def distinct_rows(crimes: DataFrame) -> DataFrame:
 
 def latest_versions(crimes: DataFrame, key: str = "DR_NO") -> DataFrame:
     """One row per report number: the one with the latest DATE_RPTD (unreadable or null dates
-    count as earliest).
+    count as earliest). Rows of equal date are ordered by their other columns, so the choice does
+    not depend on how the rows are partitioned.
 
-    ``max_by`` keeps the row with the largest (date is readable, date) key. It is an aggregate
-    with a map-side partial step, so a report number repeated on very many rows is reduced on
-    every task before the shuffle instead of being sorted whole on one task.
+    ``max_by`` has a map-side partial step: a report number repeated on very many rows is reduced
+    on every task before the shuffle.
     """
     others = [c for c in crimes.columns if c != key]
     rptd = report_timestamp("DATE_RPTD")
-    newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(rptd.isNotNull(), rptd))
+    row = [F.col(c) for c in others]
+    newest = F.max_by(F.struct(*row), F.struct(rptd.isNotNull(), rptd, *row))
     return crimes.groupBy(key).agg(newest.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
+def status_history(crimes: DataFrame) -> DataFrame:
+    """Periods of equal case status per report number, over its re-issued versions.
+
+    The distinct (report day, status) states of a number are ordered by day, then by status, nulls first.
+    Neighbours of equal status form one period, valid from its first state's day to the next period's.
+    """
+    day = report_date("DATE_RPTD")
+    states = crimes.select("DR_NO", day.alias("day"), "STATUS").distinct()
+    ordered = Window.partitionBy("DR_NO").orderBy(F.col("day").asc_nulls_first(), F.col("STATUS").asc_nulls_first())
+    changes = (
+        states.withColumn("first", F.row_number().over(ordered) == 1)
+        .withColumn("same", F.lag("STATUS").over(ordered).eqNullSafe(F.col("STATUS")))
+        .filter("first or not same")
+    )
+    # A later period's state never ties with an earlier one, so the order holds among the changes.
+    return changes.select(
+        "DR_NO", F.row_number().over(ordered).alias("period"), "STATUS", F.col("day").alias("valid_from"),
+        F.lead("day").over(ordered).alias("valid_to"), F.lead(F.lit(1)).over(ordered).isNull().alias("is_current"),
+    )
+
+
+def report_status_history(spark: SparkSession, base: str) -> DataFrame:
+    return status_history(crime_reports(spark, base))
+
+
+def _bucket(key: str) -> Column:
+    return F.floor(F.col(key) / SERIALS_PER_BUCKET).cast("int").alias("bucket")
 
 
 def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
@@ -54,9 +81,9 @@ def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
     writer.parquet(path)
 
 
-def create_report_table(df: DataFrame, path: str, key: str = "DR_NO", buckets: int = REPORT_BUCKETS) -> None:
-    """Store one row per report number, partitioned by a hash bucket of the number."""
-    _write_buckets(latest_versions(df, key).withColumn("bucket", _bucket(key, buckets)), path, dynamic=False)
+def create_report_table(df: DataFrame, path: str, key: str = "DR_NO") -> None:
+    """Store one row per report number, partitioned by the leading digits of the number."""
+    _write_buckets(latest_versions(df, key).withColumn("bucket", _bucket(key)), path, dynamic=False)
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +91,7 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_reports(
-    spark: SparkSession, path: str, changes: DataFrame, key: str = "DR_NO", buckets: int = REPORT_BUCKETS
+    spark: SparkSession, path: str, changes: DataFrame, key: str = "DR_NO"
 ) -> None:
     """Merge ``changes`` into the stored table at ``path`` in place.
 
@@ -73,11 +100,10 @@ def upsert_reports(
     change set touches are read (their folders are pruned when the table is listed) and
     rewritten (dynamic partition overwrite). The merged buckets are checkpointed to the
     shared folder before the overwrite, so the write never reads the files it replaces.
-    Running the same merge again leaves the table unchanged. ``buckets`` must match the
-    table's.
+    Running the same merge again leaves the table unchanged.
     """
-    change = latest_versions(changes, key).withColumn("bucket", _bucket(key, buckets))
-    # At most ``buckets`` small integers; listing them prunes the stored table's folders.
+    change = latest_versions(changes, key).withColumn("bucket", _bucket(key))
+    # One small integer per report year and area; listing them prunes the stored table's folders.
     touched = [r["bucket"] for r in change.select("bucket").distinct().collect()]
     if not touched:
         return

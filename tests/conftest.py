@@ -21,7 +21,7 @@ def spark():
     )
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         # Tests run on one machine; a cluster names a shared folder instead.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="blotter-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -30,8 +30,8 @@ from blotter.llm.words import KEEP, LOWER, Words, blocks, words_of
 
 INDEX_SCHEMA = "doc_id bigint, shard int, file string, offset bigint, n_bytes bigint, first_token bigint, id_bytes int"
 RECORD_SCHEMA = "doc_id bigint, shard int, first_token bigint, tokens binary"
-READ_BYTES = 8 << 20
-CACHED_WORDS = 400_000  # about 70 MB in each Python worker
+READ_BYTES = 2 << 20
+CACHED_WORDS = 250_000  # about 45 MB in each Python worker
 
 # Every tokenizer that splits at punctuation parts a letter from one of these marks behind it.
 _MARK = np.isin(np.arange(256), list(b".,!?;:#$%&*|"))

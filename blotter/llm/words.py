@@ -85,7 +85,8 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[list[str]]:
     nulls become empty."""
     held: list[str] = []
     size = 0
-    for text in texts.to_pylist():
+    # A few texts at a time become Python strings: an Arrow batch may hold ten thousand.
+    for text in (t for low in range(0, len(texts), 64) for t in texts.slice(low, 64).to_pylist()):
         text = text or ""
         if held and size + len(text) > most:
             yield held

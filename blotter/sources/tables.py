@@ -26,6 +26,8 @@ CRIME_SCHEMA = (
     "WEAPON_DESC STRING, STATUS STRING, STATUS_DESC STRING, CRM_CD_1 INT, LOCATION STRING, "
     "CROSS_STREET STRING, LAT DOUBLE, LON DOUBLE"
 )
+STATION_SCHEMA = "X DOUBLE, Y DOUBLE, FID INT, DIVISION STRING, LOCATION STRING, PREC INT"
+INCOME_SCHEMA = "ZIP_CODE INT, COMMUNITY STRING, ESTIMATED_MEDIAN_INCOME STRING"
 
 
 def table_path(base: str, name: str) -> str:

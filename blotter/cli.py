@@ -2,9 +2,10 @@
 
     spark-submit blotter/cli.py day_part_share --base hdfs:///data/crime --output hdfs:///out/q1
     spark-submit blotter/cli.py day_part_share_csv --input hdfs:///raw/crimes.csv
+    spark-submit blotter/cli.py source_files_load --input hdfs:///raw --save hdfs:///data/crime
 
 Table jobs read the Parquet tables under ``--base``; file jobs read the raw file or folder
-named by ``--input``. Results are written to a new folder ``--output`` (Parquet, or CSV
+named by ``--input``. Jobs that store tables or files of their own put them under ``--save``. Results are written to a new folder ``--output`` (Parquet, or CSV
 with ``--format csv``; an existing folder is refused) or, without it, the first rows are
 shown.
 """
@@ -14,13 +15,17 @@ from __future__ import annotations
 import argparse
 import os
 import sys
+from functools import partial
 
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from blotter.plans import calendar, day_parts, employees, income, model, profiles, records, stations
+from blotter.plans import (
+    calendar, day_parts, employees, forecast, income, model, places, profiles, records, series, stations,
+)
 from blotter.session import build_session
 from blotter.sources.files import write_csv, write_parquet
+from blotter.sources.published import load_published_folder
 
 TABLE_JOBS = {
     "day_part_share": day_parts.day_part_share,
@@ -74,48 +79,60 @@ TABLE_JOBS = {
     "station_area_mismatch": stations.station_area_mismatch,
     "approx_distance_quantiles_per_station": stations.approx_distance_quantiles_per_station,
     "crime_hotspot_kmeans": stations.crime_hotspot_kmeans,
-    "lowest_paid_employees": employees.lowest_paid_employees,
     "top_paid_per_department": employees.top_paid_per_department,
     "department_salary_summary": employees.department_salary_summary,
     "salary_rank_within_department": employees.salary_rank_within_department,
     "crime_reports_distinct": records.crime_reports_distinct,
     "crime_reports_latest_version": records.crime_reports_latest_version,
     "crime_reports_upsert": records.crime_reports_upsert,
-    "crime_reports_typed": records.crime_reports_typed,
     "repeated_report_numbers": records.repeated_report_numbers,
     "report_status_history": records.report_status_history,
     "crime_quality_report": records.crime_quality_report,
-    "combine_crime_extracts": records.combine_crime_extracts,
+    "crime_rate_by_zip": places.crime_rate_by_zip,
+    "new_station_sites": places.new_station_sites,
+    "crime_series": series.crime_series,
+    "monthly_crime_forecast": forecast.monthly_crime_forecast,
     "arrest_outcome_model": model.arrest_outcome_model,
 }
 
+# Table jobs that also store files.
+SAVING_JOBS = {
+    "lowest_paid_employees": employees.lowest_paid_employees,
+    "crime_reports_typed": records.crime_reports_typed,
+    "combine_crime_extracts": records.combine_crime_extracts,
+}
+
 FILE_JOBS = {
     "day_part_share_csv": day_parts.day_part_share_from_csv,
+    "day_part_share_csv_udf": partial(day_parts.day_part_share_from_csv, variant="udf"),
+    "day_part_share_csv_pairs": partial(day_parts.day_part_share_from_csv, variant="pairs"),
     "census_blocks_flatten": income.flatten_census_geojson,
     "employees_typed_load": employees.load_employees_csv,
 }
 
+# From a folder of published CSV files to a folder of tables.
+LOADING_JOBS = {"source_files_load": load_published_folder}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one blotter job.")
-    parser.add_argument("job", choices=sorted({**TABLE_JOBS, **FILE_JOBS}))
+    parser.add_argument("job", choices=sorted({**TABLE_JOBS, **SAVING_JOBS, **FILE_JOBS, **LOADING_JOBS}))
     parser.add_argument("--base", help="folder holding the <table>.parquet tables")
     parser.add_argument("--input", help="raw file or folder for CSV/GeoJSON jobs")
+    parser.add_argument("--save", help="folder for the tables or files that the job itself stores")
     parser.add_argument("--output", help="where to write the result; shown when absent")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--master", help="Spark master when not given by spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
-    spark = build_session(f"blotter-{args.job}", master=args.master)
-    if args.job in FILE_JOBS:
-        if not args.input:
-            parser.error(f"{args.job} needs --input")
-        result = FILE_JOBS[args.job](spark, args.input)
-    else:
-        if not args.base:
-            parser.error(f"{args.job} needs --base")
-        result = TABLE_JOBS[args.job](spark, args.base)
+    needed = ["input"] if args.job in {**FILE_JOBS, **LOADING_JOBS} else ["base"]
+    needed += ["save"] if args.job in {**SAVING_JOBS, **LOADING_JOBS} else []
+    for name in needed:
+        if not getattr(args, name):
+            parser.error(f"{args.job} needs --{name}")
+    job = {**TABLE_JOBS, **SAVING_JOBS, **FILE_JOBS, **LOADING_JOBS}[args.job]
+    result = job(build_session(f"blotter-{args.job}", master=args.master), *[getattr(args, name) for name in needed])
     if args.output:
         # A new folder only: an existing output is refused rather than replaced.
         (write_csv if args.format == "csv" else write_parquet)(result, args.output, mode="errorifexists")

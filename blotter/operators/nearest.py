@@ -1,17 +1,10 @@
 """Nearest site for every point, on planar coordinates in metres.
 
-Sites are usually few (police stations), and the operator picks its form from a checked
-site count:
+Sites are usually few (police stations): they are then written into the expression itself,
+``least(struct(distance_1, label_1, ...), ...)``, so the points are neither shuffled nor paired into rows.
+Equal distances go to the smaller label because structs compare field by field.
 
-* up to ``MAX_LITERAL_SITES`` the sites are read once and written into the expression itself,
-  ``least(struct(distance_1, label_1, ...), ...)``, which stays inside generated code;
-* up to ``MAX_ARRAY_SITES`` they travel to every task as one broadcast row holding an array,
-  and each point takes ``array_min`` of ``struct(distance, label, ...)`` over it.
-
-Either way the points are neither shuffled nor paired into rows. Equal distances go to the
-smaller label because structs compare field by field.
-
-Beyond that size the exact grid join below is used instead: sites are copied into the 3x3
+More than ``MAX_LITERAL_SITES`` meet the points in a grid: sites are copied into the 3x3
 block of grid cells around their own, points meet them by an equi-join on the cell, and a
 candidate within one cell width is provably the nearest. Points left without such a candidate
 move to a grid eight times coarser; the last grid is coarser than the whole extent, so every
@@ -26,36 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import planar_distance
-from blotter.operators.joins import has_at_most
 
 MAX_LITERAL_SITES = 256
-MAX_ARRAY_SITES = 4096
 GRID_CELL_M = 2000.0
 GRID_LEVELS = 6
 
 
-def _site_structs(x: str, y: str, label: str, extra: Sequence[str]) -> Column:
-    return F.struct(
-        F.col(x).alias("sx"), F.col(y).alias("sy"), F.col(label).alias("label"), *[F.col(c) for c in extra]
-    )
-
-
-def _pick(dist: Column, site: Column, extra: Sequence[str]) -> Column:
-    return F.struct(dist.alias("distance"), site["label"].alias("label"), *[site[c].alias(c) for c in extra])
-
-
-def _choose_form(sites: DataFrame, sx: str, sy: str, label: str, extra: Sequence[str], max_array_sites: int):
-    """("literal", rows), ("array", None) or ("grid", None) from bounded reads of ``sites``:
-    at most MAX_LITERAL_SITES + 1 rows come to the driver, and only when they fit."""
-    limit = min(MAX_LITERAL_SITES, max_array_sites)
-    rows = sites.select(sx, sy, label, *extra).limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return "literal", rows
-    if has_at_most(sites, max_array_sites):
-        return "array", None
-    return "grid", None
-
-
 def sql_literal(value) -> str:
     """A Python value as Spark SQL literal text (doubles exact via their shortest repr)."""
     if value is None:
@@ -91,21 +60,6 @@ def _literal_candidates(rows, px: str, py: str, sx: str, sy: str, label: str, ex
     return literal_candidates_sql([(r[sx], r[sy], r[label], *[r[c] for c in extra]) for r in rows], px, py, fields)
 
 
-def _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, out):
-    if form == "literal":
-        if not rows:
-            return points.withColumn(out, F.lit(None).cast("struct<distance:double,label:string>"))
-        return points.withColumn(out, least_of(_literal_candidates(rows, px, py, sx, sy, label, site_extra)))
-    site_array = sites.select(F.collect_list(_site_structs(sx, sy, label, site_extra)).alias("_sites"))
-    # One broadcast row carrying all sites: a map-side lookup, not a pairing of rows.
-    with_sites = points.crossJoin(F.broadcast(site_array))
-    px_c, py_c = F.col(px), F.col(py)
-    candidates = F.transform(
-        F.col("_sites"), lambda s: _pick(planar_distance(px_c, py_c, s["sx"], s["sy"]), s, site_extra)
-    )
-    return with_sites.withColumn(out, F.array_min(candidates)).drop("_sites")
-
-
 def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
@@ -139,7 +93,6 @@ def nearest_site_per_key(
     label: str = "label",
     site_extra: Sequence[str] = (),
     point_extra: Sequence[str] = (),
-    max_array_sites: int = MAX_ARRAY_SITES,
 ) -> DataFrame:
     """One row per distinct ``keys`` value among the points: ``nearest`` = struct(distance,
     label, *site_extra, *point_extra) of the closest (point row, site) pair over all the
@@ -149,21 +102,15 @@ def nearest_site_per_key(
     per key is an aggregate with a map-side partial step, so a key repeated on many rows is
     combined before the shuffle.
     """
-    form, rows = _choose_form(sites, sx, sy, label, site_extra, max_array_sites)
-    if form != "grid":
-        per_row = _per_row(points, sites, form, rows, px, py, sx, sy, label, site_extra, "_n")
-        best = F.struct(
-            F.col("_n.distance").alias("distance"),
-            F.col("_n.label").alias("label"),
-            *[F.col(f"_n.{c}").alias(c) for c in site_extra],
-            *[F.col(c) for c in point_extra],
-        )
-        return (
-            per_row.filter(F.col("_n").isNotNull())
-            .groupBy(*keys)
-            .agg(F.min(best).alias("nearest"))
-        )
-    return _nearest_by_grid(points, sites, keys, px, py, sx, sy, label, site_extra, point_extra)
+    rows = sites.select(sx, sy, label, *site_extra).limit(MAX_LITERAL_SITES + 1).collect()
+    if len(rows) > MAX_LITERAL_SITES:
+        return _nearest_by_grid(points, sites, keys, px, py, sx, sy, label, site_extra, point_extra)
+    if rows:
+        site = least_of(_literal_candidates(rows, px, py, sx, sy, label, site_extra))
+    else:
+        site = F.lit(None).cast(f"struct<{', '.join(f'{c}:string' for c in ('distance', 'label', *site_extra))}>")
+    best = F.struct("_n.distance", "_n.label", *[f"_n.{c}" for c in site_extra], *point_extra)
+    return points.withColumn("_n", site).filter("_n is not null").groupBy(*keys).agg(F.min(best).alias("nearest"))
 
 
 def _nearest_by_grid(points, sites, keys, px, py, sx, sy, label, site_extra, point_extra):

@@ -10,10 +10,11 @@ accuracy of always predicting the majority class, so the model's lift is visible
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +57,22 @@ def arrest_pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def evaluate_arrest_model(crimes: DataFrame, seed: int = 42, train_share: float = 0.8) -> DataFrame:
+def evaluate_arrest_model(
+    crimes: DataFrame, seed: int = 42, train_share: float = 0.8, save_to: str | None = None
+) -> DataFrame:
     """Fit on ``train_share`` of the reports, evaluate on the rest; one row per metric.
 
     Only the latest version of a report counts, and a hash of its number decides the side it is on, so
-    no report is both learned and tested.
+    no report is both learned and tested. ``save_to`` names a new folder for the fitted model, which
+    :func:`predict_arrests` reads.
     """
     data = arrest_features(latest_versions(crimes)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         draw = F.pmod(F.xxhash64(F.lit(seed), "DR_NO"), F.lit(10_000))
         train, test = data.filter(draw < int(train_share * 10_000)), data.filter(draw >= int(train_share * 10_000))
         model = arrest_pipeline().fit(train)
+        if save_to:
+            model.save(save_to)
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
         summary = scored.agg(
@@ -89,5 +95,11 @@ def evaluate_arrest_model(crimes: DataFrame, seed: int = 42, train_share: float
     return spark.createDataFrame(metrics, "metric string, value double")
 
 
+def predict_arrests(crimes: DataFrame, model_path: str) -> DataFrame:
+    """The probability of an arrest for every report row, by a stored model."""
+    scored = PipelineModel.load(model_path).transform(arrest_features(crimes))
+    return scored.select("DR_NO", vector_to_array("probability")[1].alias("arrest_probability"))
+
+
 def arrest_outcome_model(spark: SparkSession, base: str) -> DataFrame:
     return evaluate_arrest_model(crime_reports(spark, base))

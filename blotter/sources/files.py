@@ -84,6 +84,30 @@ def read_geojson_features(
     return features.select(*cols).repartition(parts)
 
 
+def read_geojson_lines(spark: SparkSession, path: str | Sequence[str], properties: Mapping[str, T.DataType]) -> DataFrame:
+    """The named properties of every feature of documents that hold one feature per line.
+
+    The first line opens the list of features and the last one closes it, so many tasks can read one document.
+    A document without either line, or with a broken feature, fails the read. One more pass checks the lines.
+    """
+    lines = spark.read.text(path if isinstance(path, str) else list(path)).select(
+        F.trim(F.regexp_replace("value", r"\s+", " ")).alias("line"), F.col("_metadata.file_path").alias("file")
+    ).filter("line != ''")
+    opens, closes = F.col("line").rlike(r'^\{.*"features" ?: ?\[$'), F.col("line").rlike(r"^\] ?(,.*)?\}$")
+    broken = lines.groupBy("file").agg(F.count_if(opens).alias("opened"), F.count_if(closes).alias("closed")).filter(
+        "opened != 1 or closed != 1"
+    ).first()
+    if broken:
+        raise ValueError(f"{broken['file']}: {broken['opened']} opening and {broken['closed']} closing lines")
+    fields = T.StructType([T.StructField(name, dtype) for name, dtype in properties.items()])
+    feature = F.from_json(
+        F.regexp_replace("line", ",$", ""), T.StructType([T.StructField("properties", fields)]), {"mode": "FAILFAST"}
+    )
+    return lines.filter(~opens & ~closes).select(feature.alias("feature")).select(
+        *[F.col(f"feature.properties.{name}").alias(name) for name in properties]
+    )
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write a table as Parquet. ``mode="overwrite"`` replaces what the folder held (for jobs
     whose output is meant to be replaced); ``"errorifexists"`` refuses an existing folder."""

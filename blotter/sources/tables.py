@@ -34,10 +34,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table of the catalogue. Filters and projections applied later are
-    pushed into the scan by the optimizer."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one Parquet table of the catalogue, with its stored schema unless another is declared. Filters and
+    projections applied later are pushed into the scan by the optimizer."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def union_by_header(frames: Sequence[DataFrame]) -> DataFrame:

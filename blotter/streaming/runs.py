@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import report_timestamp
 from blotter.functions.daypart import day_part
 from blotter.operators.shares import share_of_total
-from blotter.sources.tables import CRIME_SCHEMA
+from blotter.sources.tables import CRIME_COLUMNS, CRIME_SCHEMA
 
 STREET = "STREET"
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def crime_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New extract files in ``folder`` as a stream, read with the declared extract schema."""
@@ -29,14 +25,21 @@ def crime_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def _snapshot_writer(result_path: str) -> Callable[[DataFrame, int], None]:
+    """Write complete results in turn to two folders, so that the one before stays readable meanwhile.
+
+    A batch replayed after a restart goes to the same folder again.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # Complete output: the batch is the whole current result. Rewriting it is
-        # idempotent, so a batch replayed after a restart leaves the same table.
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{result_path}/turn={epoch_id % 2}")
 
     return write
 
 
+def _latest_snapshot(spark: SparkSession, result_path: str) -> DataFrame:
+    both = spark.read.parquet(result_path)
+    return both.join(both.agg(F.max("epoch").alias("epoch")), "epoch", "left_semi").drop("epoch", "turn")
+
+
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 
@@ -96,7 +99,7 @@ def start_day_part_counts(
 
 def day_part_share_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The shares from the maintained counts, largest first."""
-    counts = spark.read.parquet(result_path)
+    counts = _latest_snapshot(spark, result_path)
     return share_of_total(counts, "Crime_Count", fixed_groups=True).orderBy(F.desc("Crime_Count"), "Day_Part")
 
 
@@ -131,7 +134,29 @@ def start_monthly_counts(
 
 
 def monthly_counts_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    return _latest_snapshot(spark, result_path)
+
+
+INGESTED_SCHEMA = f"{CRIME_SCHEMA}, batch BIGINT, report_year INT"
+
+
+def _report_year() -> Column:
+    """The two leading digits of the report number."""
+    return F.substring(F.col("DR_NO").cast("string"), 1, 2).cast("int")
+
+
+def _new_rows_writer(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        years = [row[0] for row in batch.select(_report_year()).distinct().collect()]
+        known = _ingested(spark, table_path).filter(F.col("batch") != epoch_id).filter(
+            F.col("report_year").isin(years) | F.col("report_year").isNull()
+        )
+        new = batch.select(*CRIME_COLUMNS).subtract(known.select(*CRIME_COLUMNS))
+        new.withColumn("report_year", _report_year()).write.mode("overwrite").partitionBy("report_year").parquet(
+            f"{table_path}/batch={epoch_id}"
+        )
+
+    return write
 
 
 def start_distinct_ingest(
@@ -143,31 +168,25 @@ def start_distinct_ingest(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
     interval: str = "30 seconds",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct input row exactly once to the Parquet table at ``table_path``.
 
-    Rows are the same when every column is equal (nulls and NaN equal themselves). The
-    de-duplication state lives in the checkpoint, and the file sink commits each batch in
-    its own log, so a restart after any failure neither loses nor repeats a row. The state
-    grows with the data, so by default it is split as many ways as the session's shuffles.
+    Rows are the same when every column is equal (nulls and NaN equal themselves). Each batch is compared with the
+    stored rows of the report years that it holds, so no state is kept beside the table. It goes to a folder
+    named by its number: a batch replayed after a failure replaces what it wrote before.
     """
-    if spark.conf.get(STATE_STORE_KEY, None) in (None, "", DEFAULT_STATE_STORE):
-        # The de-duplication state holds every distinct row seen: keep it in RocksDB on the
-        # executors' disks (checkpointed incrementally) rather than in executor memory.
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    # An empty table first, so that the first batch finds one to compare with.
+    spark.createDataFrame([], INGESTED_SCHEMA).write.mode("append").partitionBy("batch", "report_year").parquet(table_path)
     crimes = crime_file_stream(spark, source, max_files_per_trigger)
-    distinct = crimes.dropDuplicates()
-    writer = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-    )
+    writer = crimes.writeStream.foreachBatch(_new_rows_writer(spark, table_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return _run(_start(spark, writer, state_partitions), wait and available_now)
+    return _run(writer.start(), wait and available_now)
+
+
+def _ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
 
 
 def ingested_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table (only files committed by the stream's log are read)."""
-    return spark.read.parquet(table_path)
+    """The stored rows."""
+    return _ingested(spark, table_path).select(*CRIME_COLUMNS)

@@ -192,6 +192,21 @@ def test_geojson_missing_fields_give_nulls(spark, folder):
     assert income.flatten_census_geojson(spark, empty).count() == 0
 
 
+def test_geojson_lines(spark, folder):
+    # Made-up documents: a whole one, and copies without an end, without a start and with a broken feature.
+    lines = ['{"type": "FeatureCollection", "features": [', '{"type": "Feature", "properties": {"ZCTA20": "02134", "POP20": 5}},',
+             '{"type": "Feature", "geometry": null}', "]}"]
+    cases = {"whole": lines, "cut": lines[:-1], "headless": lines[1:], "broken": [lines[0], lines[1][:30], *lines[2:]]}
+    for name, text in cases.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(text))
+    read = lambda name: rows(income.flatten_census_geojson(spark, os.path.join(folder, name), feature_lines=True))
+    assert sorted(read("whole"), key=repr) == [("02134", 5), (None, None)]
+    for name in ("cut", "headless", "broken"):
+        with pytest.raises(Exception):
+            read(name)
+
+
 def test_typed_rows_and_quarantine(spark, folder):
     write_crimes(spark, folder, [
         {"DR_NO": 1, "DATE_OCC": "2013 Feb 30 12:00:00 AM"},

@@ -60,7 +60,7 @@ def test_kmeans_matches_plain_loop(spark):
         assert abs(got[div]["x"] - centre[0]) < 1e-3 and abs(got[div]["y"] - centre[1]) < 1e-3
 
 
-def test_arrest_model_learns_a_real_signal(spark):
+def test_arrest_model_learns_a_real_signal(spark, folder):
     # Made-up rows: codes 100 and 200 always end in an arrest, every other code never does.
     rng = np.random.default_rng(7)
     rows = []
@@ -69,7 +69,11 @@ def test_arrest_model_learns_a_real_signal(spark):
         rows.append({"DR_NO": i, "CRM_CD": code, "STATUS": "AA" if code in (100, 200) else "IC",
                      "AREA": int(rng.integers(1, 5)), "VICT_AGE": int(rng.integers(0, 80))})
     crimes = spark.createDataFrame(crime_rows(*rows), CRIME_SCHEMA)
-    metrics = dict(model.evaluate_arrest_model(crimes).collect())
+    metrics = dict(model.evaluate_arrest_model(crimes, save_to=f"{folder}/model").collect())
     assert metrics["train_rows"] + metrics["test_rows"] == 3000
     assert metrics["auc"] > 0.95
     assert metrics["accuracy"] > metrics["majority_accuracy"]
+    chances = model.predict_arrests(spark.createDataFrame(
+        crime_rows({"DR_NO": 1, "CRM_CD": 100}, {"DR_NO": 2, "CRM_CD": 300}, {"DR_NO": 3, "CRM_CD": 999}), CRIME_SCHEMA
+    ), f"{folder}/model").orderBy("DR_NO").collect()
+    assert chances[0]["arrest_probability"] > 0.5 > chances[1]["arrest_probability"] and len(chances) == 3

@@ -4,8 +4,9 @@ final result equals the batch job over all rows."""
 import os
 
 from blotter.plans import calendar, day_parts, records
-from blotter.sources.tables import CRIME_EXTRACTS, read_table
+from blotter.sources.tables import CRIME_EXTRACTS, CRIME_SCHEMA, read_table
 from blotter.streaming import runs
+from tests.builders import crime_rows
 from tests.conftest import data
 
 
@@ -66,3 +67,18 @@ def test_ingest_stopped_mid_run_resumes_exactly(spark, folder):
     expected = records.crime_reports_distinct(spark, src)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_replaces_itself(spark, folder):
+    """A batch written before its progress was recorded is written again with the same rows."""
+    rows = lambda *numbers: spark.createDataFrame(crime_rows(*({"DR_NO": n} for n in numbers)), CRIME_SCHEMA)
+    landing, ckpt, out = (os.path.join(folder, d) for d in ("landing", "ckpt", "out"))
+    rows(200100001, 200100001, 210100001).write.parquet(f"{landing}/a")
+    runs.start_distinct_ingest(spark, f"{landing}/*", ckpt, out)
+    rows(200100001, 220100001).write.parquet(f"{landing}/b")
+    runs.start_distinct_ingest(spark, f"{landing}/*", ckpt, out)
+    for name in ("1", ".1.crc"):  # as if the job had stopped just before
+        os.remove(os.path.join(ckpt, "commits", name))
+    runs.start_distinct_ingest(spark, f"{landing}/*", ckpt, out)
+    found = runs.ingested_table(spark, out)
+    assert sorted(r["DR_NO"] for r in found.collect()) == [200100001, 210100001, 220100001]

@@ -12,6 +12,7 @@ are committed by Spark: files of failed or repeated attempts are never referred
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -31,7 +32,7 @@ from blotter.llm.words import KEEP, LOWER, Words, blocks, words_of
 INDEX_SCHEMA = "doc_id bigint, shard int, file string, offset bigint, n_bytes bigint, first_token bigint, id_bytes int"
 RECORD_SCHEMA = "doc_id bigint, shard int, first_token bigint, tokens binary"
 READ_BYTES = 2 << 20
-CACHED_WORDS = 250_000  # about 45 MB in each Python worker
+CACHED_WORDS, CACHED_IDS = 1 << 20, 10  # 30 MB in each Python worker for a small vocabulary
 
 # Every tokenizer that splits at punctuation parts a letter from one of these marks behind it.
 _MARK = np.isin(np.arange(256), list(b".,!?;:#$%&*|"))
@@ -81,52 +82,86 @@ def _part_marks(words: Words) -> Words:
     return replace(words, starts=starts, ends=ends, text=np.searchsorted(words.text_starts, starts, side="right") - 1)
 
 
+class WordCache:
+    """Ids of words by 64-bit hash, in arrays of a fixed size. Each hash has one place, where a newer word
+    replaces the older one; words of more than ``CACHED_IDS`` ids are not kept."""
+
+    def __init__(self, dtype: np.dtype):
+        self.hashes = np.zeros(CACHED_WORDS, dtype=np.uint64)
+        self.sizes = np.zeros(CACHED_WORDS, dtype=np.uint8)
+        self.ids = np.zeros((CACHED_WORDS, CACHED_IDS), dtype=dtype)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash, and whether its word is there."""
+        places = (hashes % np.uint64(CACHED_WORDS)).astype(np.int64)
+        return places, self.hashes[places] == hashes
+
+    def read(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places, one after the other, and the number of each."""
+        sizes = self.sizes[places].astype(np.int64)
+        return self.ids[places][np.arange(CACHED_IDS) < sizes[:, None]], sizes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        fits = np.flatnonzero(sizes <= CACHED_IDS)
+        places, one = np.unique(self.places(hashes[fits])[0], return_index=True)
+        chosen = fits[one]
+        columns = np.arange(CACHED_IDS)
+        at = (np.cumsum(sizes) - sizes)[chosen, None] + columns
+        self.hashes[places], self.sizes[places] = hashes[chosen], sizes[chosen]
+        self.ids[places] = np.append(ids, ids.dtype.type(0))[np.minimum(at, len(ids))]
+
+
 class Encoder:
     """Texts to little-endian ids, with the ``tokenizers`` library.
 
-    With ``by_word``, which fits tokenizers that lower letters, drop white space and never join words, each
-    distinct word is encoded once per worker. Words are told apart by 64-bit hashes, and texts are put
+    With ``by_word``, which fits tokenizers that lower letters, drop white space and never join words, most
+    distinct words are encoded once per worker. Words are told apart by 64-bit hashes, and texts are put
     together from the words' ids in numpy.
     """
 
     def __init__(self, path: str, by_word: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = by_word
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[int, bytes] = {}
+        self.words = WordCache(self.dtype) if by_word else None
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        flat = np.fromiter(chain.from_iterable(ids), dtype=self.dtype).tobytes()
-        ends = np.cumsum([0, *map(len, ids)]) * self.dtype.itemsize
-        return [flat[a:b] for a, b in pairwise(ends.tolist())]
+    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the number of each."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), dtype=self.dtype), np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._library(texts)
-        # Texts that may hold a special token, such as <|end|>, are only split at white space.
-        special = any("<|" in t for t in texts)
-        words = words_of(texts, KEEP) if special else _part_marks(words_of(texts, LOWER))
-        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
+    def _distinct(self, words: Words, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words in any order, and where each word's begin and how many they are."""
+        places, known = self.words.places(hashes)
+        old, new = np.flatnonzero(known), np.flatnonzero(~known)
         raw = words.data.tobytes()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()  # frequent words are soon known again
-        new = [k for k, key in enumerate(keys) if key not in self.words]
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-        self.words.update(zip([keys[k] for k in new], self._library([raw[a:b].decode("utf-8", "replace") for a, b in spans])))
-        ids = [self.words[key] for key in keys]
-        flat = np.frombuffer(b"".join(ids), dtype=self.dtype)
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // self.dtype.itemsize
-        begins = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-        counts = sizes[which]
-        stops = np.cumsum(counts)
-        out = flat[np.repeat(begins[which] - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)].tobytes()
-        edges = np.concatenate(([0], stops))[words.first_words()] * self.dtype.itemsize
-        return [out[a:b] for a, b in pairwise(edges.tolist())]
+        kept = self.words.read(places[old])
+        made = self._library([raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        self.words.add(hashes[new], *made)
+        order, sizes = np.concatenate((old, new)), np.concatenate((kept[1], made[1]))
+        begins, counts = np.empty(len(hashes), dtype=np.int64), np.empty(len(hashes), dtype=np.int64)
+        begins[order], counts[order] = np.cumsum(sizes) - sizes, sizes
+        return np.concatenate((kept[0], made[0])), begins, counts
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.words is None:
+            out, sizes = self._library(texts)
+            edges = np.concatenate(([0], np.cumsum(sizes)))
+        else:
+            # Texts that may hold a special token, such as <|end|>, are only split at white space.
+            special = any("<|" in t for t in texts)
+            words = words_of(texts, KEEP) if special else _part_marks(words_of(texts, LOWER))
+            hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            ids, begins, sizes = self._distinct(words, hashes, first)
+            counts = sizes[which]
+            stops = np.cumsum(counts)
+            out = ids[np.repeat(begins[which] - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)]
+            edges = np.concatenate(([0], stops))[words.first_words()]
+        data = out.tobytes()
+        return [data[a:b] for a, b in pairwise((edges * self.dtype.itemsize).tolist())]
 
 
 def encoder(path: str, by_word: bool) -> Encoder:

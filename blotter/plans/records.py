@@ -167,9 +167,7 @@ def quality_report(spark: SparkSession, extracts: Mapping[str, DataFrame]) -> Da
     row_checks = tagged.groupBy("extract").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(report_timestamp("DATE_OCC").isNull()).alias("bad_date_occ"),
-        F.count_if(F.col("TIME_OCC").isNull() | (F.col("TIME_OCC") > 2359) | (F.col("TIME_OCC") % 100 > 59)).alias(
-            "bad_time_occ"
-        ),
+        F.count_if(~valid_hhmm("TIME_OCC")).alias("bad_time_occ"),
         F.count_if(~usable_point("LAT", "LON")).alias("bad_point"),
         F.count_if(F.col("VICT_AGE").isNull() | (F.col("VICT_AGE") <= 0)).alias("unknown_age"),
     )
@@ -290,7 +288,7 @@ CRIME_QUALITY_REPORT_SQL = f"""
 WITH e AS ({_EXTRACTS}),
 r AS (SELECT extract, count(*) AS n_rows,
              count(*) FILTER (WHERE try_strptime(DATE_OCC, '%Y %b %d %I:%M:%S %p') IS NULL) AS n_date,
-             count(*) FILTER (WHERE TIME_OCC IS NULL OR TIME_OCC > 2359 OR TIME_OCC % 100 > 59) AS n_time,
+             count(*) FILTER (WHERE TIME_OCC IS NULL OR TIME_OCC < 0 OR TIME_OCC > 2359 OR TIME_OCC % 100 > 59) AS n_time,
              count(*) FILTER (WHERE LAT IS NULL OR LON IS NULL OR isnan(LAT) OR isnan(LON) OR LAT = 0 OR LON = 0) AS n_point,
              count(*) FILTER (WHERE VICT_AGE IS NULL OR VICT_AGE <= 0) AS n_age
       FROM e GROUP BY 1),

@@ -5,9 +5,11 @@ from pathlib import Path
 
 from blotter.operators.kmeans import kmeans_from
 from blotter.operators.nearest import site_distances
-from blotter.plans import records
+from blotter.plans import calendar, employees, income, profiles, records, stations
 from blotter.sources.tables import CRIME_SCHEMA
-from tests.builders import crime_rows
+from tests.builders import (
+    BLOCK_SCHEMA, EMPLOYEE_SCHEMA, INCOME_SCHEMA, STATION_SCHEMA, block, crime_rows, write_crimes, write_table,
+)
 
 
 def crimes(spark, *rows):
@@ -64,3 +66,79 @@ def test_upsert_leaves_other_years_alone(spark, folder):
     ]
     records.upsert_reports(spark, path, change.repartition(3, "STATUS"))
     assert sorted(records.read_report_table(spark, path).collect()) == first
+
+
+def found(frame):
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def same(frame, *expected):
+    assert found(frame) == sorted(expected, key=repr)
+
+
+def test_quality_report_counts_each_defect(spark, folder):
+    bad = [{"DR_NO": k, "TIME_OCC": t} for k, t in enumerate((None, -5, 2400, 1160, 0, 2359))]
+    bad += [{"DR_NO": 9, "STATUS": s, "VICT_AGE": 0, "LAT": 0.0, "DATE_OCC": "2013 Feb 30 12:00:00 AM"} for s in "aab"]
+    write_crimes(spark, folder, bad)
+    counts = {"rows": 9, "repeated_rows": 1, "repeated_dr_no": 1, "bad_date_occ": 3, "bad_time_occ": 4, "bad_point": 3, "unknown_age": 3}
+    same(
+        records.crime_quality_report(spark, folder),
+        *(("crimes_2010_2019", check, n) for check, n in counts.items()), *(("crimes_2020_2025", check, 0) for check in counts),
+    )
+
+
+def test_calendar_jobs(spark, folder):
+    occurred = "{} Jan 01 12:00:00 AM".format
+    write_crimes(spark, folder, [
+        {"AREA": 1, "DATE_OCC": occurred(2020), "DATE_RPTD": "2020 Feb 02 12:00:00 AM", "STATUS": "AA"},
+        {"AREA": 1, "DATE_OCC": occurred(2020), "DATE_RPTD": "2019 Dec 31 12:00:00 AM", "STATUS": "JA"},
+        {"AREA": 1, "DATE_OCC": occurred(2020), "DATE_RPTD": None, "STATUS": None},
+        {"AREA": 2, "DATE_OCC": occurred(2020), "DATE_RPTD": "2020 Jan 31 12:00:00 AM", "STATUS": "aa"},
+    ], [{"AREA": a, "DATE_OCC": "N/A"} for a in (2, 3)])
+    same(calendar.report_delay_by_year(spark, folder), (2020, 3, 61 / 3, 32, 1))
+    same(
+        calendar.arrest_rate_by_area_year(spark, folder),
+        (1, 2020, 3, 2, 66.67), (2, 2020, 1, 0, 0.0), (2, None, 1, 0, 0.0), (3, None, 1, 0, 0.0),
+    )
+    same(calendar.area_rank_per_month(spark, folder), (2020, 1, 1, 3, 1), (2020, 1, 2, 1, 2), (None, None, 2, 1, 1), (None, None, 3, 1, 1))
+
+
+def test_profile_jobs(spark, folder):
+    write_crimes(spark, folder, [
+        {"MOCODES": "0344  0344 1822", "LOCATION": " 1  MAIN   ST ", "WEAPON_USED_CD": 400},
+        {"MOCODES": " 0344", "LOCATION": "1 MAIN ST"}, {"MOCODES": None, "LOCATION": "1 Main ST"}, {"MOCODES": "", "LOCATION": "1 Main ST"},
+    ])
+    same(profiles.mocode_frequency(spark, folder), ("0344", 2, 3), ("1822", 1, 1))
+    same(profiles.top_crime_locations(spark, folder), ("1 MAIN ST", 2, 1), ("1 Main ST", 2, 1))
+    same(profiles.weapon_share_by_crime_type(spark, folder), (510, 400, 1, 25.0), (510, None, 3, 75.0))
+
+
+def test_census_and_staff_jobs(spark, folder):
+    write_table(spark, folder, "census_blocks", [
+        block(1, "02134", 5), block(2, "02134", None), block(3, "90001", None, geometry=False), block(4, None, 0), ("Feature", None, None),
+    ], BLOCK_SCHEMA)
+    write_table(spark, folder, "income_by_zip", [(90001, "A", "$1")], INCOME_SCHEMA)
+    same(income.population_by_zip(spark, folder), ("02134", 2, 5, 0), ("90001", 1, None, 0))
+    same(
+        income.census_blocks_quality_report(spark, folder),
+        ("blocks", 5), ("null_zip", 2), ("null_population", 3), ("zero_population", 1), ("zip_without_income", 2), ("null_geometry", 2),
+    )
+    # Made-up staff: ties for second place, and a department without a number.
+    staff = [(1, "a", 900, 1), (2, "b", 800, 1), (3, "c", 800, 1), (4, "d", 700, 1), (5, "e", None, 1), (6, "f", 0, None)]
+    write_table(spark, folder, "employees", staff, EMPLOYEE_SCHEMA)
+    same(
+        employees.top_paid_per_department(spark, folder),
+        (1, 1, "a", 900, 1), (1, 2, "b", 800, 2), (1, 3, "c", 800, 2), (None, 6, "f", 0, 1),
+    )
+
+
+def test_station_jobs(spark, folder):
+    """Report 3 has two rows and belongs to the station of the nearer one; stations A and C share a place."""
+    sites = [(-118.25, 34.0, 3, "C", "x", 3), (-118.25, 34.0, 1, "A", "x", 1), (-118.25, 34.5, 2, "B", "y", None)]
+    write_table(spark, folder, "police_stations", sites, STATION_SCHEMA)
+    write_crimes(spark, folder, [
+        {"DR_NO": 1, "LAT": 34.0, "AREA": 1}, {"DR_NO": 2, "LAT": 34.5, "AREA": 1}, {"DR_NO": 3, "LAT": 34.125, "AREA": 1, "CRM_CD": 1},
+        {"DR_NO": 3, "LAT": 34.5, "AREA": 2, "CRM_CD": 2}, {"DR_NO": 4, "LAT": 34.2, "AREA": 1}, {"DR_NO": 5, "LAT": 0.0},
+    ])
+    same(stations.nearest_station_by_crime_type(spark, folder), ("A", 510, 2), ("B", 2, 1), ("B", 510, 1))
+    same(stations.station_area_mismatch(spark, folder), (1, 3, 1, 33.33), (2, 1, 1, 100.0))

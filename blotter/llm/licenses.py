@@ -1,7 +1,7 @@
 """Licence statements in texts, by ordered signature rules.
 
 Every licence has rules for the ways in which texts state it, from a full statement down to a bare
-name. A rule runs only where its keyword occurs. Where detections overlap, one that lies inside a
+name. A rule runs only where one of its keywords occurs. Where detections overlap, one that lies inside a
 detection of higher priority is dropped, so "GNU Lesser General Public License" is not also a GPL.
 """
 
@@ -21,78 +21,78 @@ from blotter.llm.words import ALNUM, blocks
 # Words that stand for a licence wherever they occur, whatever else is found there.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label: (keyword, name). Names are matched against lower-case words with single spaces between them.
+# label: (keywords, name). Every spelling of a name holds one of the keywords. Names are matched against lower-case words with single spaces between them.
 _VERSION = r"(?: v(?:ersion)? ?\d+| \d+)?(?: \d+)*(?: or later| only)?"
 NAMES = {
-    "0bsd": ("0bsd", r"0bsd|bsd zero clause"),
-    "afl": ("academic", r"academic free"),
-    "agpl": ("affero", r"(?:gnu )?affero general public"),
-    "apache": ("apache", r"apache(?: software)?"),
-    "apsl": ("apple", r"apple public source"),
-    "artistic": ("artistic", r"(?:perl )?artistic"),
-    "beerware": ("beer", r"beer ?ware"),
-    "blueoak": ("blue", r"blue oak model"),
-    "bsd": ("bsd", r"(?:(?:new|modified|simplified|original|revised|[234] clause) )*bsd(?: [234] clause)?"),
-    "bsl": ("boost", r"boost software"),
-    "busl": ("business", r"business source"),
-    "cc-by": ("cc", r"(?:cc|creative commons) (?:by|attribution)"),
-    "cc-by-nc": ("nc", r"(?:cc|creative commons) by nc"),
-    "cc-by-nc-nd": ("nc", r"(?:cc|creative commons) by nc nd"),
-    "cc-by-nc-sa": ("nc", r"(?:cc|creative commons) by nc sa"),
-    "cc-by-nd": ("nd", r"(?:cc|creative commons) by nd"),
-    "cc-by-sa": ("sa", r"(?:cc|creative commons) by sa"),
-    "cc-nc-long": ("noncommercial", r"(?:creative commons )?attribution non ?commercial(?: sharealike| share alike| no ?derivatives)?"),
-    "cc-sa-long": ("share", r"(?:creative commons )?attribution share ?alike"),
-    "cc0": ("cc0", r"(?:creative commons )?cc0(?: universal)?"),
-    "cddl": ("distribution", r"common development and distribution"),
-    "cecill": ("cecill", r"cecill(?: [bc])?"),
-    "cpal": ("attribution", r"common public attribution"),
-    "cpl": ("common", r"common public"),
-    "ecl": ("educational", r"educational community"),
-    "efl": ("eiffel", r"eiffel forum"),
-    "elastic": ("elastic", r"elastic"),
-    "epl": ("eclipse", r"eclipse public"),
-    "eupl": ("european", r"european union public"),
-    "gfdl": ("documentation", r"(?:gnu )?free documentation"),
-    "gpl": ("general", r"(?:gnu )?general public"),
-    "hpnd": ("historical", r"historical permission notice and disclaimer"),
-    "ijg": ("jpeg", r"independent jpeg group"),
-    "ipl": ("ibm", r"ibm public"),
-    "isc": ("isc", r"isc"),
-    "lgpl": ("general", r"(?:gnu )?(?:lesser|library) general public"),
-    "libpng": ("libpng", r"libpng"),
-    "lppl": ("latex", r"latex project public"),
-    "lpl": ("lucent", r"lucent public"),
-    "mit": ("mit", r"mit|expat|x11"),
-    "mpl": ("mozilla", r"mozilla public"),
-    "ms-pl": ("microsoft", r"microsoft public"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal"),
-    "mulan": ("mulan", r"mulan (?:permissive software|psl)"),
-    "ncsa": ("illinois", r"university of illinois ncsa(?: open source)?"),
-    "odbl": ("database", r"open (?:data commons )?(?:open )?database"),
-    "odc-by": ("commons", r"open data commons attribution"),
-    "ofl": ("font", r"(?:sil )?open font"),
-    "ogl": ("government", r"open government"),
-    "openssl": ("openssl", r"openssl"),
-    "osl": ("open", r"open software"),
-    "php": ("php", r"php"),
-    "polyform": ("polyform", r"polyform (?:noncommercial|small business|strict|shield)"),
-    "postgresql": ("postgresql", r"postgresql"),
-    "psf": ("python", r"python(?: software foundation)?"),
-    "qpl": ("q", r"q public"),
-    "rpl": ("reciprocal", r"reciprocal public"),
-    "ruby": ("ruby", r"ruby"),
-    "sspl": ("server", r"server side public"),
-    "sleepycat": ("sleepycat", r"sleepycat"),
-    "tcl": ("tcl", r"tcl(?: tk)?"),
-    "unicode": ("unicode", r"unicode"),
-    "unlicense": ("unlicense", r"unlicense"),
-    "upl": ("universal", r"universal permissive"),
-    "vim": ("vim", r"vim"),
-    "w3c": ("w3c", r"w3c(?: software(?: notice and)?)?"),
-    "wtfpl": ("what", r"do what the fuck you want to public"),
-    "zlib": ("zlib", r"zlib(?: libpng)?"),
-    "zpl": ("zope", r"zope public"),
+    "0bsd": (("0bsd", "zero clause"), r"0bsd|bsd zero clause"),
+    "afl": (("academic",), r"academic free"),
+    "agpl": (("affero",), r"(?:gnu )?affero general public"),
+    "apache": (("apache",), r"apache(?: software)?"),
+    "apsl": (("apple",), r"apple public source"),
+    "artistic": (("artistic",), r"(?:perl )?artistic"),
+    "beerware": (("beer",), r"beer ?ware"),
+    "blueoak": (("blue",), r"blue oak model"),
+    "bsd": (("bsd",), r"(?:(?:new|modified|simplified|original|revised|[234] clause) )*bsd(?: [234] clause)?"),
+    "bsl": (("boost",), r"boost software"),
+    "busl": (("business",), r"business source"),
+    "cc-by": (("cc", "creative"), r"(?:cc|creative commons) (?:by|attribution)"),
+    "cc-by-nc": (("nc",), r"(?:cc|creative commons) by nc"),
+    "cc-by-nc-nd": (("nc",), r"(?:cc|creative commons) by nc nd"),
+    "cc-by-nc-sa": (("nc",), r"(?:cc|creative commons) by nc sa"),
+    "cc-by-nd": (("nd",), r"(?:cc|creative commons) by nd"),
+    "cc-by-sa": (("sa",), r"(?:cc|creative commons) by sa"),
+    "cc-nc-long": (("noncommercial", "non commercial"), r"(?:creative commons )?attribution non ?commercial(?: sharealike| share alike| no ?derivatives)?"),
+    "cc-sa-long": (("share",), r"(?:creative commons )?attribution share ?alike"),
+    "cc0": (("cc0",), r"(?:creative commons )?cc0(?: universal)?"),
+    "cddl": (("distribution",), r"common development and distribution"),
+    "cecill": (("cecill",), r"cecill(?: [bc])?"),
+    "cpal": (("attribution",), r"common public attribution"),
+    "cpl": (("common",), r"common public"),
+    "ecl": (("educational",), r"educational community"),
+    "efl": (("eiffel",), r"eiffel forum"),
+    "elastic": (("elastic",), r"elastic"),
+    "epl": (("eclipse",), r"eclipse public"),
+    "eupl": (("european",), r"european union public"),
+    "gfdl": (("documentation",), r"(?:gnu )?free documentation"),
+    "gpl": (("general",), r"(?:gnu )?general public"),
+    "hpnd": (("historical",), r"historical permission notice and disclaimer"),
+    "ijg": (("jpeg",), r"independent jpeg group"),
+    "ipl": (("ibm",), r"ibm public"),
+    "isc": (("isc",), r"isc"),
+    "lgpl": (("general",), r"(?:gnu )?(?:lesser|library) general public"),
+    "libpng": (("libpng",), r"libpng"),
+    "lppl": (("latex",), r"latex project public"),
+    "lpl": (("lucent",), r"lucent public"),
+    "mit": (("mit", "expat", "x11"), r"mit|expat|x11"),
+    "mpl": (("mozilla",), r"mozilla public"),
+    "ms-pl": (("microsoft",), r"microsoft public"),
+    "ms-rl": (("microsoft",), r"microsoft reciprocal"),
+    "mulan": (("mulan",), r"mulan (?:permissive software|psl)"),
+    "ncsa": (("illinois",), r"university of illinois ncsa(?: open source)?"),
+    "odbl": (("database",), r"open (?:data commons )?(?:open )?database"),
+    "odc-by": (("commons",), r"open data commons attribution"),
+    "ofl": (("font",), r"(?:sil )?open font"),
+    "ogl": (("government",), r"open government"),
+    "openssl": (("openssl",), r"openssl"),
+    "osl": (("open",), r"open software"),
+    "php": (("php",), r"php"),
+    "polyform": (("polyform",), r"polyform (?:noncommercial|small business|strict|shield)"),
+    "postgresql": (("postgresql",), r"postgresql"),
+    "psf": (("python",), r"python(?: software foundation)?"),
+    "qpl": (("q",), r"q public"),
+    "rpl": (("reciprocal",), r"reciprocal public"),
+    "ruby": (("ruby",), r"ruby"),
+    "sspl": (("server",), r"server side public"),
+    "sleepycat": (("sleepycat",), r"sleepycat"),
+    "tcl": (("tcl",), r"tcl(?: tk)?"),
+    "unicode": (("unicode",), r"unicode"),
+    "unlicense": (("unlicense",), r"unlicense"),
+    "upl": (("universal",), r"universal permissive"),
+    "vim": (("vim",), r"vim"),
+    "w3c": (("w3c",), r"w3c(?: software(?: notice and)?)?"),
+    "wtfpl": (("what",), r"do what the fuck you want to public"),
+    "zlib": (("zlib",), r"zlib(?: libpng)?"),
+    "zpl": (("zope",), r"zope public"),
 }
 # Ways to state a licence, most telling first: priority, confidence, pattern around the name.
 FORMS = (
@@ -110,7 +110,7 @@ REPORT = "n_words bigint, phrases array<struct<label:string, word:bigint>>, dete
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     priority: int
     score: float
     pattern: re.Pattern
@@ -120,9 +120,9 @@ class Rule:
 def rules() -> tuple[Rule, ...]:
     """Every licence in every form, highest priority first."""
     return tuple(
-        Rule(label, keyword, priority, score, re.compile(rf"(?<![^ ])(?:{form.format(name=name, version=_VERSION)})(?![^ ])"))
+        Rule(label, keywords, priority, score, re.compile(rf"(?<![^ ])(?:{form.format(name=name, version=_VERSION)})(?![^ ])"))
         for priority, score, form in FORMS
-        for label, (keyword, name) in NAMES.items()
+        for label, (keywords, name) in NAMES.items()
     )
 
 
@@ -132,7 +132,7 @@ def detect(text: str) -> list[tuple[int, int, str, float]]:
     found = [
         (-rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.score)
         for rule in rules()
-        if rule.keyword in text
+        if any(word in text for word in rule.keywords)
         for m in rule.pattern.finditer(text)
     ]
     kept: list[tuple[int, int, str, float]] = []

@@ -69,6 +69,12 @@ def test_licenses(docs):
         assert 0 <= r["score"] <= 1 and (r["score"] > 0 or not r["labels"])
 
 
+def test_every_spelling_of_a_licence_is_found_alone():
+    for label, (_, name) in licenses.NAMES.items():
+        for spelling in plain.spellings(name):
+            assert label in {found for *_, found, _ in licenses.detect(f"{spelling} license")}, spelling
+
+
 def test_secrets(docs):
     found = by_id(secrets.secret_report(docs))
     for d, text in texts(docs).items():

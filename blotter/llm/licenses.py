@@ -1,13 +1,14 @@
 """Licence statements in texts, by ordered signature rules.
 
-Every licence has rules for the ways in which texts state it, from a full statement down to a bare
-name. A rule runs only where one of its keywords occurs. Where detections overlap, one that lies inside a
+Every licence has rules for the ways in which texts state it, from an SPDX tag down to a bare name, and
+many have one for a sentence of their own text. A rule runs only where one of its keywords occurs. Where detections overlap, one that lies inside a
 detection of higher priority is dropped, so "GNU Lesser General Public License" is not also a GPL.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,7 +23,7 @@ from blotter.llm.words import ALNUM, blocks
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # label: (keywords, name). Every spelling of a name holds one of the keywords. Names are matched against lower-case words with single spaces between them.
-_VERSION = r"(?: v(?:ersion)? ?\d+| \d+)?(?: \d+)*(?: or later| only)?"
+_VERSION = r"(?: ?v(?:ersion)? ?\d+| ?\d+)?(?: \d+)*(?: or (?:later|newer)| only)?(?: international| unported| generic)?"
 NAMES = {
     "0bsd": (("0bsd", "zero clause"), r"0bsd|bsd zero clause"),
     "afl": (("academic",), r"academic free"),
@@ -94,15 +95,90 @@ NAMES = {
     "zlib": (("zlib",), r"zlib(?: libpng)?"),
     "zpl": (("zope",), r"zope public"),
 }
+# SPDX identifiers and common abbreviations, where they differ from the names. They are too short to
+# stand for a licence after "by", as in "published by".
+SHORT_NAMES = {
+    "afl": "afl",
+    "agpl": "(?:gnu )?agpl",
+    "apache": "asl",
+    "apsl": "apsl",
+    "blueoak": "blueoak",
+    "bsl": "bsl 1 0",
+    "busl": "busl|bsl 1 1",
+    "cddl": "cddl",
+    "cpal": "cpal",
+    "cpl": "cpl",
+    "ecl": "ecl",
+    "efl": "efl",
+    "epl": "epl",
+    "eupl": "eupl",
+    "gfdl": "(?:gnu )?(?:gfdl|fdl)",
+    "gpl": "(?:gnu )?gpl",
+    "hpnd": "hpnd",
+    "ijg": "ijg",
+    "ipl": "ipl",
+    "lgpl": "(?:gnu )?lgpl",
+    "lppl": "lppl",
+    "lpl": "lpl",
+    "mpl": "mpl",
+    "ms-pl": "ms pl",
+    "ms-rl": "ms rl",
+    "mulan": "mulanpsl",
+    "ncsa": "ncsa",
+    "odbl": "odbl",
+    "odc-by": "odc by",
+    "ofl": "ofl",
+    "ogl": "ogl(?: uk)?",
+    "osl": "osl",
+    "psf": "psf",
+    "qpl": "qpl",
+    "rpl": "rpl",
+    "sspl": "sspl",
+    "upl": "upl",
+    "wtfpl": "wtfpl",
+    "zpl": "zpl",
+}
+# Sentences that only the licence's own text has. Of two that start alike, the longer one counts.
+_TO_ANYONE = "permission is hereby granted free of charge"
+_TO_USE = "permission to use copy modify (?:and )?(?:or )?distribute (?:and sell )?this software"
+GRANTS = {
+    "mit": _TO_ANYONE,
+    "bsl": f"{_TO_ANYONE} to any person or organization obtaining a copy of the software",
+    "ncsa": f"{_TO_ANYONE} to any person obtaining a copy of this software and associated documentation files the software to deal with",
+    "ofl": f"{_TO_ANYONE} to any person obtaining a copy of the font software",
+    "unicode": f"{_TO_ANYONE} to any person obtaining a copy of (?:the unicode )?data files",
+    "upl": "permission is hereby granted to any person obtaining a copy of this software associated documentation and or data",
+    "bsd": "redistribution and use in source and binary forms",
+    "isc": f"{_TO_USE} for any purpose with or without fee is hereby granted",
+    "0bsd": f"{_TO_USE} for any purpose with or without fee is hereby granted the software is provided",
+    "hpnd": f"{_TO_USE} and its documentation for any purpose (?:and without fee is hereby granted|is hereby granted without fee)",
+    "postgresql": f"{_TO_USE} and its documentation for any purpose without fee and without a written agreement is hereby granted",
+    "zlib": "permission is granted to anyone to use this software for any purpose including commercial applications",
+    "unlicense": "free and unencumbered software released into the public domain",
+    "cc0": "to the extent possible under law .{1,200}? (?:has|have) waived all copyright",
+    "beerware": "you can do whatever you want with this stuff",
+    "wtfpl": "you just do what the fuck you want to",
+}
 # Ways to state a licence, most telling first: priority, confidence, pattern around the name.
+_TERMS = r"(?:the |an? )?(?:terms of )?(?:the )?"
+_OFFERED = r"(?:licen[cs]ed|released|distributed|available|published|provided)"
 FORMS = (
-    (4, 1.0, r"spdx license identifier (?:{name}){version}"),
-    (3, 0.9, r"(?:licen[cs]ed|released|distributed|available|published|provided) (?:under|by) (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?{version}"),
-    (2, 0.8, r"(?:subject to|governed by|see|terms of|according to) (?:the )?(?:{name}) licen[cs]e{version}"),
-    (1, 0.6, r"(?:{name}) licen[cs]e{version}"),
+    (3, 0.9, rf"{_OFFERED} under {_TERMS}(?:{{any}}){{version}}(?: licen[cs]es?{{version}})?"),
+    (3, 0.9, rf"{_OFFERED} by {_TERMS}(?:{{name}}){{version}}(?: licen[cs]es?{{version}})?"),
+    (2, 0.8, r"(?:subject to|governed by|see|terms of|according to) (?:the )?(?:{any}){version} licen[cs]es?{version}"),
+    (1, 0.6, r"(?:{any}){version} licen[cs]es?{version}"),
 )
+GRANT_PRIORITY, GRANT_SCORE = 3, 0.9
+# A tag is followed by identifiers joined by "and" or "or", each with exceptions perhaps.
+_TAG = re.compile(r"(?<![^ ])spdx license identifier ")
+_NEXT = re.compile(r"(?: with (?:[^ ]+ ){1,6}?(?:exception|note)(?: \d+)*)? (?:and|or) ")
+TAG_PRIORITY, TAG_SCORE = 4, 1.0
 # Nothing is detected in a text without one of these.
-GATES = (b"licen", b"released under", b"distributed under", b"available under", b"published under", b"provided under")
+GATES = (
+    b"licen", b"released under", b"distributed under", b"available under", b"published under", b"provided under",
+    b"hereby granted", b"redistribution and use in source", b"permission is granted to anyone", b"unencumbered software",
+    b"extent possible under law", b"want with this stuff", b"just do what the fuck",
+)
 
 REPORT = "n_words bigint, phrases array<struct<label:string, word:bigint>>, detections array<struct<label:string, word:bigint, score:double>>"
 
@@ -116,14 +192,50 @@ class Rule:
     pattern: re.Pattern
 
 
+def _pattern(body: str) -> re.Pattern:
+    return re.compile(rf"(?<![^ ])(?:{body})(?![^ ])")
+
+
+def _any_name(label: str) -> str:
+    return "|".join((NAMES[label][1], *([SHORT_NAMES[label]] if label in SHORT_NAMES else [])))
+
+
+def _keywords(label: str) -> tuple[str, ...]:
+    """Each spelling of the licence holds one of these, which leave out optional parts."""
+    short = re.sub(r"\(\?:[^()]*\)\?", "", SHORT_NAMES.get(label, ""))
+    return (*NAMES[label][0], *re.findall(r"[a-z][a-z0-9 ]+", short))
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
-    """Every licence in every form, highest priority first."""
-    return tuple(
-        Rule(label, keywords, priority, score, re.compile(rf"(?<![^ ])(?:{form.format(name=name, version=_VERSION)})(?![^ ])"))
+    """Every licence in every form, and the sentences of the licence texts."""
+    stated = [
+        Rule(label, _keywords(label), priority, score, _pattern(form.format(name=NAMES[label][1], any=_any_name(label), version=_VERSION)))
         for priority, score, form in FORMS
-        for label, (keywords, name) in NAMES.items()
-    )
+        for label in NAMES
+    ]
+    return (*stated, *(Rule(label, ("",), GRANT_PRIORITY, GRANT_SCORE, _pattern(text)) for label, text in GRANTS.items()))
+
+
+@cache
+def identifiers() -> tuple[tuple[str, re.Pattern], ...]:
+    return tuple((label, _pattern(f"(?:{_any_name(label)}){_VERSION}")) for label in NAMES)
+
+
+def tagged(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, label) of every licence that an SPDX tag names."""
+    for tag in _TAG.finditer(text):
+        start, at = tag.start(), tag.end()
+        while True:
+            named = [(m.end(), label) for label, pattern in identifiers() if (m := pattern.match(text, at))]
+            if not named:
+                break
+            end, label = max(named)
+            yield start, end, label
+            more = _NEXT.match(text, end)
+            if not more:
+                break
+            start = at = more.end()
 
 
 def detect(text: str) -> list[tuple[int, int, str, float]]:
@@ -135,6 +247,7 @@ def detect(text: str) -> list[tuple[int, int, str, float]]:
         if any(word in text for word in rule.keywords)
         for m in rule.pattern.finditer(text)
     ]
+    found += [(-TAG_PRIORITY, start - end, start, end, label, TAG_SCORE) for start, end, label in tagged(text)]
     kept: list[tuple[int, int, str, float]] = []
     for _, _, start, end, label, score in sorted(found):
         if not any(a <= start and end <= b for a, b, *_ in kept):
@@ -146,9 +259,10 @@ def _scan(text: str) -> dict:
     data = text.encode("utf-8", "surrogatepass").translate(ALNUM)
     words = data.split(b" ")
     words = [w for w in words if w]
+    data = b" ".join(words)  # a statement may be broken into lines
     if not any(gate in data for gate in GATES):
         return {"n_words": len(words), "phrases": [], "detections": []}
-    plain = b" ".join(words).decode("utf-8", "surrogatepass")
+    plain = data.decode("utf-8", "surrogatepass")
     word = lambda at: plain.count(" ", 0, at)
     phrases = [
         {"label": label, "word": word(m.start())}

@@ -70,11 +70,36 @@ def test_licenses(docs):
 
 
 def test_every_spelling_of_a_licence_is_found_alone():
-    for label, (_, name) in licenses.NAMES.items():
+    names = [(label, name) for label, (_, name) in licenses.NAMES.items()]
+    for label, name in (*names, *licenses.SHORT_NAMES.items()):
         for spelling in plain.spellings(name):
             assert label in {found for *_, found, _ in licenses.detect(f"{spelling} license")}, spelling
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("// SPDX-License-Identifier: GPL-2.0-only", "gpl"), ("SPDX-License-Identifier: LGPL-2.1-or-later", "lgpl"),
+    ("SPDX-License-Identifier: AGPL-3.0", "agpl"), ("SPDX-License-Identifier: MPL-2.0", "mpl"),
+    ("SPDX-License-Identifier: EPL-2.0 OR BSD-3-Clause", "bsd epl"), ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "cc-by-nc-sa"),
+    ("SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) OR MIT)", "gpl mit"),
+    ("licensed under GPLv3", "gpl"), ("Released\n# under the LGPLv2.1+", "lgpl"), ("the Apache 2.0 License", "apache"),
+    ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("Permission is hereby\n * granted, free of charge, to any person obtaining a copy", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "bsl"),
+    ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("dual licensed under the MIT and GPL licenses", "gpl mit"),
+    ("published by EPL fans", ""), ("redistribution of income", ""),
+])
+def test_usual_licence_statements(text, labels):
+    assert sorted({d["label"] for d in licenses._scan(text)["detections"]}) == labels.split()
+
+
+def test_every_licence_sentence_passes_the_gate():
+    for label, sentence in licenses.GRANTS.items():
+        for spelling in plain.spellings(sentence.replace(".{1,200}?", "the author")):
+            assert label in {d["label"] for d in licenses._scan(spelling)["detections"]}, spelling
+
+
 def test_secrets(docs):
     found = by_id(secrets.secret_report(docs))
     for d, text in texts(docs).items():

@@ -37,6 +37,11 @@ _NUMBERS = (
 _FOUND_NUMBERS = re.compile(_NUMBERS)
 _FOUND_ALL = re.compile(f"{_EMAIL}|{_NUMBERS}")  # much slower, and few texts hold an @
 _DIGIT = re.compile(r"\d")
+# How card numbers are written, and which numbers issuers give out. Both tell a card from its neighbours.
+_CARD_SHAPES = tuple(re.compile(shape + r"(?!\d)") for shape in (
+    r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -]?)\d{6}\1\d{4,5}", r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}",
+))
+_ISSUED = re.compile(r"4\d{12}(?:\d{3}){0,2}|(?:5[1-5]|2[2-7]|35)\d{14}|3[47]\d{13}|3[0689]\d{12}|6\d{15,18}")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str, invert: bool = False) -> int:
@@ -74,9 +79,40 @@ def _digits(value: str, key: bytes, kind: str, invert: bool) -> str:
     return _refill(value, f"{permute(int(digits), 10 ** len(digits), key, f'{kind}{len(digits)}', invert):0{len(digits)}d}")
 
 
+def _valid_card(digits: str) -> bool:
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
+def _issued_card(text: str, start: int) -> int | None:
+    """The end of the card number that starts here, if it is written and numbered as issuers do."""
+    for shape in _CARD_SHAPES:
+        if m := shape.match(text, start):
+            digits = re.sub(r"\D", "", m[0])
+            if _ISSUED.fullmatch(digits) and _valid_card(digits):
+                return m.end()
+    return None
+
+
+def _card_end(text: str, start: int, end: int, rest: bool) -> int | None:
+    """The end of the card number that starts here, among digits that may go on with other numbers.
+
+    Any valid number counts if no issued one starts within it. In the rest of a stretch that failed
+    (``rest``) only unbroken ones do: among the many ways to cut a row of numbers some are valid by chance.
+    """
+    if issued := _issued_card(text, start):
+        return issued
+    ends = [m.end() for shape in _CARD_SHAPES if (m := shape.match(text, start))]
+    for stop in (end, *ends):
+        value = text[start:stop]
+        if (value.isdigit() or not rest) and _valid_card(re.sub(r"\D", "", value)):
+            inside = (start + m.start() for m in re.finditer(r"(?<=\D)\d", value))
+            return None if any(_issued_card(text, k) for k in inside) else stop
+    return None
+
+
 def _card(value: str, key: bytes, invert: bool) -> str | None:
     digits = re.sub(r"\D", "", value)
-    if _check_digit(digits[:-1]) != digits[-1]:
+    if not _valid_card(digits):
         return None
     body = _digits(digits[:-1], key, "card", invert)
     return _refill(value, body + _check_digit(body))
@@ -143,14 +179,19 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[dict]]:
     parts, spans, at, size = [], [], 0, 0
     if "@" not in text and not _DIGIT.search(text):
         return text, spans
-    for m in (_FOUND_ALL if "@" in text else _FOUND_NUMBERS).finditer(text):
-        new = pseudonym(m.lastgroup, m[0], key)
-        if new is None:
+    search, begin, failed = (_FOUND_ALL if "@" in text else _FOUND_NUMBERS).search, 0, 0
+    while m := search(text, begin):
+        kind, start, end = m.lastgroup, m.start(), m.end()
+        if kind == "card":
+            end = _card_end(text, start, end, rest=start < failed)
+        new = pseudonym(kind, text[start:end], key) if end else None
+        if new is None:  # another value may start within this one
+            begin, failed = start + 1, max(failed, m.end())
             continue
-        parts += (text[at : m.start()], new)
-        size += m.start() - at
-        spans.append({"kind": m.lastgroup, "start": size, "end": size + len(new)})
-        size, at = size + len(new), m.end()
+        parts += (text[at:start], new)
+        size += start - at
+        spans.append({"kind": kind, "start": size, "end": size + len(new)})
+        size, at, begin = size + len(new), end, end
     return "".join((*parts, text[at:])), spans
 
 

@@ -182,6 +182,17 @@ def test_permutation_covers_its_range():
     assert sorted(pseudonyms.permute(k, 97, b"k", "t") for k in range(97)) == list(range(97))
 
 
+@pytest.mark.parametrize("before, value, after", [  # invented personal data
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"), ("12 ", "4111 1111 1111 1111", ""),
+    ("12 34 ", "4111-1111-1111-1111", " 9"), ("2027 ", "4111 1111 1111 1111", " 2027"), ("7 ", "3782 822463 10005", " 12/27"),
+    ("7 ", "4111111111111111", " 1227 123"), ("5 ", "123-45-6789", " 12 3456 78"),
+])
+def test_values_beside_other_numbers_are_found(before, value, after):
+    kind = "ssn" if len(value) == 11 else "card"
+    new = pseudonyms.pseudonym(kind, value, b"k")
+    assert pseudonyms.pseudonymize_text(before + value + after, b"k")[0] == before + new + after
+
+
 def test_invalid_numbers_stay():
     text = "4111111111111112 2020-02-30 999.1.1.1 000-12-1234"
     assert pseudonyms.pseudonymize_text(text, b"k") == (text, [])

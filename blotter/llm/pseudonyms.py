@@ -9,8 +9,9 @@ whoever holds the key can invert it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from datetime import date, timedelta
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -37,6 +38,13 @@ _NUMBERS = (
 _FOUND_NUMBERS = re.compile(_NUMBERS)
 _FOUND_ALL = re.compile(f"{_EMAIL}|{_NUMBERS}")  # much slower, and few texts hold an @
 _DIGIT = re.compile(r"\d")
+# Digits after the country code, for countries where all numbers (or all but a few old ones) have as many.
+PHONE_DIGITS = {
+    "1": 10, "7": 10, "20": 10, "27": 9, "30": 10, "31": 9, "33": 9, "34": 9, "40": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9,
+    "51": 9, "52": 10, "56": 9, "57": 10, "61": 9, "63": 10, "65": 8, "66": 9, "84": 9, "86": 11, "90": 10, "91": 10, "92": 10,
+    "351": 9, "353": 9, "357": 8, "380": 9, "420": 9, "421": 9, "852": 8, "966": 9, "971": 9, "972": 9,
+}
+MOST_PHONE_DIGITS = 15  # with the country code, in any country
 # How card numbers are written, and which numbers issuers give out. Both tell a card from its neighbours.
 _CARD_SHAPES = tuple(re.compile(shape + r"(?!\d)") for shape in (
     r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -]?)\d{6}\1\d{4,5}", r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}",
@@ -79,6 +87,20 @@ def _digits(value: str, key: bytes, kind: str, invert: bool) -> str:
     return _refill(value, f"{permute(int(digits), 10 ** len(digits), key, f'{kind}{len(digits)}', invert):0{len(digits)}d}")
 
 
+def _phone_end(value: str) -> int:
+    """Where a phone number ends whose last groups may belong to numbers behind it."""
+    if value[0] != "+":
+        return len(value)
+    digits = re.sub(r"\D", "", value)
+    code = next((digits[:k] for k in (1, 2, 3) if digits[:k] in PHONE_DIGITS), None)
+    ends = {len(re.findall(r"\d", value[: m.end()])): m.end() for m in re.finditer(r"\d+", value)}
+    if code:
+        wanted = len(code) + PHONE_DIGITS[code] + ("(0)" in value)  # a zero that is only dialled within the country
+        if wanted in ends:
+            return ends[wanted]
+    return max((end for count, end in ends.items() if count <= MOST_PHONE_DIGITS), default=len(value))
+
+
 def _valid_card(digits: str) -> bool:
     return _check_digit(digits[:-1]) == digits[-1]
 
@@ -126,18 +148,28 @@ def _ip(value: str, key: bytes, invert: bool) -> str | None:
     return ".".join(map(str, moved.to_bytes(4)))
 
 
+@cache
+def _days(month_first: bool) -> tuple[date, ...]:
+    """All days, or those that can only be read month first when written so: beyond the 12th."""
+    every = (FIRST_DAY + timedelta(k) for k in range((LAST_DAY - FIRST_DAY).days + 1))
+    return tuple(day for day in every if not month_first or day.day > 12)
+
+
 def _date(value: str, key: bytes, invert: bool) -> str | None:
+    """Slashed dates are read day first, or month first where that is the only way."""
     year_first = value[4] == "-"
-    order = (value[:4], value[5:7], value[8:]) if year_first else (value[6:], value[3:5], value[:2])
+    month_first = value[2] == value[5] == "/" and int(value[3:5]) > 12
+    first, second = (value[3:5], value[:2]) if month_first else (value[:2], value[3:5])
+    order = (value[:4], value[5:7], value[8:]) if year_first else (value[6:], second, first)
     try:
         day = date(*map(int, order))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    span = (LAST_DAY - FIRST_DAY).days + 1
-    moved = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, span, key, "date", invert))
-    return moved.isoformat() if year_first else _refill(value, moved.strftime("%d%m%Y"))
+    days = _days(month_first)
+    moved = days[permute(bisect_left(days, day), len(days), key, "month first" if month_first else "date", invert)]
+    return moved.isoformat() if year_first else _refill(value, moved.strftime("%m%d%Y" if month_first else "%d%m%Y"))
 
 
 def _ssn(value: str, key: bytes, invert: bool) -> str | None:
@@ -184,6 +216,8 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[dict]]:
         kind, start, end = m.lastgroup, m.start(), m.end()
         if kind == "card":
             end = _card_end(text, start, end, rest=start < failed)
+        elif kind == "phone":
+            end = start + _phone_end(m[0])
         new = pseudonym(kind, text[start:end], key) if end else None
         if new is None:  # another value may start within this one
             begin, failed = start + 1, max(failed, m.end())

@@ -164,7 +164,7 @@ def test_pseudonyms(docs):
 
 VALUES = [  # invented personal data
     ("card", "4111 1111 1111 1111"), ("card", "4111111111111111"), ("phone", "+1 (017) 555-7713"), ("ip", "10.2.3.4"),
-    ("date", "2020-02-29"), ("date", "29.02.2020"), ("ssn", "123-45-6789"), ("email", "Jo.34@mail.example.com"),
+    ("date", "2020-02-29"), ("date", "29.02.2020"), ("date", "12/25/1980"), ("date", "25/12/1980"), ("ssn", "123-45-6789"), ("email", "Jo.34@mail.example.com"),
 ]
 
 
@@ -193,8 +193,16 @@ def test_values_beside_other_numbers_are_found(before, value, after):
     assert pseudonyms.pseudonymize_text(before + value + after, b"k")[0] == before + new + after
 
 
+@pytest.mark.parametrize("value, after", [  # invented phone numbers
+    ("+1 (136) 555-7479", " 20 people"), ("+1 136 555 7479", " 4111"), ("+44 (0)20 7946 0958", " 20"), ("+30 210 555 7479", " 12 34"),
+])
+def test_phone_numbers_end_before_other_numbers(value, after):
+    new = pseudonyms.pseudonym("phone", value, b"k")
+    assert pseudonyms.pseudonymize_text(value + after, b"k")[0] == new + after
+
+
 def test_invalid_numbers_stay():
-    text = "4111111111111112 2020-02-30 999.1.1.1 000-12-1234"
+    text = "4111111111111112 2020-02-30 999.1.1.1 000-12-1234 13/13/1980 25.13.1980 02/30/1980"
     assert pseudonyms.pseudonymize_text(text, b"k") == (text, [])
 
 

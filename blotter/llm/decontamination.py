@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from blotter.llm.row_numbers import with_row_numbers
 from blotter.llm.words import ALNUM, blocks, shingle_hashes, words_of
 
 WINDOW = 10
@@ -152,10 +153,11 @@ def benchmark_hits(
     )
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, folder: str, doc_id: str = "doc_id", **names) -> DataFrame:
-    """The documents without any item window, with all their columns. Rows with a null id are kept:
-    they cannot be told apart."""
-    hits = benchmark_hits(docs, items, folder, doc_id=doc_id, **names).filter("n_hit > 0")
-    hits.select(F.col("doc_id").alias("_hit")).distinct().write.parquet(f"{folder}/contaminated")
-    bad = docs.sparkSession.read.parquet(f"{folder}/contaminated")
-    return docs.join(bad, docs[doc_id] == bad["_hit"], "left_anti")
+def remove_contaminated(docs: DataFrame, items: DataFrame, folder: str, stored: bool = False, **names) -> DataFrame:
+    """The documents without any item window, with all their columns. Every row is judged by its own text,
+    whatever its id. ``folder`` (new, on shared storage) holds working tables, and a copy of the documents unless
+    they are ``stored`` in Parquet files and passed as read."""
+    numbered, row = with_row_numbers(docs, f"{folder}/input", stored)
+    hits = benchmark_hits(numbered, items, folder, **names | {"doc_id": row}).filter("n_hit > 0")
+    hits.select(F.col("doc_id").alias(row)).write.parquet(f"{folder}/contaminated")
+    return numbered.join(docs.sparkSession.read.parquet(f"{folder}/contaminated"), row, "left_anti").drop(row)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from blotter.llm.row_numbers import with_row_numbers
 from blotter.llm.words import LOWER, Words, blocks, mix, shingle_hashes, words_of
 from blotter.operators.components import connected_components
 
@@ -238,9 +239,16 @@ def _rest(large: DataFrame, texts: DataFrame, links: DataFrame, n: int, percent:
     return large.sparkSession.read.parquet(f"{folder}/more-links")
 
 
-def drop_near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents that are kept, with all their columns: one of each group."""
-    found = near_duplicates(docs, folder, doc_id=doc_id, **options)
-    found.filter("not kept").select(F.col("doc_id").alias("_copy")).distinct().write.parquet(f"{folder}/dropped")
-    copies = docs.sparkSession.read.parquet(f"{folder}/dropped")
-    return docs.join(copies, docs[doc_id] == copies["_copy"], "left_anti")
+def drop_near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", stored: bool = False, **options) -> DataFrame:
+    """The documents that are kept, with all their columns: the one with the smallest id of each group.
+
+    Every row is a document, also one without an id or with another's. ``folder`` (new, on shared storage)
+    holds working tables, and a copy of the documents unless they are ``stored`` in Parquet files and passed as read.
+    """
+    numbered, row = with_row_numbers(docs, f"{folder}/input", stored)
+    found = near_duplicates(numbered, folder, doc_id=row, **options).select(F.col("doc_id").alias("row"), "component_id")
+    ids = numbered.select(F.col(row).alias("row"), F.col(doc_id).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"]
+    kept = found.join(ids, "row").groupBy("component_id").agg(first.alias("row"))
+    found.join(kept, "row", "left_anti").select(F.col("row").alias(row)).write.parquet(f"{folder}/dropped")
+    return numbered.join(docs.sparkSession.read.parquet(f"{folder}/dropped"), row, "left_anti").drop(row)

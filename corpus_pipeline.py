@@ -1,7 +1,7 @@
 """From raw documents to training tokens.
 
-Each stage takes the session, the documents that its predecessor kept, and the folder of the stored
-tables. All but the last return documents with all their columns; ``run`` stores every stage's result
+Each stage takes the session, the documents that its predecessor kept, as read from Parquet files, and the
+folder of the stored tables. All but the last return documents with all their columns; ``run`` stores every stage's result
 before the next one reads it, so that a lost executor costs one stage at most.
 """
 
@@ -28,13 +28,13 @@ def quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies (five-word shingles, similarity 0.8)."""
     ship_package(spark)
-    return drop_near_duplicates(docs, new_work_dir(spark, "duplicates"))
+    return drop_near_duplicates(docs, new_work_dir(spark, "duplicates"), stored=True)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = queries.read_table(spark, base, "benchmark")
-    return remove_contaminated(docs, items, new_work_dir(spark, "benchmark"))
+    return remove_contaminated(docs, items, new_work_dir(spark, "benchmark"), stored=True)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -264,6 +264,23 @@ def test_contaminated_documents_are_removed(spark, work):
     assert {r["doc_id"] for r in left.collect()} == {d for d, t in texts(docs).items() if not plain.leaks(t, plain.BENCHMARK)[1]}
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_rows_without_an_id_of_their_own_are_filtered(spark, work, stored):
+    other, leak = plain.PROSE[::-1], plain.BENCHMARK[0][1]
+    rows = [(None, plain.PROSE), (None, plain.PROSE), (7, plain.PROSE), (3, other), (3, other), (3, leak), (None, leak), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    if stored:
+        docs.repartition(3).write.parquet(f"{work}-docs")
+        docs = spark.read.parquet(f"{work}-docs")
+    single = near_duplicates.drop_near_duplicates(docs, work, stored=stored)
+    assert single.columns == docs.columns
+    expected = [(7, plain.PROSE), (3, other), (3, leak), (None, "alone")]
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(expected, key=str)
+    items = spark.createDataFrame(plain.BENCHMARK, "item_id int, text string")
+    clean = decontamination.remove_contaminated(docs, items, f"{work}-items", stored=stored)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted((r for r in rows if r[1] != leak), key=str)
+
+
 def test_quality_model_on_held_out_rows(spark):
     base = data("sf0.01")
     scored = queries.quality_scores(spark, base)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions.geo import planar_distance
 
@@ -105,10 +106,9 @@ def nearest_site_per_key(
     rows = sites.select(sx, sy, label, *site_extra).limit(MAX_LITERAL_SITES + 1).collect()
     if len(rows) > MAX_LITERAL_SITES:
         return _nearest_by_grid(points, sites, keys, px, py, sx, sy, label, site_extra, point_extra)
-    if rows:
-        site = least_of(_literal_candidates(rows, px, py, sx, sy, label, site_extra))
-    else:
-        site = F.lit(None).cast(f"struct<{', '.join(f'{c}:string' for c in ('distance', 'label', *site_extra))}>")
+    types = {"distance": T.DoubleType(), "label": sites.schema[label].dataType, **{c: sites.schema[c].dataType for c in site_extra}}
+    site = least_of(_literal_candidates(rows, px, py, sx, sy, label, site_extra)) if rows else F.lit(None)
+    site = site.cast(T.StructType([T.StructField(c, t) for c, t in types.items()]))
     best = F.struct("_n.distance", "_n.label", *[f"_n.{c}" for c in site_extra], *point_extra)
     return points.withColumn("_n", site).filter("_n is not null").groupBy(*keys).agg(F.min(best).alias("nearest"))
 

@@ -84,26 +84,53 @@ def read_geojson_features(
     return features.select(*cols).repartition(parts)
 
 
+def _check_feature_lines(lines: DataFrame) -> None:
+    """Raise unless each file is one document: opening line, features with a comma after each but the last, closing line."""
+    at = lambda condition: F.when(F.col(condition), F.col("place"))
+    whole = F.try_parse_json(F.when(F.col("opens"), F.concat("line", F.lit("]}"))).otherwise(F.concat(F.lit('{"features":['), "line")))
+    files = lines.groupBy("file").agg(
+        F.count_if("opens").alias("opened"), F.count_if("closes").alias("closed"),
+        F.count_if((F.col("opens") | F.col("closes")) & whole.isNull()).alias("malformed"),
+        F.count_if(~F.col("opens") & ~F.col("closes")).alias("features"),
+        F.count_if(F.col("ends_list")).alias("without_comma"),
+        (F.min("place") == F.min(at("opens"))).alias("opens_first"), (F.max("place") == F.max(at("closes"))).alias("closes_last"),
+        F.max(F.when(~F.col("opens") & ~F.col("closes"), F.struct("place", "ends_list")))["ends_list"].alias("last_ends_list"),
+    )
+    right = (
+        "opened = 1 and closed = 1 and malformed = 0 and opens_first and closes_last"
+        " and (features = 0 or (without_comma = 1 and last_ends_list))"
+    )
+    broken = files.filter(f"not coalesce({right}, false)").first()
+    if broken:
+        raise ValueError(f"not a document with its features on lines of their own: {broken.asDict()}")
+
+
 def read_geojson_lines(spark: SparkSession, path: str | Sequence[str], properties: Mapping[str, T.DataType]) -> DataFrame:
-    """The named properties of every feature of documents that hold one feature per line.
+    """The named properties of every feature of documents whose features stand on lines of their own.
 
     The first line opens the list of features and the last one closes it, so many tasks can read one document.
-    A document without either line, or with a broken feature, fails the read. One more pass checks the lines.
+    A line may hold several features. Any other layout, a missing comma or a broken feature fails the read. One
+    more pass checks the lines.
     """
-    lines = spark.read.text(path if isinstance(path, str) else list(path)).select(
-        F.trim(F.regexp_replace("value", r"\s+", " ")).alias("line"), F.col("_metadata.file_path").alias("file")
-    ).filter("line != ''")
-    opens, closes = F.col("line").rlike(r'^\{.*"features" ?: ?\[$'), F.col("line").rlike(r"^\] ?(,.*)?\}$")
-    broken = lines.groupBy("file").agg(F.count_if(opens).alias("opened"), F.count_if(closes).alias("closed")).filter(
-        "opened != 1 or closed != 1"
-    ).first()
-    if broken:
-        raise ValueError(f"{broken['file']}: {broken['opened']} opening and {broken['closed']} closing lines")
+    line = F.regexp_replace("value", r"^\s+|\s+$", "")
+    lines = (
+        spark.read.text(path if isinstance(path, str) else list(path))
+        .select(
+            line.alias("line"), F.col("_metadata.file_path").alias("file"),
+            F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        )
+        .filter("line != ''")
+        .withColumns({"opens": F.col("line").rlike(r'^\{.*"features"\s*:\s*\[$'), "closes": F.col("line").rlike(r"^\]\s*(,.*)?\}$")})
+        .withColumn("ends_list", ~F.col("opens") & ~F.col("closes") & ~F.endswith("line", F.lit(",")))
+    )
+    _check_feature_lines(lines)
     fields = T.StructType([T.StructField(name, dtype) for name, dtype in properties.items()])
-    feature = F.from_json(
-        F.regexp_replace("line", ",$", ""), T.StructType([T.StructField("properties", fields)]), {"mode": "FAILFAST"}
+    # Read as a list, a line cannot hide a second feature behind the first one.
+    features = F.from_json(
+        F.concat(F.lit("["), F.regexp_replace("line", ",$", ""), F.lit("]")),
+        T.ArrayType(T.StructType([T.StructField("properties", fields)])), {"mode": "FAILFAST"},
     )
-    return lines.filter(~opens & ~closes).select(feature.alias("feature")).select(
+    return lines.filter(~F.col("opens") & ~F.col("closes")).select(F.explode(features).alias("feature")).select(
         *[F.col(f"feature.properties.{name}").alias(name) for name in properties]
     )
 

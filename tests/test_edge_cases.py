@@ -207,6 +207,30 @@ def test_geojson_lines(spark, folder):
             read(name)
 
 
+def test_geojson_lines_equal_the_document_or_fail(spark, folder):
+    # Made-up documents in other layouts, some of them malformed on purpose.
+    start, end = '{"type": "FeatureCollection", "features": [', "]}"
+    one, two = ('{"type": "Feature", "properties": {"ZCTA20": "%s", "POP20": %d}}' % pair for pair in (("9  0 ", 1), ("], 2", 2)))
+    same = {
+        "two on a line": [start, f"{one}, {two},", one, end], "blanks around": [f" {start} ", "", f"\t{one} ,"[:-2] + ",", f"  {two}", f" {end}"],
+        "no features": [start, end], "more behind the list": [start, one, '], "name": "blocks"}'],
+    }
+    broken = {
+        "no comma": [start, one, two, end], "no comma on a line": [start, f"{one} {two}", end], "text before": ["x", start, one, end],
+        "text behind": [start, one, end, "x"], "feature behind": [start, one, end, two], "comma at the end": [start, f"{one},", end],
+        "bad start": [start.replace(",", ""), one, end], "other text": [start, f"{one} x", end],
+    }
+    for name, lines in {**same, **broken}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines))
+    read = lambda name, by_line: sorted(rows(income.flatten_census_geojson(spark, os.path.join(folder, name), by_line)), key=repr)
+    for name in same:
+        assert read(name, True) == read(name, False), name
+    for name in broken:
+        with pytest.raises(Exception):
+            read(name, True)
+
+
 def test_typed_rows_and_quarantine(spark, folder):
     write_crimes(spark, folder, [
         {"DR_NO": 1, "DATE_OCC": "2013 Feb 30 12:00:00 AM"},

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from blotter.plans import forecast, places, series
+from blotter.plans.stations import nearest_per_report
 from blotter.sources.tables import CRIME_SCHEMA
 from tests.builders import BLOCK_SCHEMA, INCOME_SCHEMA, STATION_SCHEMA, crime_rows
 
@@ -80,6 +81,12 @@ def test_sites_match_all_pairs(spark):
     assert places.station_sites(crimes(spark, rows), spark.createDataFrame(stations[2:], STATION_SCHEMA)).count() == 0
 
 
+def test_columns_keep_their_types_without_stations(spark):
+    some = spark.createDataFrame([(-118.0, 34.0, 1, "A", "", 1)], STATION_SCHEMA)
+    near = lambda found: nearest_per_report(crimes(spark, [{}]), found, ("AREA",), ("PREC",))
+    assert near(some).dtypes == near(some.limit(0)).dtypes and near(some.limit(0)).count() == 0
+
+
 def test_crime_rates_by_hand(spark):
     """A square with a hole, its neighbour that shares an edge, and a very large block."""
     square = lambda x, y, side: [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]

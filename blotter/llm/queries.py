@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    chat, compression_classifier, decontamination, licenses, mixing, near_duplicates, pseudonyms, quality_rules, secrets,
-    token_files,
+    chat, compression_classifier, conversation_trie, decontamination, licenses, mixing, near_duplicates, pseudonyms,
+    quality_rules, secrets, token_files, toxicity, word_runs,
 )
 from blotter.llm.shipping import ship_package
 from blotter.session import new_work_dir
@@ -95,3 +95,23 @@ def mixing_plan(spark: SparkSession, base: str) -> DataFrame:
     """Plan how often each document enters a mix of all sources."""
     plan = mixing.mixing_plan(read_table(spark, base, "documents"), new_work_dir(spark, "mixing"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Find the stretches of all documents that repeat themselves."""
+    ship_package(docs.sparkSession)
+    return word_runs.run_report(docs)
+
+
+def shared_beginnings(chats: DataFrame) -> DataFrame:
+    """Build the prefix trie of all conversations."""
+    spark = chats.sparkSession
+    ship_package(spark)
+    return conversation_trie.conversation_trie(chats, new_work_dir(spark, "trie"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents with a lexicon learned from labelled ones."""
+    docs = read_table(spark, base, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, base, "labels"), new_work_dir(spark, "toxicity"))
+    return toxicity.toxicity_scores(docs, model)

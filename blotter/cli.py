@@ -21,7 +21,8 @@ if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from blotter.plans import (
-    calendar, day_parts, employees, forecast, income, model, places, profiles, records, series, stations,
+    addresses, calendar, day_parts, employees, forecast, hotspots, income, methods, model, outcomes, places, profiles, records,
+    series, stations, totals,
 )
 from blotter.session import build_session
 from blotter.sources.files import write_csv, write_parquet
@@ -91,6 +92,14 @@ TABLE_JOBS = {
     "crime_rate_by_zip": places.crime_rate_by_zip,
     "new_station_sites": places.new_station_sites,
     "crime_series": series.crime_series,
+    "overlapping_series": series.overlapping_series,
+    "significant_hotspots": hotspots.significant_hotspots,
+    "similar_crime_types": methods.similar_crime_types,
+    "address_variants": addresses.address_variants,
+    "distinct_addresses_between": addresses.distinct_addresses_between,
+    "arrest_rate_after_days": outcomes.arrest_rate_after_days,
+    "crime_totals_with_subtotals": totals.crime_totals_with_subtotals,
+    "unusual_crime_days": totals.unusual_crime_days,
     "monthly_crime_forecast": forecast.monthly_crime_forecast,
     "arrest_outcome_model": model.arrest_outcome_model,
 }

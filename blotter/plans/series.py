@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import report_date
 from blotter.functions.geo import planar_distance
 from blotter.operators.components import connected_components
+from blotter.operators.intervals import overlapping_pairs
 from blotter.plans.stations import projected_points
 from blotter.session import new_work_dir
 from blotter.sources.tables import crime_reports
@@ -90,3 +91,25 @@ def find_series(crimes: DataFrame, folder: str) -> DataFrame:
 
 def crime_series(spark: SparkSession, base: str) -> DataFrame:
     return find_series(crime_reports(spark, base), new_work_dir(spark, "series"))
+
+
+def overlapping_in_area(crimes: DataFrame, folder: str) -> DataFrame:
+    """Pairs of series active in one patrol area on a common day, with their first and last common day.
+
+    A series is active in an area from its first to its last crime there. ``folder`` (new, on shared storage) holds working tables.
+    """
+    day = F.unix_date(report_date("DATE_OCC"))
+    rows = projected_points(crimes, "AREA", "DATE_OCC").select("DR_NO", "AREA", day.alias("day")).filter("day is not null")
+    known = find_series(crimes, folder).select("DR_NO", "series")
+    active = rows.join(known, "DR_NO").groupBy("AREA", "series").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    active.write.parquet(f"{folder}/active")
+    pairs = overlapping_pairs(crimes.sparkSession.read.parquet(f"{folder}/active"), ["AREA"], "series", "first_day", "last_day")
+    return pairs.select(
+        "AREA", F.col("a").alias("series_a"), F.col("b").alias("series_b"),
+        *(F.date_from_unix_date(F.col(c).cast("int")).alias(f"{c}_day") for c in ("first", "last")),
+    )
+
+
+def overlapping_series(spark: SparkSession, base: str) -> DataFrame:
+    """Series of crimes that were active at the same time in one patrol area."""
+    return overlapping_in_area(crime_reports(spark, base), new_work_dir(spark, "overlapping"))

@@ -3,7 +3,7 @@
 Template: ``<<SYS>> text <</SYS>>`` for the system, ``[INST] text [/INST]`` for the user,
 ``text </s>`` for the assistant, and ``[ROLE name] text [/ROLE]`` for any other role. A text that
 holds such a mark could be read as a turn of its own. So each rendering is parsed again and compared
-with its source; turns that come back different are escaped, until all are identical.
+with its source; turns that come back different are escaped, so that all are identical.
 """
 
 from __future__ import annotations
@@ -65,27 +65,25 @@ def parse(formatted: str) -> list[Turn]:
     return turns
 
 
+def _survives(turn: Turn) -> bool:
+    """Whether a turn comes back as it is. That does not depend on its neighbours: it ends at the first mark that closes it."""
+    try:
+        return parse(_join([turn])[0]) == [turn]
+    except ValueError:
+        return False
+
+
 def render(turns: list[Turn]) -> tuple[str, list[tuple[int, int]]]:
     """The rendered conversation and the character spans of its assistant texts.
 
-    Starts with the texts as they are. While parsing gives other turns than the source, the first turn
-    that differs is escaped; one that differs although escaped would raise.
+    Texts stay as they are unless parsing gives other turns than the source; those are escaped. If the
+    whole conversation then still came back different, this would raise.
     """
-    texts, escaped = [text for _, text in turns], set()
-    while True:
-        formatted, spans = _join([(role, text) for (role, _), text in zip(turns, texts)])
-        try:
-            found = parse(formatted)
-        except ValueError:
-            found = []
-        if found == turns:
-            return formatted, spans
-        conflicts = [k for k, (_, text) in enumerate(turns) if k not in escaped and _INSIDE.search(text)]
-        if not conflicts:
-            raise ValueError("a conversation does not survive the round trip")
-        differs = next((k for k in conflicts if found[k : k + 1] != [turns[k]]), conflicts[0])
-        escaped.add(differs)
-        texts[differs] = escape(turns[differs][1])
+    texts = [escape(text) if _INSIDE.search(text) and not _survives((role, text)) else text for role, text in turns]
+    formatted, spans = _join([(role, text) for (role, _), text in zip(turns, texts)])
+    if parse(formatted) != turns:
+        raise ValueError("a conversation does not survive the round trip")
+    return formatted, spans
 
 
 def _render(turns: pa.Array) -> pa.Array:

@@ -16,17 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from blotter.llm.labelled import held_out, training_sample
 from blotter.llm.words import blocks
 
 SAMPLE_ROWS = 2000  # labelled texts per class that the model is fitted on, at most
 DICTIONARY_BYTES = 112 << 10
 PIECE_BYTES = 2000
 THRESHOLD = 0.3
-FOLDS = 5
 
 _COMPRESSORS: dict[int, tuple] = {}
 
@@ -101,11 +101,6 @@ def fit(texts: Sequence[str], good: Sequence[bool]) -> CompressionModel:
     return CompressionModel(*built, tuple(center), tuple(scale), tuple(weights))
 
 
-def held_out(doc_id: Column) -> Column:
-    """Every fifth document, by a checksum of its id, is kept from the fitting."""
-    return F.pmod(F.crc32(doc_id.cast("string")), F.lit(FOLDS)) == 0
-
-
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     doc_id: str = "doc_id", text: str = "text", label: str = "quality",
@@ -114,19 +109,9 @@ def fit_quality_model(
 
     Only this bounded sample reaches the driver. Rows with a null id, label or text are not used.
     """
-    usable = labels.filter(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col(doc_id)))
-    drawn = [
-        usable.filter(F.col(label) == k).select(F.col(doc_id).alias("_id"), F.col(label).alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
-        for k in (0, 1)
-    ]
-    chosen = docs.sparkSession.createDataFrame(drawn[0].union(drawn[1]).collect(), "_id bigint, _label int")
-    rows = (
-        docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))  # at most 2 * sample_rows ids
-        .filter(F.col(text).isNotNull()).select("_id", "_label", F.col(text).alias("_text")).collect()
-    )
-    rows.sort(key=lambda r: (zlib.crc32(str(r["_id"]).encode()), r["_id"]))
-    return fit([r["_text"] for r in rows], [r["_label"] == 1 for r in rows])
+    rows = training_sample(docs, labels, label, sample_rows, doc_id, text)[0].collect()
+    rows.sort(key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))
+    return fit([r["text"] for r in rows], [r["label"] == 1 for r in rows])
 
 
 def quality_scores(docs: DataFrame, model: CompressionModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

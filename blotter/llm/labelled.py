@@ -19,7 +19,7 @@ def held_out(doc_id: Column) -> Column:
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, sample_rows: int, doc_id: str = "doc_id", text: str = "text"
 ) -> tuple[DataFrame, list[int]]:
-    """(label, text) of at most ``sample_rows`` labelled documents per class, drawn by hash, and the size of both classes.
+    """(id, label, text) of at most ``sample_rows`` labelled documents per class, drawn by hash, and the size of both classes.
 
     No held-out document is among them. Rows with a null id, label or text are not used.
     """
@@ -30,7 +30,7 @@ def training_sample(
     drawn = [usable.filter(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(sample_rows) for k in (0, 1)]
     chosen = docs.sparkSession.createDataFrame(drawn[0].union(drawn[1]).collect(), usable.schema)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text is not null")
-    return rows.join(F.broadcast(chosen), "id").select("label", "text"), [sizes.get(k, 0) for k in (0, 1)]  # 2 * sample_rows ids at most
+    return rows.join(F.broadcast(chosen), "id").select("id", "label", "text"), [sizes.get(k, 0) for k in (0, 1)]  # 2 * sample_rows ids at most
 
 
 @dataclass(frozen=True)

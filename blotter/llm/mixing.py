@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.row_numbers import free_name
+
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
@@ -123,12 +125,13 @@ def mix_documents(
     docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", source: str = "source", **targets
 ) -> DataFrame:
     """The mixed corpus: each document as often as the plan says, with all its columns."""
+    mix, copy = (free_name(name, docs.columns) for name in ("_mix", "_copy"))
     rates = source_rates(_sizes(docs, folder, doc_id, text, source), folder, **targets).select(
-        F.struct("of_source", "rate", "seed").alias("_mix")
+        F.struct("of_source", "rate", "seed").alias(mix)
     )
-    copies = _copies(F.col("_mix.rate"), _draw(F.col(doc_id), word_count(F.col(text)), F.col("_mix.seed")))
+    copies = _copies(F.col(f"{mix}.rate"), _draw(F.col(doc_id), word_count(F.col(text)), F.col(f"{mix}.seed")))
     return (
-        docs.join(rates, docs[source].eqNullSafe(F.col("_mix.of_source")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-        .select(*(docs[c] for c in docs.columns))
+        docs.join(rates, docs[source].eqNullSafe(F.col(f"{mix}.of_source")))
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .select(*(docs[f"`{c}`"] for c in docs.columns))
     )

@@ -8,7 +8,8 @@ detection of higher priority is dropped, so "GNU Lesser General Public License"
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -37,13 +38,11 @@ NAMES = {
     "bsl": (("boost",), r"boost software"),
     "busl": (("business",), r"business source"),
     "cc-by": (("cc", "creative"), r"(?:cc|creative commons) (?:by|attribution)"),
-    "cc-by-nc": (("nc",), r"(?:cc|creative commons) by nc"),
-    "cc-by-nc-nd": (("nc",), r"(?:cc|creative commons) by nc nd"),
-    "cc-by-nc-sa": (("nc",), r"(?:cc|creative commons) by nc sa"),
-    "cc-by-nd": (("nd",), r"(?:cc|creative commons) by nd"),
-    "cc-by-sa": (("sa",), r"(?:cc|creative commons) by sa"),
-    "cc-nc-long": (("noncommercial", "non commercial"), r"(?:creative commons )?attribution non ?commercial(?: sharealike| share alike| no ?derivatives)?"),
-    "cc-sa-long": (("share",), r"(?:creative commons )?attribution share ?alike"),
+    "cc-by-nc": (("nc", "commercial"), r"(?:cc|creative commons) by nc|(?:creative commons )?attribution non ?commercial"),
+    "cc-by-nc-nd": (("nc", "commercial"), r"(?:cc|creative commons) by nc nd|(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s"),
+    "cc-by-nc-sa": (("nc", "commercial"), r"(?:cc|creative commons) by nc sa|(?:creative commons )?attribution non ?commercial share ?alike"),
+    "cc-by-nd": (("nd", "deriv"), r"(?:cc|creative commons) by nd|(?:creative commons )?attribution no ?deriv(?:ative)?s"),
+    "cc-by-sa": (("sa", "share"), r"(?:cc|creative commons) by sa|(?:creative commons )?attribution share ?alike"),
     "cc0": (("cc0",), r"(?:creative commons )?cc0(?: universal)?"),
     "cddl": (("distribution",), r"common development and distribution"),
     "cecill": (("cecill",), r"cecill(?: [bc])?"),
@@ -165,14 +164,18 @@ _OFFERED = r"(?:licen[cs]ed|released|distributed|available|published|provided)"
 FORMS = (
     (3, 0.9, rf"{_OFFERED} under {_TERMS}(?:{{any}}){{version}}(?: licen[cs]es?{{version}})?"),
     (3, 0.9, rf"{_OFFERED} by {_TERMS}(?:{{name}}){{version}}(?: licen[cs]es?{{version}})?"),
-    (2, 0.8, r"(?:subject to|governed by|see|terms of|according to) (?:the )?(?:{any}){version} licen[cs]es?{version}"),
-    (1, 0.6, r"(?:{any}){version} licen[cs]es?{version}"),
+    (2, 0.8, r"(?:subject to|governed by|see|terms of|according to) (?:the |an? )?(?:{any}){version}(?: style| type| like)? licen[cs]es?{version}"),
+    (1, 0.6, r"(?:{any}){version}(?: style| type| like)? licen[cs](?:es?|ed){version}"),
 )
 GRANT_PRIORITY, GRANT_SCORE = 3, 0.9
-# A tag is followed by identifiers joined by "and" or "or", each with exceptions perhaps.
+# A tag, or a field such as `"license": "MIT"`, is followed by identifiers joined by "and" or "or", each with exceptions perhaps.
 _TAG = re.compile(r"(?<![^ ])spdx license identifier ")
-_NEXT = re.compile(r"(?: with (?:[^ ]+ ){1,6}?(?:exception|note)(?: \d+)*)? (?:and|or) ")
+_FIELD = re.compile(rb"""(?i)\blicen[cs]es?["']?[ \t]*[:=][ \t]*[\[({"' \t]*(?=[a-z0-9])""")
+_NEXT = re.compile(r"(?: with (?:[^ ]+ ){1,6}?(?:exception|note)(?: \d+)*)? (?:and|or) (?:the )?")
 TAG_PRIORITY, TAG_SCORE = 4, 1.0
+FIELD_PRIORITY, FIELD_SCORE = 3, 0.9
+# A further licence in a sentence must be named so that no product can be meant.
+_NO_PRODUCT = re.compile(r".*\d|mit|(?:new |modified |simplified )?bsd|isc|expat|unlicense|.* license")
 # Nothing is detected in a text without one of these.
 GATES = (
     b"licen", b"released under", b"distributed under", b"available under", b"published under", b"provided under",
@@ -222,54 +225,69 @@ def identifiers() -> tuple[tuple[str, re.Pattern], ...]:
     return tuple((label, _pattern(f"(?:{_any_name(label)}){_VERSION}")) for label in NAMES)
 
 
+def _named_from(text: str, at: int) -> Iterator[tuple[int, int, str]]:
+    """(start, end, label) of the licences listed from ``at`` on."""
+    while named := [(m.end(), label) for label, pattern in identifiers() if (m := pattern.match(text, at))]:
+        end, label = max(named)
+        yield at, end, label
+        more = _NEXT.match(text, end)
+        if not more:
+            break
+        at = more.end()
+
+
 def tagged(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, label) of every licence that an SPDX tag names."""
+    """(start, end, label) of every licence that an SPDX tag names; the first one begins with the tag."""
     for tag in _TAG.finditer(text):
-        start, at = tag.start(), tag.end()
-        while True:
-            named = [(m.end(), label) for label, pattern in identifiers() if (m := pattern.match(text, at))]
-            if not named:
-                break
-            end, label = max(named)
-            yield start, end, label
-            more = _NEXT.match(text, end)
-            if not more:
-                break
-            start = at = more.end()
-
-
-def detect(text: str) -> list[tuple[int, int, str, float]]:
+        for k, (start, end, label) in enumerate(_named_from(text, tag.end())):
+            yield start if k else tag.start(), end, label
+
+
+def detect(text: str, fields: Sequence[int] = ()) -> list[tuple[int, int, str, float]]:
     """(start, end, label, score) of the detections that none of higher rank contains, in order.
-    Rank is the form's priority, then length."""
-    found = [
-        (-rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.score)
-        for rule in rules()
-        if any(word in text for word in rule.keywords)
-        for m in rule.pattern.finditer(text)
-    ]
-    found += [(-TAG_PRIORITY, start - end, start, end, label, TAG_SCORE) for start, end, label in tagged(text)]
-    kept: list[tuple[int, int, str, float]] = []
-    for _, _, start, end, label, score in sorted(found):
-        if not any(a <= start and end <= b for a, b, *_ in kept):
-            kept.append((start, end, label, score))
-    return sorted(kept)
+
+    Rank is the form's priority, then length. ``fields`` are the places where a licence field has its value.
+    """
+    found = []
+    for rule in rules():
+        if any(word in text for word in rule.keywords):
+            for m in rule.pattern.finditer(text):
+                found.append((m.start(), -m.end(), -rule.priority, rule.label, rule.score))
+                if rule.priority == GRANT_PRIORITY and (more := _NEXT.match(text, m.end())):
+                    found += [
+                        (start, -end, -rule.priority, label, rule.score)
+                        for start, end, label in _named_from(text, more.end()) if _NO_PRODUCT.match(text[start:end + 8])
+                    ]
+    found += [(start, -end, -TAG_PRIORITY, label, TAG_SCORE) for start, end, label in tagged(text)]
+    found += [(start, -end, -FIELD_PRIORITY, label, FIELD_SCORE) for at in fields for start, end, label in _named_from(text, at)]
+    # In this order, whatever contains a detection comes before it: the farthest end so far tells, for each priority.
+    farthest, kept = [0] * (TAG_PRIORITY + 1), []
+    for start, end, priority, label, score in sorted(set(found)):
+        if max(farthest[-priority:]) < -end:
+            kept.append((start, -end, label, score))
+        farthest[-priority] = max(farthest[-priority], -end)
+    return kept
 
 
 def _scan(text: str) -> dict:
-    data = text.encode("utf-8", "surrogatepass").translate(ALNUM)
-    words = data.split(b" ")
-    words = [w for w in words if w]
-    data = b" ".join(words)  # a statement may be broken into lines
-    if not any(gate in data for gate in GATES):
+    raw = text.encode("utf-8", "surrogatepass")
+    data = raw.translate(ALNUM)
+    words = [w for w in data.split(b" ") if w]
+    joined = b" ".join(words)  # a statement may be broken into lines
+    if not any(gate in joined for gate in GATES):
         return {"n_words": len(words), "phrases": [], "detections": []}
-    plain = data.decode("utf-8", "surrogatepass")
-    word = lambda at: plain.count(" ", 0, at)
+    plain = joined.decode("utf-8", "surrogatepass")
+    starts = [0, *(m.end() for m in re.finditer(" ", plain))]
+    word = lambda at: bisect_right(starts, at) - 1
+    values = [m.end() for m in _FIELD.finditer(raw)]
+    places = [m.start() for m in re.finditer(rb"[^ ]+", data)] if values else []
+    fields = [starts[k] for k in (bisect_left(places, at) for at in values) if k < len(starts)]
     phrases = [
         {"label": label, "word": word(m.start())}
         for phrase, label in PHRASES.items()
         for m in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])", plain)
     ]
-    detections = [{"label": label, "word": word(start), "score": score} for start, _, label, score in detect(plain)]
+    detections = [{"label": label, "word": word(start), "score": score} for start, _, label, score in detect(plain, fields)]
     return {"n_words": len(words), "phrases": phrases, "detections": detections}
 
 

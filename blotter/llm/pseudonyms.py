@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import deque
 from datetime import date, timedelta
 from functools import cache, lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,19 +27,27 @@ _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 PSEUDONYMIZED = "text string, spans array<struct<kind:string, start:int, end:int>>"
 
-_EMAIL = r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-_NUMBERS = (
+_FOUND_NUMBERS = re.compile(
     r"(?=[\d+(])(?:"  # rejects most characters at once
     r"(?<![\d.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)"
     r"|(?<![\d-])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
-    r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+    r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|(?<![.-])0\d{1,4}[ -]\d{3,4}[ -]\d{3,4}(?![\w-]))(?!\d)"
     r"|(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d))"
 )
-_FOUND_NUMBERS = re.compile(_NUMBERS)
-_FOUND_ALL = re.compile(f"{_EMAIL}|{_NUMBERS}")  # much slower, and few texts hold an @
-_DIGIT = re.compile(r"\d")
+# Values that may begin with a letter are looked for by what they always hold.
+_NAME_BYTES = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+_DOMAIN = re.compile(r"(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?= ?[A-Z0-9]{4})")
+_IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:|::)[0-9A-Fa-f:]{2,37}(?![\w:])")
+# Characters of an account number with its country code.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "BR": 29, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24,
+    "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "RS": 22, "SA": 24, "SE": 24, "SI": 19, "SK": 24,
+    "SM": 27, "TR": 26, "UA": 29,
+}
 # Digits after the country code, for countries where all numbers (or all but a few old ones) have as many.
 PHONE_DIGITS = {
     "1": 10, "7": 10, "20": 10, "27": 9, "30": 10, "31": 9, "33": 9, "34": 9, "40": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9,
@@ -115,23 +125,6 @@ def _issued_card(text: str, start: int) -> int | None:
     return None
 
 
-def _card_end(text: str, start: int, end: int, rest: bool) -> int | None:
-    """The end of the card number that starts here, among digits that may go on with other numbers.
-
-    Any valid number counts if no issued one starts within it. In the rest of a stretch that failed
-    (``rest``) only unbroken ones do: among the many ways to cut a row of numbers some are valid by chance.
-    """
-    if issued := _issued_card(text, start):
-        return issued
-    ends = [m.end() for shape in _CARD_SHAPES if (m := shape.match(text, start))]
-    for stop in (end, *ends):
-        value = text[start:stop]
-        if (value.isdigit() or not rest) and _valid_card(re.sub(r"\D", "", value)):
-            inside = (start + m.start() for m in re.finditer(r"(?<=\D)\d", value))
-            return None if any(_issued_card(text, k) for k in inside) else stop
-    return None
-
-
 def _card(value: str, key: bytes, invert: bool) -> str | None:
     digits = re.sub(r"\D", "", value)
     if not _valid_card(digits):
@@ -149,14 +142,13 @@ def _ip(value: str, key: bytes, invert: bool) -> str | None:
 
 
 @cache
-def _days(month_first: bool) -> tuple[date, ...]:
-    """All days, or those that can only be read month first when written so: beyond the 12th."""
-    every = (FIRST_DAY + timedelta(k) for k in range((LAST_DAY - FIRST_DAY).days + 1))
-    return tuple(day for day in every if not month_first or day.day > 12)
+def _days(late: bool) -> tuple[date, ...]:
+    """All days up to the 12th of a month, or all later ones. Only the later ones can be written month first, so these stay among themselves."""
+    return tuple(day for k in range((LAST_DAY - FIRST_DAY).days + 1) if ((day := FIRST_DAY + timedelta(k)).day > 12) == late)
 
 
 def _date(value: str, key: bytes, invert: bool) -> str | None:
-    """Slashed dates are read day first, or month first where that is the only way."""
+    """Slashed dates are read day first, or month first where that is the only way. A day has one pseudonym in all formats."""
     year_first = value[4] == "-"
     month_first = value[2] == value[5] == "/" and int(value[3:5]) > 12
     first, second = (value[3:5], value[:2]) if month_first else (value[:2], value[3:5])
@@ -167,8 +159,8 @@ def _date(value: str, key: bytes, invert: bool) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    days = _days(month_first)
-    moved = days[permute(bisect_left(days, day), len(days), key, "month first" if month_first else "date", invert)]
+    days = _days(day.day > 12)
+    moved = days[permute(bisect_left(days, day), len(days), key, "late date" if day.day > 12 else "date", invert)]
     return moved.isoformat() if year_first else _refill(value, moved.strftime("%m%d%Y" if month_first else "%d%m%Y"))
 
 
@@ -182,50 +174,118 @@ def _ssn(value: str, key: bytes, invert: bool) -> str | None:
             return value
 
 
-def _email(value: str, key: bytes, invert: bool) -> str:
-    """Letters and digits of the name are permuted among those of the same kinds; the domain stays."""
-    name, _, domain = value.partition("@")
+def _letters_and_digits(value: str, key: bytes, tweak: str, invert: bool) -> str:
+    """The value with its letters and digits permuted among those of the same kinds."""
     code, size = 0, 1
-    kinds = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in name]
-    for c, n in zip(name, kinds):
+    kinds = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in value]
+    for c, n in zip(value, kinds):
         code = code * n + (int(c) if n == 10 else _ALPHABET.index(c.lower()) if n == 26 else 0)
         size *= n
-    code, out = permute(code, size, key, "email" + "".join(map(str, kinds)), invert), []
-    for c, n in zip(reversed(name), reversed(kinds)):
+    code, out = permute(code, size, key, tweak + "".join(map(str, kinds)), invert), []
+    for c, n in zip(reversed(value), reversed(kinds)):
         code, k = divmod(code, n)
         letter = str(k) if n == 10 else _ALPHABET[k] if n == 26 else c
         out.append(letter.upper() if c.isupper() else letter)
-    return "".join(reversed(out)) + "@" + domain
+    return "".join(reversed(out))
+
+
+def _email(value: str, key: bytes, invert: bool) -> str:
+    """The domain stays. Very long names are permuted in parts."""
+    name, _, domain = value.partition("@")
+    return "".join(_letters_and_digits(name[k : k + 64], key, "email", invert) for k in range(0, len(name), 64)) + "@" + domain
+
+
+def _iban_rest(value: str) -> int:
+    """The account number as a number, modulo 97; 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
+def _iban(value: str, key: bytes, invert: bool) -> str | None:
+    """Another account in the same country, with right check digits."""
+    plain = value.replace(" ", "")
+    if _iban_rest(plain) != 1:
+        return None
+    moved = _letters_and_digits(plain[4:], key, f"iban{plain[:2]}", invert)
+    new = iter(f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + moved):02d}{moved}")
+    return "".join(c if c == " " else next(new) for c in value)
+
+
+def _ipv6(value: str, key: bytes, invert: bool) -> str | None:
+    """Another address with as many digits in each group, in lower case."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    digits = value.replace(":", "")
+    if sum(map(bool, value.split(":"))) < 3:  # a::b is also how programs write names
+        return None
+    new = iter(f"{permute(int(digits, 16), 16 ** len(digits), key, f'ipv6{len(digits)}', invert):0{len(digits)}x}")
+    return "".join(c if c == ":" else next(new) for c in value)
+
+
+def _phone(value: str, key: bytes, invert: bool) -> str:
+    """The zero before a number dialled within its country stays."""
+    return "0" + _digits(value[1:], key, "phone", invert) if value[0] == "0" else _digits(value, key, "phone", invert)
 
 
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, value: str, key: bytes, invert: bool = False) -> str | None:
     """The pseudonym of a value, or None if it is not valid for its kind."""
-    if kind == "phone":
-        return _digits(value, key, kind, invert)
-    return {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card}[kind](value, key, invert)
+    change = {"email": _email, "iban": _iban, "ip": _ip, "ipv6": _ipv6, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
+    return change[kind](value, key, invert)
+
+
+def _lettered(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of what may be an e-mail address, account number or IPv6 address, in order."""
+    found, at = [], text.find("@")
+    while at >= 0:
+        start, behind = at, found[-1][1] if found else 0
+        while start > behind and text[start - 1] in _NAME_BYTES:
+            start -= 1
+        while start < at and text[start] in "._%+-":
+            start += 1
+        if start < at and (domain := _DOMAIN.match(text, at + 1)):
+            found.append((start, domain.end(), "email"))
+        at = text.find("@", at + 1)
+    for m in _IBAN.finditer(text):
+        size, end = IBAN_LENGTHS.get(m[0][:2], 0), m.end()
+        left = size - 4
+        while left > 0 and end < len(text) and (text[end].isalnum() or text[end] == " "):
+            left -= text[end] != " "
+            end += 1
+        if size and not left and not text[end : end + 1].isalnum() and text[m.start() : end].isascii():
+            found.append((m.start(), end, "iban"))
+    if text.count(":") > 1:
+        found += [(m.start(), m.end(), "ipv6") for m in _IPV6.finditer(text)]
+    return sorted(found)
 
 
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and the spans that they take in it."""
-    parts, spans, at, size = [], [], 0, 0
-    if "@" not in text and not _DIGIT.search(text):
-        return text, spans
-    search, begin, failed = (_FOUND_ALL if "@" in text else _FOUND_NUMBERS).search, 0, 0
-    while m := search(text, begin):
-        kind, start, end = m.lastgroup, m.start(), m.end()
-        if kind == "card":
-            end = _card_end(text, start, end, rest=start < failed)
-        elif kind == "phone":
-            end = start + _phone_end(m[0])
+    parts, spans, at, size, begin = [], [], 0, 0, 0
+    lettered = deque(_lettered(text))
+    number = _FOUND_NUMBERS.search(text)
+    while lettered or number:
+        if lettered and (not number or lettered[0][0] <= number.start()):
+            start, end, kind = lettered.popleft()
+            if start < begin:
+                continue
+        else:
+            kind, start, end = number.lastgroup, number.start(), number.end()
+            if kind == "card":
+                end = _issued_card(text, start)
+            elif kind == "phone":
+                end = start + _phone_end(number[0])
         new = pseudonym(kind, text[start:end], key) if end else None
         if new is None:  # another value may start within this one
-            begin, failed = start + 1, max(failed, m.end())
-            continue
-        parts += (text[at:start], new)
-        size += start - at
-        spans.append({"kind": kind, "start": size, "end": size + len(new)})
-        size, at, begin = size + len(new), end, end
+            begin = begin if number and start < number.start() else start + 1
+        else:
+            parts += (text[at:start], new)
+            size += start - at
+            spans.append({"kind": kind, "start": size, "end": size + len(new)})
+            size, at, begin = size + len(new), end, end
+        if number and number.start() < begin:
+            number = _FOUND_NUMBERS.search(text, begin)
     return "".join((*parts, text[at:])), spans
 
 

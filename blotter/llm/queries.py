@@ -74,10 +74,8 @@ def repetition_report(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules.quality_report(read_table(spark, base, "documents"))
 
 
-def pseudonymized_documents(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
-    """Replace personal data in all documents. The key defaults to the setting ``blotter.pseudonym.key``;
-    without one, pseudonyms are the same in every installation and can be undone by anyone."""
-    key = key or spark.conf.get("blotter.pseudonym.key", "blotter")
+def pseudonymized_documents(spark: SparkSession, base: str, key: str) -> DataFrame:
+    """Replace personal data in all documents. Whoever has the ``key`` can undo it."""
     return pseudonyms.pseudonymize_documents(read_table(spark, base, "documents"), key)
 
 

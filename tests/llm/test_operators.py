@@ -1,5 +1,7 @@
 """Each operator against its plain version, on invented odd rows and on the stored messy tables."""
 
+import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -88,12 +90,24 @@ def test_every_spelling_of_a_licence_is_found_alone():
     ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
     ("dual licensed under the MIT and GPL licenses", "gpl mit"),
+    ('"license": "MIT",', "mit"), ('license = "Apache-2.0"', "apache"), ("License: GPL-3.0-or-later\nVersion: 2", "gpl"), ("it is MIT licensed", "mit"),
+    ("governed by a BSD-style license", "bsd"), ("licensed under Apache-2.0 or MIT", "apache mit"), ('"license": "(MIT OR GPL-2.0)"', "gpl mit"),
+    ("Creative Commons Attribution-ShareAlike 4.0 license", "cc-by-sa"), ("CC BY-SA 4.0 license", "cc-by-sa"),
+    ("licensed under the MIT license and Python is needed", "mit"), ("License: see below", ""),
     ("published by EPL fans", ""), ("redistribution of income", ""),
 ])
 def test_usual_licence_statements(text, labels):
     assert sorted({d["label"] for d in licenses._scan(text)["detections"]}) == labels.split()
 
 
+def test_many_licence_mentions_take_linear_time():
+    text = "under the MIT license\n" * 50_000
+    start = time.process_time()
+    found = licenses._scan(text)
+    assert len(found["detections"]) == len(found["phrases"]) == 50_000 and found["detections"][-1]["word"] == 4 * 50_000 - 2
+    assert time.process_time() - start < 20  # a quadratic scan takes minutes
+
+
 def test_every_licence_sentence_passes_the_gate():
     for label, sentence in licenses.GRANTS.items():
         for spelling in plain.spellings(sentence.replace(".{1,200}?", "the author")):
@@ -165,6 +179,7 @@ def test_pseudonyms(docs):
 VALUES = [  # invented personal data
     ("card", "4111 1111 1111 1111"), ("card", "4111111111111111"), ("phone", "+1 (017) 555-7713"), ("ip", "10.2.3.4"),
     ("date", "2020-02-29"), ("date", "29.02.2020"), ("date", "12/25/1980"), ("date", "25/12/1980"), ("ssn", "123-45-6789"), ("email", "Jo.34@mail.example.com"),
+    ("iban", "DE89 3704 0044 0532 0130 00"), ("iban", "GB82WEST12345698765432"), ("phone", "020 7946 0958"),
 ]
 
 
@@ -201,6 +216,47 @@ def test_phone_numbers_end_before_other_numbers(value, after):
     assert pseudonyms.pseudonymize_text(value + after, b"k")[0] == new + after
 
 
+def test_a_day_has_one_pseudonym():
+    for day in ("1980-12-25", "2001-02-03"):
+        y, m, d = day.split("-")
+        new = pseudonyms.pseudonym("date", day, b"k").split("-")
+        assert pseudonyms.pseudonym("date", f"{d}/{m}/{y}", b"k").split("/") == new[::-1]
+        assert pseudonyms.pseudonym("date", f"{d}.{m}.{y}", b"k").split(".") == new[::-1]
+    assert pseudonyms.pseudonym("date", "12/25/1980", b"k").split("/") == [pseudonyms.pseudonym("date", "1980-12-25", b"k").split("-")[k] for k in (1, 2, 0)]
+
+
+def test_addresses_of_the_longer_kind():
+    for value in ("2001:db8:85a3::8a2e:370:7334", "fe80:0:0:0:1:2:3:4"):
+        new = pseudonyms.pseudonym("ipv6", value, b"k")
+        assert new != value and pseudonyms.pseudonym("ipv6", new, b"k", invert=True) == value
+        assert pseudonyms.pseudonymize_text(f"to {value}.", b"k")[0] == f"to {new}."
+    text = "std::vector a::b 12:30:45 1:2 ::"
+    assert pseudonyms.pseudonymize_text(text, b"k") == (text, [])
+
+
+def test_time_stamps_stay():
+    text = " ".join(str(1_700_000_000_000 + 7 * k) for k in range(500))
+    assert pseudonyms.pseudonymize_text(text, b"k") == (text, [])
+
+
+def test_all_values_of_a_text_are_found():
+    """Values in any order, between other words, are the ones replaced."""
+    draw = random.Random(6)
+    for _ in range(50):
+        chosen = [draw.choice(VALUES) for _ in range(12)]
+        text = "; ".join(f"word {value}" for _, value in chosen)
+        new, spans = pseudonyms.pseudonymize_text(text, b"k")
+        assert [s["kind"] for s in spans] == [kind for kind, _ in chosen]
+        assert new == "; ".join(f"word {pseudonyms.pseudonym(kind, value, b'k')}" for kind, value in chosen)
+
+
+def test_long_words_take_linear_time():
+    start = time.process_time()
+    for text in ("a" * 1_000_000 + " x@", "a@" * 300_000, "x@" + "a" * 1_000_000, "1 " * 300_000 + "a@b.example", "a1@b.example " * 20_000 + "10.0.0.1"):
+        pseudonyms.pseudonymize_text(text, b"k")
+    assert time.process_time() - start < 30  # quadratic searches take many minutes
+
+
 def test_invalid_numbers_stay():
     text = "4111111111111112 2020-02-30 999.1.1.1 000-12-1234 13/13/1980 25.13.1980 02/30/1980"
     assert pseudonyms.pseudonymize_text(text, b"k") == (text, [])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from re import _constants as ops
 from re import _parser
 
@@ -126,27 +127,35 @@ def compile_rules(patterns: Sequence[str]) -> Automaton:
     kind = np.array([profiles.setdefault(tuple(b in s for s in sets), len(profiles)) for b in range(256)])
     samples = [int(np.flatnonzero(kind == c)[0]) for c in range(len(profiles))]
 
-    def closed(states: set[int]) -> frozenset[int]:
-        todo, seen = list(states), set(states)
+    @cache
+    def reached(state: int) -> frozenset[int]:
+        """The state and those that follow without a byte, as far as they lead on."""
+        todo, seen = [state], {state}
         while todo:
             for nxt in nfa.free[todo.pop()]:
                 if nxt not in seen:
                     seen.add(nxt)
                     todo.append(nxt)
-        return frozenset({done}) if done in seen else frozenset(s for s in seen if nfa.steps[s])
+        return frozenset(s for s in seen if nfa.steps[s] or s == done)
 
-    first = closed({start})
+    @cache
+    def moves(state: int) -> list[frozenset[int]]:
+        """Where a state leads by each kind of byte."""
+        return [frozenset().union(*(reached(nxt) for chars, nxt in nfa.steps[state] if byte in chars)) for byte in samples]
+
+    first = reached(start)
     numbers = {first: 0, frozenset({done}): 1}
     rows: list[list[int]] = []
     queue = [first, frozenset({done})]
     for subset in queue:
         row = []
-        for byte in samples:
+        for k in range(len(samples)):
             if subset == {done}:
                 row.append(1)
                 continue
-            moved = {nxt for s in subset for chars, nxt in nfa.steps[s] if byte in chars}
-            target = closed(moved | {start})  # a match may begin at any byte
+            target = first.union(*(moves(s)[k] for s in subset))  # a match may begin at any byte
+            if done in target:
+                target = frozenset({done})
             if target not in numbers:
                 if len(numbers) >= MAX_STATES:
                     raise ValueError("the rules need too many states")

@@ -25,24 +25,70 @@ RULES = {
     "google": r"AIza[A-Za-z0-9_-]{35}",
     "stripe": r"[rs]k_live_[A-Za-z0-9]{20,}",
     "jwt": r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}",
+    "url_password": r"://[A-Za-z0-9._-]+:[A-Za-z0-9._!$%^&*-]+@",
+    "bearer": r"(?i:bearer)\x20[A-Za-z0-9._~+/-]{20,}",
+    "pgp_key": r"-----BEGIN PGP PRIVATE KEY BLOCK-----",
+    "age_key": r"AGE-SECRET-KEY-1[A-Z0-9]{58}",
+    "aws_temporary": r"ASIA[A-Z0-9]{16}",
+    "azure_storage": r"AccountKey=[A-Za-z0-9+/=]{80,}",
+    "atlassian": r"ATATT3[A-Za-z0-9_=-]{50,}",
+    "brevo": r"xkeysib-[0-9a-f]{64}-[A-Za-z0-9]{16}",
+    "databricks": r"dapi[0-9a-f]{32}",
+    "digitalocean": r"do[opr]_v1_[0-9a-f]{64}",
+    "discord_hook": r"discord(?:app)?\.com/api/webhooks/[0-9]+/[A-Za-z0-9_-]{20,}",
+    "docker": r"dckr_pat_[A-Za-z0-9_-]{20,}",
+    "doppler": r"dp\.pt\.[A-Za-z0-9]{40,}",
+    "facebook": r"EAACEdEose0cBA[0-9A-Za-z]{20,}",
+    "figma": r"figd_[A-Za-z0-9_-]{40,}",
+    "github_pat": r"github_pat_[A-Za-z0-9_]{22,}",
+    "gitlab": r"gl(?:pat|rt|dt)-[A-Za-z0-9_-]{20,}",
+    "google_client": r"GOCSPX-[A-Za-z0-9_-]{20,}",
+    "google_session": r"ya29\.[A-Za-z0-9_-]{20,}",
+    "grafana": r"glsa_[A-Za-z0-9]{32}_[0-9a-f]{8}",
+    "heroku": r"HRKU-[A-Za-z0-9_-]{36,}",
+    "huggingface": r"hf_[A-Za-z0-9]{30,}",
+    "linear": r"lin_api_[A-Za-z0-9]{40}",
+    "mailchimp": r"[0-9a-f]{32}-us[0-9]+",
+    "mailgun": r"key-[0-9a-f]{32}",
+    "newrelic": r"NRAK-[A-Z0-9]{27}",
+    "notion": r"ntn_[A-Za-z0-9]{40,}",
+    "npm": r"npm_[A-Za-z0-9]{36}",
+    "openai": r"sk-(?:proj-)?[A-Za-z0-9_-]{40,}",
+    "planetscale": r"pscale_(?:tkn|pw)_[A-Za-z0-9_-]{32,}",
+    "postman": r"PMAK-[0-9a-f]{24}-[0-9a-f]{34}",
+    "pulumi": r"pul-[0-9a-f]{40}",
+    "pypi": r"pypi-[A-Za-z0-9_-]{50,}",
+    "rubygems": r"rubygems_[0-9a-f]{48}",
+    "sendgrid": r"SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}",
+    "sentry": r"sntrys_[A-Za-z0-9_+/=-]{40,}",
+    "shopify": r"shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}",
+    "slack_app": r"xapp-[0-9]-[A-Za-z0-9-]{20,}",
+    "slack_hook": r"hooks\.slack\.com/services/[A-Za-z0-9/]{20,}",
+    "square": r"sq0(?:atp|csp)-[A-Za-z0-9_-]{22,}",
+    "stripe_hook": r"whsec_[A-Za-z0-9]{20,}",
+    "telegram": r"[0-9]{8,}:AA[A-Za-z0-9_-]{33}",
+    "terraform": r"[A-Za-z0-9]{14}\.atlasv1\.[A-Za-z0-9_-]{60,}",
+    "vault": r"hv[sbr]\.[A-Za-z0-9_-]{24,}",
 }
 # Shortest match that counts; for assignments, shortest value.
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 
+# What must be there for a rule whose beginning could be anything.
+NEEDED = {
+    "hex": rf"[0-9a-f]{{{LEAST['hex']}}}", "private_key": "-----BEGIN ", "url_password": r"://[A-Za-z0-9._-]+:[A-Za-z0-9._!$%^&*-]+@",
+    "telegram": r":AA[A-Za-z0-9_-]", "terraform": r"\.atlasv1\.", "mailchimp": r"[0-9a-f]-us[0-9]",
+}
+
 SPANS = "array<struct<kind:string, start:int, end:int>>"
 _EXACT = {kind: re.compile(pattern) for kind, pattern in RULES.items()}
 
 
 @cache
 def secret_automaton() -> Automaton:
-    """The rules as one automaton. The fixed kinds carry their least length in the last repeat; in the
-    others, whose first characters are telling enough, counted repeats are loosened to any length,
-    which keeps the number of states small."""
-    tail = {"assign": LEAST["assign"], "access": LEAST["access"] - len("AKIA"), "hex": LEAST["hex"]}
-    return compile_rules([
-        re.sub(r"\+(\)?)$", rf"{{{tail[kind]}}}\1", pattern) if kind in tail else re.sub(r"\{\d+,?\}", "+", pattern)
-        for kind, pattern in RULES.items()
-    ])
+    """The rules as one automaton. Most are told by how they begin, and end with the first letter of a
+    repeat, which keeps the number of states small; the rules themselves confirm what it finds."""
+    first_letter = lambda pattern: re.sub(r"\](?:\+|\{\d+,?\})(\)?).*", r"]\1", pattern)
+    return compile_rules([NEEDED.get(kind) or first_letter(pattern) for kind, pattern in RULES.items()])
 
 
 def find_spans(piece: str, offset: int = 0) -> list[tuple[int, str, int]]:

@@ -360,3 +360,34 @@ def test_one_repeated_line_does_not_reject_prose(spark):
     found = by_id(quality_rules.quality_report(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert {d: r["kept"] for d, r in found.items()} == {1: True, 2: False, 3: True}
     assert found[1]["window_share"] == pytest.approx([1 / 11] * 3, rel=0.1)
+
+
+# Credentials made up for the test: the fixed part of each kind, followed by as many characters as it needs.
+FIXED_PARTS = {
+    "private_key": ("-----BEGIN RSA PRIVATE KEY-----", ""), "pgp_key": ("-----BEGIN PGP PRIVATE KEY BLOCK-----", ""), "github": ("ghp_", "a1B2" * 9),
+    "slack": ("xoxb-", "a1B2" * 3), "google": ("AIzaXYZ", "a1B2" * 8), "stripe": ("sk_live_", "a1B2" * 5), "jwt": ("eyJ" + "a1B2" * 3 + ".eyJ", "a1B2" * 3),
+    "url_password": ("postgres://joe:hunter2@", ""), "bearer": ("Bearer ", "a1B2" * 6), "age_key": ("AGE-SECRET-KEY-1", "A1" * 29),
+    "aws_temporary": ("ASIA", "A1" * 8), "azure_storage": ("AccountKey=", "a1B2" * 21), "atlassian": ("ATATT3", "a1B2" * 13),
+    "brevo": ("xkeysib-", "a1" * 32 + "-" + "a1B2" * 4), "databricks": ("dapi", "a1" * 16), "digitalocean": ("dop_v1_", "a1" * 32),
+    "discord_hook": ("discord.com/api/webhooks/12/", "a1B2" * 6), "docker": ("dckr_pat_", "a1B2" * 6), "doppler": ("dp.pt.", "a1B2" * 10),
+    "facebook": ("EAACEdEose0cBA", "a1B2" * 6), "figma": ("figd_", "a1B2" * 10), "github_pat": ("github_pat_", "a1B2" * 6),
+    "gitlab": ("glpat-", "a1B2" * 5), "google_client": ("GOCSPX-", "a1B2" * 6), "google_session": ("ya29.", "a1B2" * 6),
+    "grafana": ("glsa_", "a1B2" * 8 + "_0123abcd"), "heroku": ("HRKU-", "a1B2" * 9), "huggingface": ("hf_", "a1B2" * 8), "linear": ("lin_api_", "a1B2" * 10),
+    "mailchimp": ("", "a1" * 16 + "-us12"), "mailgun": ("key-", "a1" * 16), "newrelic": ("NRAK-", "A1B" * 9), "notion": ("ntn_", "a1B2" * 10),
+    "npm": ("npm_", "a1B2" * 9), "openai": ("sk-proj-", "a1B2" * 10), "planetscale": ("pscale_tkn_", "a1B2" * 8),
+    "postman": ("PMAK-", "a1" * 12 + "-" + "a1" * 17), "pulumi": ("pul-", "a1" * 20), "pypi": ("pypi-", "a1B2" * 13), "rubygems": ("rubygems_", "a1" * 24),
+    "sendgrid": ("SG.", "a1B2" * 4 + "." + "a1B2" * 4), "sentry": ("sntrys_", "a1B2" * 10), "shopify": ("shpat_", "a1" * 16),
+    "slack_app": ("xapp-1-", "a1B2" * 5), "slack_hook": ("hooks.slack.com/services/", "T1/B2/" * 4), "square": ("sq0atp-", "a1B2" * 6),
+    "stripe_hook": ("whsec_", "a1B2" * 5), "telegram": ("123456789:AA", "a1B" * 11), "terraform": ("a1B2c3D4e5F6g7.atlasv1.", "a1B2" * 15), "vault": ("hvs.", "a1B2" * 6),
+}
+
+
+def test_every_secret_rule_finds_its_kind_alone():
+    assert FIXED_PARTS.keys() | {"assign", "access", "hex"} == secrets.RULES.keys() and len(secrets.RULES) > 40
+    automaton = secrets.secret_automaton()
+    for kind, (begin, rest) in FIXED_PARTS.items():
+        found = lambda text: {(s["kind"], s["start"], s["end"]) for s in secrets._scan([text], automaton)[0]}
+        start = len("postgres") if kind == "url_password" else 0
+        assert (kind, 3 + start, 3 + len(begin + rest)) in found(f"é: {begin}{rest}"), kind
+        short = begin[: len(begin) // 2] if not rest else begin + rest[: len(rest) // 2]
+        assert kind not in {k for k, *_ in found(f"é: {short}")}, kind

@@ -33,13 +33,12 @@ def latest_versions(crimes: DataFrame, key: str = "DR_NO") -> DataFrame:
     count as earliest). Rows of equal date are ordered by their other columns, so the choice does
     not depend on how the rows are partitioned.
 
-    ``max_by`` has a map-side partial step: a report number repeated on very many rows is reduced
+    The maximum has a map-side partial step: a report number repeated on very many rows is reduced
     on every task before the shuffle.
     """
     others = [c for c in crimes.columns if c != key]
     rptd = report_timestamp("DATE_RPTD")
-    row = [F.col(c) for c in others]
-    newest = F.max_by(F.struct(*row), F.struct(rptd.isNotNull(), rptd, *row))
+    newest = F.max(F.struct(rptd.isNotNull(), rptd, F.struct(*others).alias("_row")))["_row"]
     return crimes.groupBy(key).agg(newest.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

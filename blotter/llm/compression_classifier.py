@@ -1,10 +1,9 @@
 """Text quality by compression: a text is like the examples that help to compress it.
 
 One zstandard dictionary is built from texts labelled good and one from texts labelled bad. Every text
-is compressed with both; the normalised difference of the sizes says which examples it resembles. How
-far it shrinks at all and how long it is (a word repeated a thousand times shrinks under any
-dictionary) go in beside it, and a logistic curve, fitted on labelled texts that built no dictionary,
-turns them into a probability.
+is compressed with both, in short pieces, so that a dictionary matters more than what the text repeats of itself. The difference
+of the two sizes, relative to the text's own size, says which examples it resembles. A logistic curve, fitted on labelled
+texts that built no dictionary, turns it into a probability.
 """
 
 from __future__ import annotations
@@ -20,19 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from blotter.llm.labelled import held_out, training_sample
+from blotter.llm.labelled import Curve, fit_curve, held_out, training_sample
 from blotter.llm.words import blocks
 
 SAMPLE_ROWS = 2000  # labelled texts per class that the model is fitted on, at most
 DICTIONARY_BYTES = 112 << 10
-PIECE_BYTES = 2000
+EXAMPLE_BYTES = 2000  # examples are cut for the dictionaries
+PIECE_BYTES = 500  # texts are cut for compression
 THRESHOLD = 0.3
 
 _COMPRESSORS: dict[int, tuple] = {}
 
 
+def _cut(text: bytes, size: int) -> list[bytes]:
+    return [text[i : i + size] for i in range(0, len(text), size)]
+
+
 def _dictionary(texts: Sequence[bytes]) -> bytes:
-    pieces = [t[i : i + PIECE_BYTES] for t in texts for i in range(0, len(t), PIECE_BYTES)]
+    pieces = [piece for t in texts for piece in _cut(t, EXAMPLE_BYTES)]
     size = max(1024, min(DICTIONARY_BYTES, sum(map(len, pieces)) // 4))
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
@@ -44,36 +48,29 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
 class CompressionModel:
     good: bytes
     bad: bytes
-    center: tuple[float, ...]
-    scale: tuple[float, ...]
-    weights: tuple[float, ...]
+    curve: Curve
 
-    def features(self, texts: Sequence[bytes]) -> np.ndarray:
+    def differences(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Bytes that the good examples save against the bad ones, per byte of each text."""
         key = hash((self.good, self.bad))
         if key not in _COMPRESSORS:
             _COMPRESSORS[key] = tuple(
                 zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d)) for d in (self.good, self.bad)
             )
         good, bad = _COMPRESSORS[key]
-        sizes = np.array([(len(good.compress(t)), len(bad.compress(t)), len(t) + 1) for t in texts], dtype=float).reshape(-1, 3)
-        ratio = np.log(sizes[:, 0] / sizes[:, 2])
-        length = np.log(sizes[:, 2])
-        difference = (sizes[:, 1] - sizes[:, 0]) / sizes[:, :2].max(axis=1)
-        return np.column_stack((difference, ratio, ratio**2, length, length**2, ratio * length))
+        saved = [sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _cut(t, PIECE_BYTES)) for t in texts]
+        return np.array(saved, dtype=float) / np.array([len(t) + 1 for t in texts], dtype=float)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """Probability of the good class for each text, the empty one included."""
-        return _logistic(((self.features(texts) - self.center) / self.scale), np.array(self.weights))
-
-
-def _logistic(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(weights[0] + x @ weights[1:], -30, 30)))
+        return self.curve.probability(self.differences(texts)[:, None])
 
 
 def fit(texts: Sequence[str], good: Sequence[bool]) -> CompressionModel:
     """Fit on labelled texts: even rows build the dictionaries, odd rows the curve.
 
-    With no or only one class among them, every text gets the share of good ones (half without any).
+    The curve gives the probability as if good and bad texts were equally common, so it does not depend on how many of each
+    were labelled. With no or only one class among them, every text gets the share of good ones (half without any).
     """
     data = [t.encode("utf-8", "surrogatepass") for t in texts]
     labels = np.array(good, dtype=bool)
@@ -82,23 +79,10 @@ def fit(texts: Sequence[str], good: Sequence[bool]) -> CompressionModel:
         halves[np.flatnonzero(labels == label)[1::2]] = True
     built = [_dictionary([data[k] for k in np.flatnonzero(~halves & (labels == label))]) for label in (True, False)]
     rows = np.flatnonzero(halves)
-    model = CompressionModel(*built, (0.0,) * 6, (1.0,) * 6, (0.0,) * 7)
-    y = labels[rows].astype(float)
-    if len(set(y)) < 2:
-        share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
-        return CompressionModel(*built, model.center, model.scale, (float(np.log(share / (1 - share))),) + (0.0,) * 6)
-    x = model.features([data[k] for k in rows])
-    center, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-    x = (x - center) / scale
-    ones, weights = np.column_stack((np.ones(len(x)), x)), np.zeros(x.shape[1] + 1)
-    penalty = np.diag([0.0] + [0.1] * x.shape[1])
-    for _ in range(60):  # damped Newton steps
-        p = _logistic(x, weights)
-        slope = ones.T @ (p - y) + penalty @ weights
-        curve = (ones * (p * (1 - p))[:, None]).T @ ones + penalty + 1e-6 * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights = weights - step * min(1.0, 2.0 / (np.abs(step).max() + 1e-12))
-    return CompressionModel(*built, tuple(center), tuple(scale), tuple(weights))
+    model = CompressionModel(*built, fit_curve(np.zeros((0, 1)), np.zeros(0), [int((~labels).sum()), int(labels.sum())]))
+    if len(set(labels[rows])) < 2:
+        return model
+    return CompressionModel(*built, fit_curve(model.differences([data[k] for k in rows])[:, None], labels[rows], [1, 1]))
 
 
 def fit_quality_model(
@@ -109,8 +93,8 @@ def fit_quality_model(
 
     Only this bounded sample reaches the driver. Rows with a null id, label or text are not used.
     """
-    rows = training_sample(docs, labels, label, sample_rows, doc_id, text)[0].collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))
+    sample, _ = training_sample(docs, labels, label, sample_rows, doc_id, text)
+    rows = sorted(sample.collect(), key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))
     return fit([r["text"] for r in rows], [r["label"] == 1 for r in rows])
 
 
@@ -119,7 +103,7 @@ def quality_scores(docs: DataFrame, model: CompressionModel, doc_id: str = "doc_
 
     def score(texts: pa.Array) -> pa.Array:
         found = [model.scores([t.encode("utf-8", "surrogatepass") for t in block]) for block in blocks(texts)]
-        return pa.array(np.concatenate(found), pa.float64())
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
 
     scores = arrow_udf(score, "double")(F.col(text))
     return docs.select(F.col(doc_id), held_out(F.col(doc_id)).alias("held_out"), scores.alias("score")).withColumn(

@@ -2,6 +2,7 @@
 
 import random
 import time
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -338,12 +339,18 @@ def test_rows_without_an_id_of_their_own_are_filtered(spark, work, stored):
 
 
 def test_quality_model_on_held_out_rows(spark):
-    base = data("sf0.01")
+    base = data("sf0.1")
     scored = queries.quality_scores(spark, base)
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    rows = scored.join(labels, "doc_id").filter("held_out and quality is not null").collect()
-    right = sum(r["predicted"] == r["quality"] for r in rows) / len(rows)
-    assert right >= 0.9 and all(0 <= r["score"] <= 1 for r in rows)
+    rows = scored.join(labels, "doc_id", "left").select("doc_id", "held_out", "score", "predicted", "quality").collect()
+    for r in rows:
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0)
+        assert 0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.3)
+    known = [r for r in rows if r["held_out"] and r["quality"] is not None]
+    assert sum(r["predicted"] == r["quality"] for r in known) / len(known) >= 0.95
+    # The score orders texts as the difference of compressed sizes does: how often is a good one above a bad one?
+    good, bad = ([r["score"] for r in known if r["quality"] == k] for k in (1, 0))
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) / (len(good) * len(bad)) >= 0.97
 
 
 def test_quality_model_without_labels(spark):

@@ -21,8 +21,8 @@ if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from blotter.plans import (
-    addresses, calendar, day_parts, employees, forecast, hotspots, income, methods, model, outcomes, places, profiles, records,
-    series, stations, totals,
+    addresses, calendar, codes, day_parts, employees, forecast, hotspots, income, late_reports, methods, model, near_repeats,
+    outcomes, places, profiles, records, series, stations, totals,
 )
 from blotter.session import build_session
 from blotter.sources.files import write_csv, write_parquet
@@ -95,6 +95,9 @@ TABLE_JOBS = {
     "overlapping_series": series.overlapping_series,
     "significant_hotspots": hotspots.significant_hotspots,
     "similar_crime_types": methods.similar_crime_types,
+    "near_repeat_risk": near_repeats.near_repeat_risk,
+    "late_report_correction": late_reports.late_report_correction,
+    "crime_code_tables": codes.crime_code_tables,
     "address_variants": addresses.address_variants,
     "distinct_addresses_between": addresses.distinct_addresses_between,
     "arrest_rate_after_days": outcomes.arrest_rate_after_days,

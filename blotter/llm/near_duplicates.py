@@ -28,6 +28,7 @@ from blotter.operators.components import connected_components
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 shares no band with a probability of 5e-6
 THRESHOLD_PERCENT = 80
 PART = 256  # documents compared at once
+COUNTERS = 1 << 16  # for the frequency of shingles; those that share one count together
 
 SKETCH = "n_shingles bigint, digest array<bigint>, bands array<bigint>"
 _EMPTY = np.uint64(2**64 - 1)
@@ -211,32 +212,87 @@ def near_duplicates(
     )
 
 
+def _count_shingles(n: int) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                keys, _ = shingle_sets(block, n)
+                counts += np.bincount((keys % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["counter", "n"])
+
+    return count
+
+
+def rarest_shingles(texts: list[str], n: int, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each text, with their texts: so many that two texts of ``percent`` similarity share one.
+
+    ``counts`` tells how frequent shingles are. It decides which ones are taken, not whether one is shared.
+    """
+    keys, text = shingle_sets(texts, n)
+    order = np.lexsort((keys, counts[(keys % np.uint64(COUNTERS)).astype(np.int64)], text))
+    keys, text = keys[order], text[order]
+    sizes = np.bincount(text, minlength=len(texts))
+    place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+    # Similar texts have at least ``percent`` of each one's shingles in common.
+    taken = place <= sizes[text] + (-percent * sizes[text]) // 100
+    return keys[taken], text[taken]
+
+
+def _rarest(n: int, percent: int, counts: np.ndarray) -> Callable:
+    def rarest(texts: pa.Array) -> pa.Array:
+        lists = []
+        for block in blocks(texts):
+            keys, text = rarest_shingles(block, n, percent, counts)
+            ends = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=len(block)))))
+            lists.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64))))
+        return pa.concat_arrays(lists)
+
+    return arrow_udf(rarest, "array<bigint>")
+
+
 def _rest(large: DataFrame, texts: DataFrame, links: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
     """Links between different parts of large groups.
 
-    Most members of a family are connected by now. What remains is to compare the members outside the
-    group's largest component with all others: each block of them meets each part once.
+    Most members of a family are connected by now. Others share a band through a common template only, so the members of
+    groups that are not connected yet meet anew: by their rarest shingles, of which similar texts share at least one. In each new group,
+    the members outside its largest component are compared with all others: each block of them meets each part once.
     """
+    spark = large.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     found = connected_components(links, f"{folder}/families")
-    named = large.join(found, large["doc_id"] == found["node"], "left").select(
-        "leader", "doc_id", "part", F.coalesce("component", "doc_id").alias("component")
+    component = F.coalesce("component", "doc_id").alias("component")
+    named = large.join(found, large["doc_id"] == found["node"], "left").select("leader", "doc_id", component)
+    several = named.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    open_members = stored(named.join(several, "leader", "left_semi").select("doc_id", "component").distinct(), "open")
+
+    rows = texts.join(open_members, "doc_id")
+    counted = rows.select("text").mapInArrow(_count_shingles(n), "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for r in counted.collect():  # COUNTERS rows at most
+        counts[r["counter"]] = r["n"]
+    keyed = stored(rows.select("doc_id", "component", F.explode(_rarest(n, percent, counts)("text")).alias("shingle")), "rarest")
+    shared = keyed.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("leader")
+    ).filter("low != high")
+    members = stored(keyed.join(shared.select("shingle", "leader"), "shingle").select("leader", "doc_id", "component").distinct(), "met")
+
+    counts_of = members.groupBy("leader", "component").count()
+    main = counts_of.groupBy("leader").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"), F.ceil(F.sum("count") / PART).cast("int").alias("parts"),
+        F.ceil((F.sum("count") - F.max("count")) / PART).cast("int").alias("blocks"),
     )
-    named.write.parquet(f"{folder}/named")
-    named = large.sparkSession.read.parquet(f"{folder}/named")
-    counts = named.groupBy("leader", "component").count()
-    main = counts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.sum("count").alias("size"))
-    outside = named.join(main, "leader").filter("component != main")
-    blocks_of = outside.groupBy("leader").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks"))
-    sized = large.select("leader", "parts").distinct().join(blocks_of, "leader")
+    sized = members.join(main, "leader")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    inner = named.join(sized, "leader").select("leader", "doc_id", "part", every("blocks").alias("block"))
-    outer = outside.select("leader", "doc_id").join(sized, "leader").select(
-        "leader", "doc_id", every("parts").alias("part"), F.pmod(F.xxhash64(F.lit(1), "doc_id"), "blocks").cast("int").alias("block")
-    )
-    grouped = inner.union(outer.select("leader", "doc_id", "part", "block")).distinct()
-    more = _links(grouped, texts, ["leader", "part", "block"], n, percent)
-    more.write.parquet(f"{folder}/more-links")
-    return large.sparkSession.read.parquet(f"{folder}/more-links")
+    one_of = lambda count, seed: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), count).cast("int")
+    inner = sized.select("leader", "doc_id", one_of("parts", 0).alias("part"), every("blocks").alias("block"))
+    outer = sized.filter("component != main").select("leader", "doc_id", every("parts").alias("part"), one_of("blocks", 1).alias("block"))
+    return stored(_links(inner.union(outer).distinct(), texts, ["leader", "part", "block"], n, percent), "more-links")
 
 
 def drop_near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", stored: bool = False, **options) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from blotter.llm import (
@@ -313,6 +314,30 @@ def test_large_groups_are_cut_into_parts(spark, work, monkeypatch):
     assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain.components(rows, 2)
 
 
+def test_a_common_template_does_not_pair_all_texts(spark, work, monkeypatch):
+    """Texts that share two thirds of their words are no near copies; only few of them may meet again."""
+    template = [f"w{k}" for k in range(100)]
+    rows = [(k, " ".join(template + [f"y{k}-{j}" for j in range(50)])) for k in range(400)]
+    rows += [(1000 + k, rows[k][1] + " more words") for k in range(0, 400, 40)]
+    monkeypatch.setattr(near_duplicates, "PART", 8)
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), work, words=2))
+    assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain.components(rows, 2)
+    assert spark.read.parquet(f"{work}/open").count() > 300
+    assert spark.read.parquet(f"{work}/met").count() < 50
+
+
+def test_similar_texts_share_one_of_their_rarest_shingles():
+    draw = random.Random(6)
+    counts = np.array([draw.randrange(5) for _ in range(near_duplicates.COUNTERS)])
+    for _ in range(300):
+        common = [f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(1, 60))]
+        pair = [" ".join(common + [f"{side}{k}" for k in range(draw.randrange(1 + len(common) // 8))]) for side in "ab"]
+        sets = [set(t.split()) for t in pair]
+        if 100 * len(sets[0] & sets[1]) >= 80 * len(sets[0] | sets[1]):
+            keys, text = near_duplicates.rarest_shingles(pair, 1, 80, counts)
+            assert set(keys[text == 0]) & set(keys[text == 1])
+
+
 def test_contaminated_documents_are_removed(spark, work):
     items = spark.createDataFrame(plain.BENCHMARK, "item_id int, text string")
     docs = plain.documents(spark)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from blotter.plans import day_parts, income, profiles, stations
+from blotter.plans import day_parts, income, places, profiles, stations
 from tests.conftest import data
 
 
@@ -46,3 +46,10 @@ def test_nearest_station_pairs_no_rows(spark):
     df.collect()
     text = plan(df)
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_crime_points_are_not_broadcast(spark):
+    df = places.crime_rate_by_zip(spark, data("sf0.001"))
+    df.collect()
+    (join,) = {line.split("[")[0].split()[-1] for line in plan(df).splitlines() if "Join" in line and "cx#" in line}
+    assert join == "SortMergeJoin"

@@ -1,17 +1,17 @@
 """Bursts of crimes and busy addresses, found while reports stream in order of their report date.
 
-Both jobs keep a little state per key (a reporting district, an address), which expires when no later report can change it.
-What they find is stored per batch, in a folder that a replayed batch overwrites: final rows once, and rows that may still change with each batch that
-touches their key. Reading takes the final rows and each key's latest others, so stops and restarts change nothing.
+Bursts keep a little state per reporting district, which expires when no later report can change it. There are far more addresses than districts, so
+their recent reports are a table, which each batch reads and replaces.
+What both find is stored per batch, in a folder that a replayed batch overwrites: final rows once, and rows that may still change with each batch that
+touches their key. Reading takes the latest of those, so stops and restarts change nothing.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,7 +30,7 @@ ALERT_REPORTS = 3
 ALERT_DAYS = 30
 
 _BURST = "RPT_DIST_NO int, first_second bigint, last_second bigint, reports bigint, final boolean"
-_ALERT = "location string, alert_day int, reports bigint, final boolean"
+_ALERT = "location string, alert_day int, reports bigint"
 
 
 def _in_time() -> Column:
@@ -64,44 +64,24 @@ def _bursts(key: tuple, pages: Iterable[pd.DataFrame], state: GroupState) -> Ite
     yield pd.DataFrame(rows, columns=["RPT_DIST_NO", "first_second", "last_second", "reports", "final"])
 
 
-def reports_within(reports: list[tuple[int, int]], days: list[int], span: int) -> list[int]:
-    """For each of the ascending ``days``: different report numbers in the ``span`` days that end with it. ``reports`` are sorted (day, number)."""
-    held, counts, low, high = Counter(), [], 0, 0
-    for day in days:
-        while high < len(reports) and reports[high][0] <= day:
-            held[reports[high][1]] += 1
-            high += 1
-        while low < high and reports[low][0] <= day - span:
-            held[reports[low][1]] -= 1
-            if not held[reports[low][1]]:
-                del held[reports[low][1]]
-            low += 1
-        counts.append(len(held))
-    return counts
-
-
-def _alerts(key: tuple, pages: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Days on which an address becomes busy; the state holds its reports of the last 30 days and the last day judged for good."""
-    days, numbers, judged = state.get if state.exists else ((), (), -1)
-    reports = set(zip(days, numbers))
-    for page in pages:
-        reports.update(zip(page["day"].tolist(), page["DR_NO"].tolist()))
-    reports = sorted(reports)
-    complete = state.getCurrentWatermarkMs() // (DAY * 1000)  # no further report of this day or an earlier one comes
-    open_days = sorted({day for day, _ in reports if day > judged})
-    rows = [(key[0], 0, 0, False)]
-    before = reports_within(reports, [day - 1 for day in open_days], ALERT_DAYS)
-    for day, now, earlier in zip(open_days, reports_within(reports, open_days, ALERT_DAYS), before):
-        if now >= ALERT_REPORTS > earlier:
-            rows.append((key[0], day, now, day <= complete))
-    kept = [r for r in reports if r[0] > complete - ALERT_DAYS]
-    if kept:
-        state.update(([r[0] for r in kept], [r[1] for r in kept], max(judged, complete)))
-        waiting = [day for day in open_days if day > complete]
-        state.setTimeoutTimestamp((waiting[0] if waiting else max(kept[-1][0] + ALERT_DAYS, complete + 1)) * DAY * 1000)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=["location", "alert_day", "reports", "final"])
+def _alerts(reports: DataFrame) -> DataFrame:
+    """Days on which an address becomes busy, from its reports (location, DR_NO, day).
+
+    A report counts for 30 days, or until its number is reported again. Counts change only where one comes or goes, so their
+    running sum tells every day's. The first shuffle is by address and number: a busy address is spread over tasks.
+    """
+    one = Window.partitionBy("location", "DR_NO").orderBy("day")
+    until = F.least(F.col("day") + ALERT_DAYS, F.lead("day").over(one))
+    changes = F.array(*(F.struct(day.alias("day"), F.lit(change).alias("change")) for day, change in ((F.col("day"), 1), (F.col("until"), -1))))
+    held = F.sum("change").over(Window.partitionBy("location").orderBy("day"))
+    return (
+        reports.repartition("location", "DR_NO").distinct()
+        .withColumn("until", until).select("location", F.inline(changes))
+        .groupBy("location", "day").agg(F.sum("change").alias("change"))
+        .select("location", F.col("day").alias("alert_day"), held.alias("reports"), "change")
+        .filter((F.col("reports") >= ALERT_REPORTS) & (F.col("reports") - F.col("change") < ALERT_REPORTS))
+        .drop("change")
+    )
 
 
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -113,6 +93,31 @@ def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _alert_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Store each batch's alerts, and the reports of the last 30 days for the next batch.
+
+    Recent reports go to two folders in turn, so a replayed batch finds those that it began with.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        recent = lambda epoch: f"{path}/recent/turn={epoch % 2}"
+        reports, judged = batch.persist(), None  # read three times
+        if epoch_id:
+            known = batch.sparkSession.read.schema(batch.schema).parquet(recent(epoch_id - 1))
+            judged = known.agg(F.max("day")).first()[0]
+            if judged is not None:
+                reports = known.union(batch.filter(F.col("day") >= judged))  # more reports of the newest day may still come
+        newest = reports.agg(F.max("day")).first()[0]
+        reports.filter(F.col("day") >= F.lit(newest) - ALERT_DAYS).distinct().write.mode("overwrite").parquet(recent(epoch_id))
+        found = _alerts(reports)
+        if judged is not None:
+            found = found.filter(F.col("alert_day") >= judged)
+        _batch_writer(f"{path}/alerts")(found, epoch_id)
+        batch.unpersist()
+
+    return write
+
+
 def _latest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
     """Final rows, and of each key the others that its latest batch gave."""
     found = spark.read.schema(f"{schema}, batch bigint").parquet(path)
@@ -161,27 +166,25 @@ def late_reports(spark: SparkSession, result_path: str) -> DataFrame:
 
 def start_address_alerts(
     spark: SparkSession, source: str, checkpoint: str, result_path: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None, wait: bool = True, interval: str = "30 seconds", state_partitions: int | None = 8,
+    max_files_per_trigger: int | None = None, wait: bool = True, interval: str = "30 seconds", state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Find the days on which an address gets its third report within 30 days.
 
     Files must arrive in order of report date; reports of one day may spread over batches. Rows without a readable report date are left out.
+    ``state_partitions`` replaces the session's number of shuffle partitions.
     """
     crimes = crime_file_stream(spark, source, max_files_per_trigger)
-    found = (
-        crimes.select(normalize_address("LOCATION").alias("location"), "DR_NO", F.unix_date(report_date("DATE_RPTD")).alias("day"))
-        .filter("day is not null")
-        .withColumn("at", F.timestamp_seconds(F.col("day").cast("bigint") * DAY))
-        .withWatermark("at", "1 day")
-        .groupBy("location")
-        .applyInPandasWithState(_alerts, _ALERT, "days array<int>, numbers array<bigint>, judged int", "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = found.writeStream.outputMode("update").foreachBatch(_batch_writer(result_path)).option("checkpointLocation", checkpoint)
+    reports = crimes.select(
+        normalize_address("LOCATION").alias("location"), "DR_NO", F.unix_date(report_date("DATE_RPTD")).alias("day")
+    ).filter("day is not null")
+    writer = reports.writeStream.foreachBatch(_alert_writer(result_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return _run(_start(spark, writer, state_partitions), wait and available_now)
 
 
 def address_alerts_result(spark: SparkSession, result_path: str) -> DataFrame:
     """One row per unbroken run of busy days of an address: its first day, and the reports counted on it."""
-    found = _latest(spark, result_path, _ALERT, "location")
-    return found.select("location", F.date_from_unix_date("alert_day").alias("alert_day"), "reports")
+    found = spark.read.schema(_ALERT).parquet(f"{result_path}/alerts/*")
+    # Batches that share a day both find its alerts; the later one knows all reports.
+    latest = found.groupBy("location", "alert_day").agg(F.max("reports").alias("reports"))
+    return latest.select("location", F.date_from_unix_date("alert_day").alias("alert_day"), "reports")

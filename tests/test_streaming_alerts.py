@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from blotter.sources.tables import CRIME_SCHEMA
 from blotter.streaming import alerts
 from tests.builders import crime_rows
+from tests.test_plans import plan
 
 START = datetime(2020, 1, 1)
 
@@ -20,7 +21,7 @@ def made_up_reports():
     """(report day, row), in order of report day; some late, unreadable or repeated."""
     draw = random.Random(11)
     found = []
-    for k in range(700):
+    for k in range(900):
         reported = draw.randrange(200)
         occurred = reported - draw.choice([0, 0, 1, 3, 29, 30, 31, 90, -1])
         found.append((reported, {
@@ -90,3 +91,19 @@ def test_alerts_survive_restarts(spark, folder):
                 expected.add((address, (START + timedelta(days=day)).date(), busy(day)))
     found = [tuple(r) for r in alerts.address_alerts_result(spark, f"{folder}/result").collect()]
     assert len(found) == len(expected) > 20 and set(found) == expected
+
+
+def test_alerts_keep_recent_reports_alone_and_need_no_python(spark, folder):
+    def arrive(name, *reports):
+        rows = crime_rows(*({"DR_NO": number, "DATE_RPTD": text_of(day), "LOCATION": "1 OAK"} for day, number in reports))
+        spark.createDataFrame(rows, CRIME_SCHEMA).write.parquet(f"{folder}/landing/{name}")
+        alerts.start_address_alerts(spark, f"{folder}/landing/*", f"{folder}/checkpoint", f"{folder}/result", state_partitions=2)
+        return sorted(r["DR_NO"] for r in spark.read.parquet(f"{folder}/result/recent/turn={name % 2}").collect())
+
+    assert arrive(0, (0, 1), (20, 2), (40, 3)) == [2, 3]
+    assert arrive(1, (40, 4), (45, 2)) == [2, 2, 3, 4]  # number 2 is reported again and counts once
+    assert arrive(2, (90, 5)) == [5]
+    found = [tuple(r) for r in alerts.address_alerts_result(spark, f"{folder}/result").collect()]
+    assert found == [("1 OAK", (START + timedelta(days=40)).date(), 3)]
+    reports = spark.createDataFrame([("1 OAK", 1, 0)], "location string, DR_NO bigint, day int")
+    assert "Python" not in plan(alerts._alerts(reports)) and "Pandas" not in plan(alerts._alerts(reports))

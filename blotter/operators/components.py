@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,18 @@ BUSY_LINKS = 1000
 MOST_BUSY_NODES = 100_000
 
 
+def smallest_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count`` - 1 the smallest node that each reaches over the links (a, b), all in memory."""
+    found = np.arange(count)
+    while len(a):
+        np.minimum.at(found, np.maximum(a, b), np.minimum(a, b))
+        while (further := found[found]).tobytes() != found.tobytes():
+            found = further
+        a, b = found[a], found[b]
+        a, b = a[a != b], b[a != b]
+    return found
+
+
 def _to_smallest(edges: DataFrame, upward: bool, count: int) -> DataFrame:
     """Tie the neighbours of every node to the smallest of them (and the node itself).
 

@@ -2,12 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_AT_ONCE = 1 << 20
+
+
+def with_tiles(rows: DataFrame, tiles: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """The rows with a column ``tile_<axis>`` per axis, so that any two rows within reach on every axis share a tile.
+
+    ``tiles`` gives the length of a tile and the reach for each axis. A row is copied only to the tiles before its own that
+    it can reach; two rows meet in the lower tile of both on every axis.
+    """
+    for axis, (length, reach) in tiles.items():
+        first, own = (F.floor((F.col(axis) - back) / length) for back in (reach, 0))
+        rows = rows.select("*", F.explode(F.sequence(first, own)).alias(f"tile_{axis}"))
+    return rows
+
+
+def candidates(kind: np.ndarray, cells: Sequence[np.ndarray], spans: Sequence[int], own: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs of one kind whose cells are at most ``spans`` apart on each axis, each pair once, in parts
+    of bounded size. Without ``own``, pairs within one cell are left out."""
+    key, steps = kind.astype(np.int64), []
+    for cell, span in zip(cells, spans):
+        width = int(cell.max() - cell.min()) + 2 * span + 1
+        key = key * width + (cell - cell.min() + span)
+        steps = [step * width for step in steps] + [1]
+    order = np.argsort(key, kind="stable")
+    key, rows = key[order], np.arange(len(key))
+    for shift in product(*(range(-span, span + 1) for span in spans[:-1])):
+        if shift < (0,) * len(shift):
+            continue
+        to = key + sum(by * step for by, step in zip(shift, steps))
+        if any(shift):
+            low = np.searchsorted(key, to - spans[-1])
+        else:
+            low = rows + 1 if own else np.searchsorted(key, key, "right")
+        count = np.searchsorted(key, to + spans[-1], "right") - low
+        found = np.flatnonzero(count)
+        ends = np.cumsum(count[found])
+        for part in np.split(found, np.searchsorted(ends, np.arange(PAIRS_AT_ONCE, ends[-1], PAIRS_AT_ONCE))) if len(found) else []:
+            n = count[part]
+            partner = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield order[np.repeat(part, n)], order[partner]
+
 
 def near_pairs(rows: DataFrame, keys: Sequence[str], reach: Mapping[str, float]) -> DataFrame:
     """Each pair of rows of equal ``keys`` that differ by at most ``reach`` on every axis, once, as structs ``a`` and ``b``.

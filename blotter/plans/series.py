@@ -1,21 +1,26 @@
 """Crime series: reports of one crime code, close in place and time and done by a common method.
 
 Two reports are linked when they share the crime code and a method code, lie at most 30 days and 500 metres
-apart; a series is everything reached over links. Busy places would give very many pairs, so pairs are
-not listed: cells are small enough that all reports of a cell are linked, which one link each to the cell's
-smallest number expresses, and of two near cells only one link has to be found. For that, each position keeps its
-first and last day alone.
+apart; a series is everything reached over links. Reports are dealt out once, by tiles of the map and the calendar that
+overlap by the reach of a link. Each tile gives its reports the smallest number that they reach within it, and only the
+parts that share a report with another tile are then joined.
+
+Busy places would give very many pairs, so pairs are not listed: cells are small enough that all reports of a cell are
+linked, which one link each to the cell's smallest number expresses, and of two near cells only one link has to be found.
+For that, each position keeps its first and last day alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import report_date
-from blotter.functions.geo import planar_distance
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, smallest_reached
 from blotter.operators.intervals import overlapping_pairs
+from blotter.operators.near import candidates, with_tiles
 from blotter.plans.stations import projected_points
 from blotter.session import new_work_dir
 from blotter.sources.tables import crime_reports
@@ -23,51 +28,51 @@ from blotter.sources.tables import crime_reports
 MAX_DAYS = 30
 MAX_METRES = 500.0
 CELL_METRES = 353.0  # the diagonal of a cell stays below MAX_METRES
-SEARCH_METRES = 1500.0  # cells in which neighbours are looked up
-
-
-def _cells(value: Column, size: float) -> Column:
-    return F.floor(value / size)
-
-
-def _reached(value: Column) -> Column:
-    """The search cells within reach of a coordinate, with a metre to spare for rounding."""
-    return F.explode(F.sequence(_cells(value - MAX_METRES - 1, SEARCH_METRES), _cells(value + MAX_METRES + 1, SEARCH_METRES)))
+TILE_METRES = 3000.0
+TILE_DAYS = 12 * (MAX_DAYS + 1)
+TILE = ("tile_x", "tile_y", "tile_day")
 
 
 def _by_method(crimes: DataFrame) -> DataFrame:
-    """One row per located and dated report row and method code, with its period of 31 days."""
+    """One row per located and dated report row, method code and tile in which it can have links."""
     day = F.unix_date(report_date("DATE_OCC"))
     methods = F.array_distinct(F.filter(F.split("MOCODES", r"\s+"), lambda code: code != ""))
-    return (
+    rows = (
         projected_points(crimes, "CRM_CD", "DATE_OCC", "MOCODES")
-        .select("DR_NO", "CRM_CD", "x", "y", day.alias("day"), F.explode(methods).alias("method"))
-        .filter("day is not null and CRM_CD is not null and DR_NO is not null")
-        .withColumn("period", F.floor(F.col("day") / (MAX_DAYS + 1)))
-    )
-
-
-def _near_cells(members: DataFrame) -> DataFrame:
-    """Pairs of cells, named by their smallest report numbers, that hold linked reports."""
-    places = members.groupBy("CRM_CD", "method", "period", "x", "y", "first_no").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    later = places.withColumns({"sx": _cells(F.col("x"), SEARCH_METRES), "sy": _cells(F.col("y"), SEARCH_METRES)})
-    earlier = (
-        places.select("*", _reached(F.col("x")).alias("sx"))
-        .select("*", _reached(F.col("y")).alias("sy"))
-        .select("*", F.explode(F.array("period", F.col("period") + 1)).alias("seen_in"))
-    )
-    a, b = later.alias("a"), earlier.alias("b")
-    same_place = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("CRM_CD", "method", "sx", "sy")]
-    in_time = (F.col("a.period") == F.col("b.period")) | (F.col("a.first_day") - F.col("b.last_day") <= MAX_DAYS)
-    distance = planar_distance(F.col("a.x"), F.col("a.y"), F.col("b.x"), F.col("b.y"))
-    return (
-        a.join(b, [*same_place, F.col("a.period") == F.col("b.seen_in")])
-        .filter((F.col("a.first_no") != F.col("b.first_no")) & in_time & (distance <= MAX_METRES))
-        .select(F.greatest("a.first_no", "b.first_no").alias("a"), F.least("a.first_no", "b.first_no").alias("b"))
-        .distinct()
+        .select("DR_NO", "CRM_CD", "x", "y", day.alias("day"), "MOCODES")
+        .dropna()
     )
+    # Reports are dealt out before they are copied for each of their methods.
+    near = with_tiles(rows, {"x": (TILE_METRES, MAX_METRES + 1), "y": (TILE_METRES, MAX_METRES + 1), "day": (TILE_DAYS, MAX_DAYS)})
+    return near.repartition(*TILE).select("DR_NO", "CRM_CD", "x", "y", "day", *TILE, F.explode(methods).alias("method"))
+
+
+def _linked_in_tile(rows: pa.Table) -> pa.Table:
+    """Each report of a tile that has links there, with the smallest number that it reaches over them."""
+    number, x, y, day, crime = (rows[c].to_numpy() for c in ("DR_NO", "x", "y", "day", "CRM_CD"))
+    method = rows["method"].combine_chunks().dictionary_encode().indices.to_numpy()
+    kind = np.unique(crime.astype(np.int64) << 32 | method, return_inverse=True)[1]
+    numbers, report = np.unique(number, return_inverse=True)
+    period, cx, cy = (np.floor(v / size).astype(np.int64) for v, size in ((day, MAX_DAYS + 1), (x, CELL_METRES), (y, CELL_METRES)))
+
+    order = np.lexsort((y, x, cy, cx, period, kind))
+    report, day, x, y, kind, period, cx, cy = (v[order] for v in (report, day, x, y, kind, period, cx, cy))
+    new_cell = np.any([np.diff(v, prepend=v[0] - 1) != 0 for v in (kind, period, cx, cy)], axis=0)
+    first = np.minimum.reduceat(report, np.flatnonzero(new_cell))[np.cumsum(new_cell) - 1]
+    a, b = [report], [first]
+
+    at = np.flatnonzero(new_cell | (np.diff(x, prepend=x[0]) != 0) | (np.diff(y, prepend=y[0]) != 0))  # one row per position
+    first_day, last_day = np.minimum.reduceat(day, at), np.maximum.reduceat(day, at)
+    first, x, y = first[at], x[at], y[at]
+    for i, j in candidates(kind[at], (period[at], cx[at], cy[at]), (1, 2, 2), own=False):
+        in_time = np.maximum(first_day[i], first_day[j]) - np.minimum(last_day[i], last_day[j]) <= MAX_DAYS
+        linked = in_time & (np.sqrt((x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2) <= MAX_METRES)
+        pairs = np.unique(first[i[linked]] * len(numbers) + first[j[linked]])
+        a.append(pairs // len(numbers))
+        b.append(pairs % len(numbers))
+    smallest = smallest_reached(len(numbers), np.concatenate(a), np.concatenate(b))
+    several = np.bincount(smallest, minlength=len(numbers))[smallest] > 1
+    return pa.table({"DR_NO": numbers[several], "first_no": numbers[smallest[several]]})
 
 
 def find_series(crimes: DataFrame, folder: str) -> DataFrame:
@@ -76,17 +81,18 @@ def find_series(crimes: DataFrame, folder: str) -> DataFrame:
     Rows without a usable point, a readable date or a method code are linked with nothing. ``folder`` (new, on
     shared storage) holds working tables.
     """
-    rows = _by_method(crimes).withColumns({"cx": _cells(F.col("x"), CELL_METRES), "cy": _cells(F.col("y"), CELL_METRES)})
-    cell = ["CRM_CD", "method", "period", "cx", "cy"]
-    rows.join(rows.groupBy(*cell).agg(F.min("DR_NO").alias("first_no")), cell).write.parquet(f"{folder}/members")
-    members = crimes.sparkSession.read.parquet(f"{folder}/members")
-    within = members.select(F.col("DR_NO").alias("a"), F.col("first_no").alias("b")).filter("a != b").distinct()
-    within.union(_near_cells(members)).write.parquet(f"{folder}/links")
-    found = connected_components(crimes.sparkSession.read.parquet(f"{folder}/links"), f"{folder}/series")
-    sizes = found.groupBy("component").agg(F.count("*").alias("reports"))
-    return found.join(sizes, "component").select(
-        F.col("node").alias("DR_NO"), F.col("component").alias("series"), "reports"
-    )
+    spark = crimes.sparkSession
+    _by_method(crimes).groupBy(*TILE).applyInArrow(_linked_in_tile, "DR_NO bigint, first_no bigint").write.parquet(f"{folder}/tiles")
+    tiles = spark.read.parquet(f"{folder}/tiles")
+    # Parts of a series in several tiles share reports.
+    known = tiles.groupBy("DR_NO").agg(F.min("first_no").alias("first_no"), F.array_sort(F.collect_set("first_no")).alias("parts"))
+    known.write.parquet(f"{folder}/reports")
+    known = spark.read.parquet(f"{folder}/reports")
+    links = known.filter("size(parts) > 1").select(F.explode("parts").alias("a"), F.col("first_no").alias("b")).filter("a != b").distinct()
+    joined = connected_components(links, f"{folder}/series")
+    found = known.join(joined, known["first_no"] == joined["node"], "left").select("DR_NO", F.coalesce("component", "first_no").alias("series"))
+    sizes = found.groupBy("series").agg(F.count("*").alias("reports"))
+    return found.join(sizes, "series").select("DR_NO", "series", "reports")
 
 
 def crime_series(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,16 @@ def test_series_match_all_pairs(spark, folder):
     assert {tuple(r) for r in found} == {(k, find(k), sizes[find(k)]) for k in linked} and len(found) == len(linked)
 
 
+def test_reports_without_links_are_not_stored_between_steps(spark, folder):
+    """Most reports have no link, so working tables must not grow with all reports and their methods."""
+    alone = [{"DR_NO": k, "LAT": 33 + k * 0.01, "MOCODES": "0100 0200 0300"} for k in range(100, 300)]
+    chain = [{"DR_NO": k, "LAT": 40 + k * 0.004, "MOCODES": "0100 0200"} for k in range(1, 31)]  # 13 km, so over several tiles
+    found = series.find_series(crimes(spark, alone + chain), folder)
+    assert {tuple(r) for r in found.collect()} == {(k, 1, 30) for k in range(1, 31)}
+    stored = [spark.read.parquet(str(done.parent)).count() for done in Path(folder).rglob("_SUCCESS")]
+    assert 30 <= max(stored) < 60
+
+
 def test_sites_match_all_pairs(spark):
     draw = random.Random(7)
     rows = [

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from blotter.operators import near
 from blotter.operators.near import near_pairs
 from blotter.plans import codes, late_reports, near_repeats
 from tests.test_places_and_series import crimes, project, text_of
@@ -26,6 +28,19 @@ def test_near_pairs_match_all_pairs(spark):
     assert near_pairs(table.limit(0), ["kind"], {"x": 10, "day": 3}).count() == 0
 
 
+def test_candidates_match_all_pairs(monkeypatch):
+    monkeypatch.setattr(near, "PAIRS_AT_ONCE", 50)
+    draw = np.random.default_rng(3)
+    kind, x, y = draw.integers(0, 2, 200), draw.integers(-9, 9, 200), draw.integers(5, 20, 200)
+    for own in (True, False):
+        found = [frozenset(map(int, pair)) for part in near.candidates(kind, (x, y), (1, 2), own) for pair in zip(*part)]
+        expected = {
+            frozenset((a, b)) for a, b in combinations(range(200), 2)
+            if kind[a] == kind[b] and abs(x[a] - x[b]) <= 1 and abs(y[a] - y[b]) <= 2 and (own or (x[a], y[a]) != (x[b], y[b]))
+        }
+        assert len(found) == len(set(found)) > 200 and set(found) == expected
+
+
 def test_near_repeats_match_all_pairs(spark, folder):
     draw = random.Random(4)
     rows = [
@@ -38,19 +53,19 @@ def test_near_repeats_match_all_pairs(spark, folder):
     rows += [{**row, "DR_NO": row["DR_NO"] + 1000} for row in rows[:20]]  # other reports at the same place and time
     odd = [{"CRM_CD": 900, "LAT": 0.0}, {"CRM_CD": 900, "DATE_OCC": "N/A"}, {"CRM_CD": 900}, {"CRM_CD": 901, "LON": math.nan}]
     band = lambda value, bounds: next((b for b in bounds if value <= b), None)
-    near, soon, both, total = Counter(), Counter(), Counter(), Counter()
+    close, soon, both, total = Counter(), Counter(), Counter(), Counter()
     for a, b in combinations(rows, 2):
         if a["CRM_CD"] == b["CRM_CD"]:
             far = band(math.dist(project(a["LAT"], a["LON"]), project(b["LAT"], b["LON"])), (100, 200, 400))
             apart = [r["DATE_OCC"] for r in (a, b)]
             late = band(abs(DAY[apart[0]] - DAY[apart[1]]), (7, 14, 28))
-            for counter, key in ((near, far), (soon, late), (both, (far, late)), (total, None)):
+            for counter, key in ((close, far), (soon, late), (both, (far, late)), (total, None)):
                 counter[a["CRM_CD"], key] += 1
     found = near_repeats.repeat_ratios(crimes(spark, rows + odd + rows[:50]), folder + "/work").collect()
     assert len(found) == 18 and sum(r["pairs"] for r in found) > 500
     for r in found:
         code = r["CRM_CD"]
-        expected = near[code, r["metres"]] * soon[code, r["days"]] / total[code, None]
+        expected = close[code, r["metres"]] * soon[code, r["days"]] / total[code, None]
         assert r["pairs"] == both[code, (r["metres"], r["days"])]
         assert r["expected"] == pytest.approx(expected) and r["ratio"] == pytest.approx(r["pairs"] / expected)
 

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 PAIRS_AT_ONCE = 1 << 20
 
 
-def with_tiles(rows: DataFrame, tiles: Mapping[str, tuple[float, float]]) -> DataFrame:
+def with_tiles(rows: DataFrame, tiles: Mapping[str, tuple[float, float]], both_ways: Sequence[str] = ()) -> DataFrame:
     """The rows with a column ``tile_<axis>`` per axis, so that any two rows within reach on every axis share a tile.
 
     ``tiles`` gives the length of a tile and the reach for each axis. A row is copied only to the tiles before its own that
-    it can reach; two rows meet in the lower tile of both on every axis.
+    it can reach; two rows meet in the lower tile of both on every axis. On the axes ``both_ways`` it is copied to those after
+    its own as well, so that each row meets its partners in its own tile.
     """
     for axis, (length, reach) in tiles.items():
-        first, own = (F.floor((F.col(axis) - back) / length) for back in (reach, 0))
-        rows = rows.select("*", F.explode(F.sequence(first, own)).alias(f"tile_{axis}"))
+        first, last = (F.floor((F.col(axis) + by) / length) for by in (-reach, reach if axis in both_ways else 0))
+        rows = rows.select("*", F.explode(F.sequence(first, last)).alias(f"tile_{axis}"))
     return rows
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import report_date
-from blotter.functions.geo import planar_distance
-from blotter.operators.near import near_pairs
+from blotter.operators.near import candidates, with_tiles
 from blotter.plans.sqlparts import CRIMES, OCC_TS
 from blotter.plans.stations import projected_points
 from blotter.session import new_work_dir
@@ -16,11 +17,10 @@ from blotter.sources.tables import crime_reports
 # Upper bounds of the bands; a band begins above the one before.
 METRES = (100, 200, 400)
 DAYS = (7, 14, 28)
-
-
-def _band(value: Column, bounds: tuple[int, ...]) -> Column:
-    """The upper bound of the band that a value lies in; null beyond the last one."""
-    return F.coalesce(*(F.when(value <= bound, bound) for bound in bounds))
+CELL_METRES = METRES[-1] / 4 + 1
+# Events are compared within tiles of the map, for some of the crime codes at a time.
+TILE_METRES = 2000.0
+CODE_GROUPS = 8
 
 
 def _within(n: str = "n") -> Column:
@@ -28,16 +28,67 @@ def _within(n: str = "n") -> Column:
     return (F.col(n) * (F.col(n) - 1) / 2).cast("bigint")
 
 
-def _pairs_by_distance(places: DataFrame, time: bool) -> DataFrame:
-    """Pairs of events per distance band (and, with ``time``, time band) from counted places (and days)."""
-    bands = {"metres": _band(planar_distance(*(F.col(c) for c in ("a.x", "a.y", "b.x", "b.y"))), METRES)}
-    reach = {"x": METRES[-1], "y": METRES[-1]}
-    same = places.select("CRM_CD", F.lit(METRES[0]).alias("metres"), *([F.lit(DAYS[0]).alias("days")] if time else []), _within().alias("pairs"))
-    if time:
-        bands["days"] = _band(F.abs(F.col("a.day") - F.col("b.day")), DAYS)
-        reach["day"] = DAYS[-1]
-    apart = near_pairs(places, ["CRM_CD"], reach).select("CRM_CD", *(b.alias(name) for name, b in bands.items()), (F.col("a.n") * F.col("b.n")).alias("pairs"))
-    return apart.dropna().unionByName(same).groupBy("CRM_CD", *bands).agg(F.sum("pairs").alias("pairs"))
+def _near_points(kind: np.ndarray, x: np.ndarray, y: np.ndarray, n: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Per kind and distance band the pairs of events at different points, of which the first is an own one.
+
+    Points are in order of kind, y and x. Pairs are not formed: on each line of equal y, the points in reach of another
+    point are a range, whose events running sums give.
+    """
+    new_line = (np.diff(kind, prepend=-1) != 0) | (np.diff(y, prepend=y[0]) != 0)
+    line, starts = np.cumsum(new_line) - 1, np.flatnonzero(new_line)
+    until, place = np.concatenate([[0], np.cumsum(n)]), line + 1j * x  # complex numbers sort by line, then by x
+    within = np.zeros((kind[-1] + 1, len(METRES)), np.int64)
+    rows, ahead = np.flatnonzero(own), 0
+    while len(rows):
+        up = y[starts[line[rows] + ahead]] - y[rows]
+        for band, metres in enumerate(METRES):
+            some = up <= metres
+            row, reach = rows[some], np.sqrt(metres**2 - up[some] ** 2)
+            low = np.searchsorted(place, line[row] + ahead + 1j * (x[row] - reach)) if ahead else row + 1
+            high = np.searchsorted(place, line[row] + ahead + 1j * (x[row] + reach), "right")
+            np.add.at(within[:, band], kind[row], n[row] * (until[high] - until[low]))
+        ahead += 1
+        rows = rows[(up <= METRES[-1]) & (line[rows] + ahead < len(starts))]
+        rows = rows[kind[starts[line[rows] + ahead]] == kind[rows]]
+    return np.diff(within, axis=1, prepend=0)
+
+
+def _near_in_tile(places: pa.Table) -> pa.Table:
+    """Pairs of events per crime code, distance band and time band (null: any time), of which the first lies in the tile itself."""
+    codes, kind = np.unique(places["CRM_CD"].to_numpy(), return_inverse=True)
+    x, y, day, n, *tile = (places[c].to_numpy() for c in ("x", "y", "day", "n", "tile_x", "tile_y"))
+    own = (np.floor(x / TILE_METRES) == tile[0]) & (np.floor(y / TILE_METRES) == tile[1])
+    order = np.lexsort((day, x, y, kind))
+    kind, x, y, day, n, own = (v[order] for v in (kind, x, y, day, n, own))
+
+    at = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | (np.diff(x, prepend=x[0]) != 0) | (np.diff(y, prepend=y[0]) != 0))
+    events = np.add.reduceat(n, at)
+    near = _near_points(kind[at], x[at], y[at], events, own[at])
+    np.add.at(near[:, 0], kind[at], np.where(own[at], events * (events - 1) // 2, 0))
+
+    both = np.zeros((len(codes), len(METRES) + 1, len(DAYS) + 1), np.int64)  # the last band of each is beyond the others
+    np.add.at(both[:, 0, 0], kind, np.where(own, n * (n - 1) // 2, 0))
+    cells = [np.floor(v / size).astype(np.int64) for v, size in ((day, DAYS[-1] + 1), (x, CELL_METRES), (y, CELL_METRES))]
+    for i, j in candidates(kind, cells, (1, 4, 4)):
+        counted = own[np.minimum(i, j)]
+        i, j = i[counted], j[counted]
+        far = np.searchsorted(METRES, np.sqrt((x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2))
+        np.add.at(both, (kind[i], far, np.searchsorted(DAYS, np.abs(day[i] - day[j]))), n[i] * n[j])
+    bands = [(m, d) for m in METRES for d in (*DAYS, None)]
+    pairs = np.concatenate([both[:, :-1, :-1], near[:, :, None]], axis=2)
+    metres, days = ([band[k] for band in bands] * len(codes) for k in (0, 1))
+    return pa.table({
+        "CRM_CD": pa.array(np.repeat(codes, len(bands)), pa.int32()), "metres": pa.array(metres, pa.int32()), "days": pa.array(days, pa.int32()),
+        "pairs": pairs.ravel(),
+    }).filter(pa.array(pairs.ravel() > 0))
+
+
+def _pairs_by_distance(places: DataFrame) -> DataFrame:
+    """Pairs of events per distance band and time band (null: any time) from counted places and days."""
+    reach = (TILE_METRES, METRES[-1] + 1)
+    tiles = with_tiles(places, {"x": reach, "y": reach}, both_ways=["x"]).withColumn("codes", F.pmod("CRM_CD", F.lit(CODE_GROUPS)))
+    found = tiles.groupBy("tile_x", "tile_y", "codes").applyInArrow(_near_in_tile, "CRM_CD int, metres int, days int, pairs bigint")
+    return found.groupBy("CRM_CD", "metres", "days").agg(F.sum("pairs").alias("pairs"))
 
 
 def _pairs_by_time(daily: DataFrame) -> DataFrame:
@@ -58,8 +109,8 @@ def repeat_ratios(crimes: DataFrame, folder: str) -> DataFrame:
     Chance means that place and time do not depend on each other: pairs at that distance at any time, times pairs in that
     time at any distance, over all pairs. An event is a report at a usable point on a readable day; repeated rows count once.
 
-    Events at one point (and on one day) are counted first, and only neighbouring points are compared. Pairs at any
-    distance are never formed: they follow from counts per day. ``folder`` (new, on shared storage) holds those counts.
+    Events at one point and on one day are counted first. Only pairs that are close in both place and time are compared; those
+    at any time or at any distance follow from running sums. ``folder`` (new, on shared storage) holds counts.
     """
     day = F.unix_date(report_date("DATE_OCC")).alias("day")
     events = projected_points(crimes, "CRM_CD", "DATE_OCC").select("DR_NO", "CRM_CD", day, "LAT", "LON", "x", "y").dropna(subset=["day", "CRM_CD"]).distinct()
@@ -69,7 +120,9 @@ def repeat_ratios(crimes: DataFrame, folder: str) -> DataFrame:
     total = lambda *by: places.groupBy("CRM_CD", *by).agg(F.sum("n").alias("n"))
     bands = F.array(*(F.struct(F.lit(m).alias("metres"), F.lit(d).alias("days")) for m in METRES for d in DAYS))
     every = total().filter("n > 1").select("CRM_CD", _within().alias("all_pairs"), F.inline(bands))
-    near, soon, both = _pairs_by_distance(total("x", "y"), False), _pairs_by_time(total("day")), _pairs_by_distance(places, True)
+    _pairs_by_distance(places).write.parquet(f"{folder}/close")
+    close, soon = crimes.sparkSession.read.parquet(f"{folder}/close"), _pairs_by_time(total("day"))
+    near, both = close.filter("days is null").drop("days"), close.filter("days is not null")
     count = lambda c: F.coalesce(F.col(c), F.lit(0))
     return (
         every.join(near.withColumnRenamed("pairs", "near"), ["CRM_CD", "metres"], "left")

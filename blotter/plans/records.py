@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import report_date, report_timestamp, valid_hhmm
 from blotter.functions.geo import usable_point
 from blotter.session import new_work_dir
-from blotter.sources.files import read_csv_inferred, write_parquet, write_single_csv
+from blotter.sources.files import export_single_csv, read_csv_inferred, write_parquet
 from blotter.sources.tables import CRIME_EXTRACTS, crime_reports, read_table, union_by_header
 
 # The stored report table is partitioned by the leading digits of report numbers (report year and
@@ -191,7 +191,7 @@ def combine_extracts(spark: SparkSession, extracts: Sequence[DataFrame], parquet
     as one headed CSV file. Returns the stored table."""
     write_parquet(union_by_header(extracts), parquet_path)
     stored = spark.read.parquet(parquet_path)
-    write_single_csv(stored, csv_path, header=True)
+    export_single_csv(stored, csv_path)
     return stored
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import os
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text with commas or quotes is quoted and edge spaces are kept, so values survive a round trip.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Headed CSV with column types inferred from the text (one extra pass over the files).
@@ -151,9 +156,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     (
         df.write.mode(mode)
         .option("header", header)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
         .csv(path)
     )
 
@@ -170,8 +173,45 @@ def write_single_csv(df: DataFrame, path: str, header: bool, sort_cols: Sequence
     (
         out.write.mode("overwrite")
         .option("header", header)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
         .csv(path)
     )
+
+
+def _write_part(path: str, starts: Sequence[int]) -> Callable[[int, Iterable], list]:
+    """Writes the lines of one partition to their place in the file at ``path``."""
+
+    def write(part: int, lines: Iterable) -> list:
+        with open(path, "r+b", buffering=1 << 20) as file:
+            file.seek(starts[part])
+            for (line,) in lines:
+                file.write(line.encode() + b"\n")
+            if file.tell() != starts[part + 1]:
+                raise RuntimeError(f"the table changed while it was written to {path}")
+        return []
+
+    return write
+
+
+def export_single_csv(stored: DataFrame, path: str) -> None:
+    """Write a stored table as exactly one headed CSV file, replacing the folder, with many tasks at once.
+
+    A first pass measures the text of each partition, so that a second one can write all of them side by side in the file.
+    ``stored`` must be read straight from files: both passes need the same rows in the same order. Parts of a file can be
+    written on disks that all machines mount; on other storage (HDFS, object stores) one task writes the file.
+    """
+    write_single_csv(stored.limit(0), path, header=True)
+    (target,) = stored.sparkSession.read.text(path).inputFiles()
+    if urlsplit(target).scheme != "file":
+        write_single_csv(stored, path, header=True)
+        return
+    file = unquote(urlsplit(target).path)
+    lines = stored.select(F.to_csv(F.struct("*"), CSV_TEXT)).rdd  # keeps its partitions for both passes
+    starts = [os.path.getsize(file)]
+    for size in lines.mapPartitions(lambda part: [sum(len(line.encode()) + 1 for (line,) in part)]).collect():
+        starts.append(starts[-1] + size)
+    lines.mapPartitionsWithIndex(_write_part(file, starts)).count()
+    # Spark's checksum beside the file is that of the header alone.
+    checksum = os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)

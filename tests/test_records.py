@@ -4,6 +4,7 @@ import os
 
 from blotter.functions.dates import report_timestamp
 from blotter.plans import records
+from blotter.sources.files import export_single_csv, write_single_csv
 from blotter.sources.tables import CRIME_EXTRACTS, crime_reports, read_table
 from tests.conftest import data
 from tests.builders import write_crimes
@@ -87,3 +88,29 @@ def test_combined_table_and_csv(spark, folder):
     csv = spark.read.option("header", True).option("escape", '"').csv(f"{out}/crimes_combined_csv")
     assert len([f for f in os.listdir(f"{out}/crimes_combined_csv") if f.endswith(".csv")]) == 1
     assert sorted(r["LOCATION"] for r in csv.collect()) == sorted(r["LOCATION"] for r in got.collect())
+
+
+def test_many_tasks_write_one_csv_file(spark, folder):
+    texts = ['a,b "c"', " edge ", "", None, "two\nlines", "\u00fc\u20ac", "\\"]
+    spark.createDataFrame([(i, texts[i % 7]) for i in range(70)], "id int, text string").repartition(5).write.parquet(f"{folder}/table")
+    stored = spark.read.parquet(f"{folder}/table")
+    content = []
+    for name, write in (("one", lambda path: write_single_csv(stored, path, header=True)), ("many", lambda path: export_single_csv(stored, path))):
+        spark.sparkContext.setJobGroup(f"{folder} {name}", name)
+        write(f"{folder}/{name}")
+        (file,) = [f for f in os.listdir(f"{folder}/{name}") if f.endswith(".csv")]
+        with open(f"{folder}/{name}/{file}", "rb") as csv:
+            content.append(sorted(csv.read().split(b"\n")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert content[0] == content[1]
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(f"{folder} many")))
+    assert min(tracker.getStageInfo(stage).numTasks for stage in last.stageIds) > 1
+
+
+def test_no_task_reads_the_combined_table_alone(spark, folder, monkeypatch):
+    write_crimes(spark, folder, [{"DR_NO": 1}, {"DR_NO": 2}], [{"DR_NO": 3}])
+    taken = []
+    monkeypatch.setattr("blotter.sources.files.write_single_csv", lambda df, path, header: (taken.append(df.count()), write_single_csv(df, path, header)))
+    assert records.combine_crime_extracts(spark, folder, f"{folder}/combined").count() == 3
+    assert taken == [0]  # the header alone

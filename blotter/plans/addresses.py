@@ -97,13 +97,8 @@ def variants_of_addresses(crimes: DataFrame) -> DataFrame:
     """
     spelled = crimes.groupBy("RPT_DIST_NO", normalize_address("LOCATION").alias("location")).agg(F.count("*").alias("rows"))
     spelled = spelled.withColumn("digits", F.regexp_replace("location", "[^0-9]", ""))
-    pairs = similar_pairs(spelled, ["RPT_DIST_NO", "digits"], "location").select(
-        "RPT_DIST_NO", F.col("a").alias("location_a"), F.col("b").alias("location_b"), "edits"
-    )
-    for side in ("a", "b"):
-        rows = spelled.select("RPT_DIST_NO", F.col("location").alias(f"location_{side}"), F.col("rows").alias(f"rows_{side}"))
-        pairs = pairs.join(rows, ["RPT_DIST_NO", f"location_{side}"])
-    return pairs.select("RPT_DIST_NO", "location_a", "location_b", "edits", "rows_a", "rows_b")
+    pairs = similar_pairs(spelled, ["RPT_DIST_NO", "digits"], "location", ["rows"])
+    return pairs.select("RPT_DIST_NO", F.col("a").alias("location_a"), F.col("b").alias("location_b"), "edits", "rows_a", "rows_b")
 
 
 def address_variants(spark: SparkSession, base: str) -> DataFrame:

@@ -9,13 +9,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import spellings
 from blotter.operators.asof import as_of_join
 from blotter.operators.intervals import overlapping_pairs
-from blotter.operators.spellings import similar_pairs
 from blotter.plans import addresses, hotspots, methods, outcomes, series, totals
 from blotter.sources.tables import CRIME_SCHEMA
 from tests.builders import DEFAULTS, crime_rows
 from tests.test_places_and_series import project, text_of
+from tests.test_plans import plan
 
 
 def crimes(spark, rows):
@@ -123,7 +124,9 @@ def edits(a, b):
     return row[-1]
 
 
-def test_similar_spellings_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [1, 240, 500])  # all texts by their pieces, one district of two, none
+def test_similar_spellings_match_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(spellings, "FEW_TEXTS", few)
     draw = random.Random(1)
     base = ["MAIN STREET", "É AVE", "", "AB", "ABCABCABC", "OAK"]
 
@@ -135,10 +138,18 @@ def test_similar_spellings_match_all_pairs(spark):
 
     texts = sorted({(draw.randrange(2), changed(draw.choice(base))) for _ in range(500)})
     expected = {(g, a, b, edits(a, b)) for (g, a), (h, b) in combinations(texts, 2) if g == h and edits(a, b) <= 2}
-    found = similar_pairs(spark.createDataFrame(texts + [(None, "A"), (1, None)], "district int, text string"), ["district"], "text").collect()
+    found = spellings.similar_pairs(spark.createDataFrame(texts + [(None, "A"), (1, None)], "district int, text string"), ["district"], "text").collect()
     assert len(found) == len(expected) > 1000 and {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("few", [1, 500])
+def test_similar_spellings_keep_other_columns(spark, monkeypatch, few):
+    monkeypatch.setattr(spellings, "FEW_TEXTS", few)
+    texts = spark.createDataFrame([(1, "OAK ST", 7), (1, "OAK", None), (1, "OAK S", 9), (2, "OAK", 1), (None, "OAK S", 2)], "district int, text string, n int")
+    found = {tuple(r) for r in spellings.similar_pairs(texts, ["district"], "text", ["n"]).collect()}
+    assert found == {(1, "OAK", "OAK S", 2, None, 9), (1, "OAK S", "OAK ST", 1, 9, 7)}
+
+
 def test_address_variants_by_hand(spark):
     # Made-up addresses: other digits, another district and a third edit keep spellings apart.
     rows = [{"LOCATION": t} for t in ("100  MAIN ST ", "100 MAIN ST", "100 MIAN ST", "100 MAIN ST.", "101 MAIN ST", "100 MAIN AX.")]
@@ -149,6 +160,14 @@ def test_address_variants_by_hand(spark):
     ]
 
 
+def test_few_addresses_are_compared_without_their_pieces(spark):
+    rows = [{"LOCATION": f"{k % 9}00 {name}", "RPT_DIST_NO": 101 + k % 2} for k in range(90) for name in ("OAK ST", "OAK AV", "ELM ST", None)]
+    found = addresses.variants_of_addresses(crimes(spark, rows + [{"RPT_DIST_NO": None}]))
+    assert len(found.collect()) == 18
+    ran = plan(found).split("Initial Plan")[0]
+    assert "Generate" not in ran and ran.count("partial_count") == 1  # spellings are counted once and not cut
+
+
 def test_addresses_of_any_range(spark, folder):
     draw = random.Random(2)
     rows = [(draw.randrange(800), f"{draw.randrange(3000)}  OAK ST") for _ in range(20_000)]

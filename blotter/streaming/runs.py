crime_reports_incremental_ingest: stored rows are compared by report number and hash, not sent whole

Symptom: each batch shuffled all of its rows twice, and all stored rows of its report years with every column, only to find the few that repeat.
Evidence: over 2.6 million reports in six batches the job wrote and read 1,784 MB of shuffle data, with 1,747 CPU seconds a GB and up to 107 MB in a task of its four longest stages. The second shuffle of a batch came from the removal of repeats after the comparison.
Fix: stored rows send only their report number and a 64-bit hash of all columns, nulls by place included. Repeats within the batch are dropped in the order that the comparison leaves. Two different versions of one report would have to share a hash to be taken for one. The join is never a broadcast, as stored rows grow.
Effect: at 1 GB of input CPU 2043 -> 1648 s, shuffle 17.94 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB; at 6 GB of input CPU 10615 -> 8252 s, shuffle 109.09 -> 61.71 GB, spill 48.91 -> 52.34 GB, read 27.03 -> 26.92 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2130 -> 1534 s, shuffle 17.73 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 361 MB.

@@ -145,14 +145,28 @@ def _report_year() -> Column:
     return F.substring(F.col("DR_NO").cast("string"), 1, 2).cast("int")
 
 
+def _not_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The different ``rows`` that ``known`` lacks; rows are the same when every column is, nulls and NaN included.
+
+    Known rows are told apart by their report number and a hash of all columns, so that only those two are sent to where the
+    rows meet. The hash skips nulls, so it also takes in which columns are null.
+    """
+    number = F.coalesce("DR_NO", F.lit(0)).alias("_number")
+    row_hash = F.xxhash64(*CRIME_COLUMNS, *(F.isnull(c) for c in CRIME_COLUMNS)).alias("_hash")
+    # Merged, as the size of compressed files says little about that of their hashes: a broadcast of them could be large.
+    stored = known.select(number, row_hash).hint("merge")
+    new = rows.select(*CRIME_COLUMNS, number, row_hash).join(stored, ["_number", "_hash"], "left_anti")
+    different = new.dropDuplicates(["_number", "_hash"])  # in the order of the join, so without another shuffle or sort
+    return different.select(*CRIME_COLUMNS).withColumns({c: F.col(c) + 0.0 for c in ("LAT", "LON")})  # -0.0 equals 0.0 and is stored as that
+
+
 def _new_rows_writer(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
         years = [row[0] for row in batch.select(_report_year()).distinct().collect()]
         known = _ingested(spark, table_path).filter(F.col("batch") != epoch_id).filter(
             F.col("report_year").isin(years) | F.col("report_year").isNull()
         )
-        new = batch.select(*CRIME_COLUMNS).subtract(known.select(*CRIME_COLUMNS))
-        new.withColumn("report_year", _report_year()).write.mode("overwrite").partitionBy("report_year").parquet(
+        _not_known(batch, known).withColumn("report_year", _report_year()).write.mode("overwrite").partitionBy("report_year").parquet(
             f"{table_path}/batch={epoch_id}"
         )
 

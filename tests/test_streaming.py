@@ -8,6 +8,7 @@ from blotter.sources.tables import CRIME_EXTRACTS, CRIME_SCHEMA, read_table
 from blotter.streaming import runs
 from tests.builders import crime_rows
 from tests.conftest import data
+from tests.test_plans import plan
 
 
 def _waves(spark, folder, landing):
@@ -82,3 +83,20 @@ def test_replayed_batch_replaces_itself(spark, folder):
     runs.start_distinct_ingest(spark, f"{landing}/*", ckpt, out)
     found = runs.ingested_table(spark, out)
     assert sorted(r["DR_NO"] for r in found.collect()) == [200100001, 210100001, 220100001]
+
+
+def test_only_number_and_hash_of_stored_rows_are_shuffled(spark):
+    table = lambda *rows: spark.createDataFrame(crime_rows(*rows), CRIME_SCHEMA)
+    as_text = lambda found: sorted(repr(tuple(r)) for r in found.collect())  # NaN only equals itself as text
+    nan = float("nan")
+    rows = [
+        {"DR_NO": None}, {"DR_NO": 0}, {"MOCODES": None, "VICT_SEX": "M"}, {"MOCODES": "M", "VICT_SEX": None}, {"LAT": nan}, {"LAT": -0.0}, {"LAT": None},
+        {"PREMIS_CD": None, "WEAPON_USED_CD": 101}, {"LOCATION": ""}, {"LOCATION": None},
+    ]
+    for stored in range(len(rows)):
+        known = table(*rows[:stored], *({"LAT": 0.0} for r in rows[:stored] if r.get("LAT") == 0))
+        batch = table(*rows, *rows[::2], {"LAT": 0.0})
+        new = runs._not_known(batch, known)
+        assert as_text(new) == as_text(batch.subtract(known))
+    ran = plan(new).split("Initial Plan")[0]
+    assert ran.count("Exchange hashpartitioning(_number") == ran.count("Exchange") == 2 and ran.count(" Sort [") == 2 and " HashAggregate" not in ran
